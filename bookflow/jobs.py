@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookflow.plans import audits, cleaning, reports
 from bookflow.plans.build import ModelSet
+from bookflow.sources.raw import read_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> ModelSet:
@@ -90,3 +92,184 @@ def mart_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_final_book_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).mart_final_book_analytics
+
+
+# ---- reports ---------------------------------------------------------------------------
+
+def top_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-rated books overall (10 books, at least 10 ratings)."""
+    return reports.top_rated_books(_models(spark, data_dir).mart_book_analytics)
+
+
+def top_books_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-rated books per reader country (10 per country, at least 10 ratings there)."""
+    return reports.top_books_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def top_books_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-rated books per reader age group (5 per group, at least 10 ratings there)."""
+    return reports.top_books_by_age_group(_models(spark, data_dir).mart_book_analytics)
+
+
+def author_leaders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top canonical authors per reader country (5 per country, at least 10 ratings)."""
+    return reports.author_leaders_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def top_cities_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with the most explicit ratings per country (10 per country)."""
+    return reports.top_cities_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def ratings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings, readers and mean rating per reader country."""
+    return reports.ratings_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def ratings_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings, readers and mean rating per reader age group."""
+    return reports.ratings_by_age_group(_models(spark, data_dir).mart_book_analytics)
+
+
+def ratings_by_book_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings, books and mean rating per book age band."""
+    return reports.ratings_by_book_age(_models(spark, data_dir).mart_book_analytics)
+
+
+def ratings_by_book_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings, books and mean rating per book format."""
+    return reports.ratings_by_book_format(_models(spark, data_dir).mart_book_analytics)
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-reader rating activity."""
+    return reports.user_activity(_models(spark, data_dir).mart_book_analytics)
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each explicit rating value."""
+    return reports.rating_distribution(_models(spark, data_dir).mart_book_analytics)
+
+
+def rating_distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each rating value within each country."""
+    return reports.rating_distribution_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sentiment band within each country."""
+    return reports.sentiment_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def rating_pivot_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of rating values 1..10 as columns, per country."""
+    return reports.rating_pivot_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader rates above or below the books' means."""
+    return reports.user_rating_bias(_models(spark, data_dir).mart_book_analytics)
+
+
+def author_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: count, mean, spread, extremes and median."""
+    return reports.author_rating_spread(_models(spark, data_dir).mart_book_analytics)
+
+
+def country_age_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and means per country and age group with subtotals."""
+    return reports.country_age_cube(_models(spark, data_dir).mart_book_analytics)
+
+
+def release_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books and explicit ratings per release decade."""
+    m = _models(spark, data_dir)
+    return reports.release_decade_summary(m.dim_books, m.mart_book_analytics)
+
+
+def publisher_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: catalogue size, ratings, mean and readers."""
+    m = _models(spark, data_dir)
+    return reports.publisher_stats(m.dim_books, m.mart_book_analytics)
+
+
+def profile_completeness_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of readers with a full profile per country."""
+    return reports.profile_completeness_by_country(_models(spark, data_dir).dim_users)
+
+
+def popularity_quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books per popularity band and quality band."""
+    return reports.popularity_quality_matrix(_models(spark, data_dir).mart_book_analytics)
+
+
+def implicit_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of read-but-not-rated ratings per country."""
+    return reports.implicit_share_by_country(_models(spark, data_dir).mart_book_geography)
+
+
+def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ratings by whether their book and reader exist."""
+    m = _models(spark, data_dir)
+    return reports.orphan_ratings(m.stg_ratings, m.int_books, m.int_users)
+
+
+def isbn_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged book and rating ISBNs classified as ISBN-10, ISBN-13 or invalid."""
+    m = _models(spark, data_dir)
+    return reports.isbn_validity_report(m.stg_books, m.stg_ratings)
+
+
+def author_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author spellings that differ only in case, spacing or punctuation."""
+    return reports.author_variant_groups(_models(spark, data_dir).stg_books)
+
+
+def duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works listed under several ISBNs."""
+    return reports.duplicate_works(_models(spark, data_dir).int_books)
+
+
+def unused_author_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias rows that never fire."""
+    m = _models(spark, data_dir)
+    return reports.unused_author_aliases(m.raw.author_aliases, m.stg_books)
+
+
+def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location tokens the country lookup does not know, with readers per token."""
+    return cleaning.unmatched_locations(_models(spark, data_dir).clean_users)
+
+
+def conflicting_duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reader-book pairs rated more than once with different values."""
+    return reports.conflicting_duplicate_ratings(read_table(spark, data_dir, "ratings_raw"))
+
+
+# ---- audits ----------------------------------------------------------------------------
+
+def shifted_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw book rows that look shifted, by two tests."""
+    return audits.shifted_row_audit(read_table(spark, data_dir, "books_raw"))
+
+
+def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct raw and trimmed keys per raw dataset."""
+    return audits.duplicate_audit(read_table(spark, data_dir, "books_raw"), read_table(spark, data_dir, "users_raw"),
+                                  read_table(spark, data_dir, "ratings_raw"))
+
+
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every raw column."""
+    return audits.raw_null_profile(read_table(spark, data_dir, "books_raw"), read_table(spark, data_dir, "users_raw"),
+                                   read_table(spark, data_dir, "ratings_raw"))
+
+
+def books_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five cleaned books by ISBN."""
+    return audits.books_preview(_models(spark, data_dir).clean_books)
+
+
+def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating changes per arrival day, with late arrivals and the worst delay."""
+    return audits.late_update_report(read_table(spark, data_dir, "rating_updates"))

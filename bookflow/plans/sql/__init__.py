@@ -36,6 +36,42 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "mart_book_geography": ("stg_ratings", "stg_books", "int_users"),
     "mart_top_authors": ("stg_ratings", "stg_books"),
     "mart_final_book_analytics": ("mart_book_analytics",),
+    # reports over the marts
+    "top_rated_books": ("mart_book_analytics",),
+    "top_books_by_country": ("mart_book_analytics",),
+    "top_books_by_age_group": ("mart_book_analytics",),
+    "author_leaders_by_country": ("mart_book_analytics",),
+    "top_cities_by_country": ("mart_book_analytics",),
+    "ratings_by_country": ("mart_book_analytics",),
+    "ratings_by_age_group": ("mart_book_analytics",),
+    "ratings_by_book_age": ("mart_book_analytics",),
+    "ratings_by_book_format": ("mart_book_analytics",),
+    "user_activity": ("mart_book_analytics",),
+    "rating_distribution": ("mart_book_analytics",),
+    "rating_distribution_by_country": ("mart_book_analytics",),
+    "sentiment_by_country": ("mart_book_analytics",),
+    "rating_pivot_by_country": ("mart_book_analytics",),
+    "release_decade_summary": ("dim_books", "mart_book_analytics"),
+    "publisher_stats": ("dim_books", "mart_book_analytics"),
+    "profile_completeness_by_country": ("dim_users",),
+    "popularity_quality_matrix": ("mart_final_book_analytics",),
+    "implicit_share_by_country": ("mart_book_geography",),
+    "user_rating_bias": ("mart_book_analytics",),
+    "author_rating_spread": ("mart_book_analytics",),
+    "country_age_cube": ("mart_book_analytics",),
+    "orphan_ratings": ("stg_ratings", "int_books", "int_users"),
+    "isbn_validity_report": ("stg_books", "stg_ratings"),
+    "author_variant_groups": ("stg_books",),
+    "duplicate_works": ("int_books",),
+    "unused_author_aliases": ("stg_books",),
+    "unmatched_locations": ("clean_users",),
+    # audits of the raw tables
+    "conflicting_duplicate_ratings": (),
+    "shifted_row_audit": (),
+    "duplicate_audit": (),
+    "raw_null_profile": (),
+    "books_preview": ("clean_books",),
+    "late_update_report": (),
 }
 
 
