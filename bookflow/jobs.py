@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookflow.plans import audits, cleaning, reports
+from bookflow.config import table_path
+from bookflow.plans import audits, cleaning, pipeline, reports
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
 
@@ -273,3 +274,50 @@ def books_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating changes per arrival day, with late arrivals and the worst delay."""
     return audits.late_update_report(read_table(spark, data_dir, "rating_updates"))
+
+
+# ---- runs that store outputs -----------------------------------------------------------
+
+def _out_dir(spark: SparkSession) -> str:
+    return table_path(spark, "cleaned")
+
+
+def cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean books, users and ratings, replacing the cleaned Parquet datasets; row counts."""
+    m = _models(spark, data_dir)
+    return pipeline.cleaning_run(spark, m.raw, _out_dir(spark), m.as_of)
+
+
+def load_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, then replace the typed tables books, users and ratings; stored row counts."""
+    cleaning_run(spark, data_dir)
+    return pipeline.load_cleaned_tables(spark, _out_dir(spark))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 31 declared checks on the fully built models."""
+    return pipeline.quality_report(_models(spark, data_dir))
+
+
+def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check the thirteen models from the raw tables, storing the mart layer."""
+    rows, _ = pipeline.model_build(spark, _models(spark, data_dir))
+    return rows
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, load, build and check everything from the raw tables."""
+    m = _models(spark, data_dir)
+    return pipeline.full_refresh_run(spark, m.raw, _out_dir(spark), m.as_of)
+
+
+def books_by_year_range(spark: SparkSession, data_dir: str, lo: int = 1980, hi: int = 2000) -> DataFrame:
+    """Publish the book dimension, then read release years ``lo <= y < hi`` from its
+    range-partitioned store."""
+    pipeline.publish(spark, "dim_books", _models(spark, data_dir).dim_books)
+    return pipeline.books_by_year_range(spark, "dim_books", lo, hi)
+
+
+def land_raw_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw exports as CSV into the landing folder when it holds no files yet."""
+    return pipeline.land_raw_if_empty(spark, _models(spark, data_dir).raw, table_path(spark, "landing"))

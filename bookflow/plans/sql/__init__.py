@@ -72,6 +72,9 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "raw_null_profile": (),
     "books_preview": ("clean_books",),
     "late_update_report": (),
+    "books_by_year_range": ("dim_books",),
+    "quality_report": ("stg_books", "stg_users", "stg_ratings", "int_books", "int_users", "int_ratings",
+                       "dim_books", "dim_users", "fct_ratings", "mart_book_analytics"),
 }
 
 
