@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookflow.config import table_path
-from bookflow.plans import audits, cleaning, pipeline, reports
+from bookflow.plans import audits, cleaning, pipeline, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
+from bookflow.sources.sinks import write_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> ModelSet:
@@ -321,3 +322,31 @@ def books_by_year_range(spark: SparkSession, data_dir: str, lo: int = 1980, hi:
 def land_raw_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw exports as CSV into the landing folder when it holds no files yet."""
     return pipeline.land_raw_if_empty(spark, _models(spark, data_dir).raw, table_path(spark, "landing"))
+
+
+# ---- the rating change feed ------------------------------------------------------------
+
+def invalid_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows that cannot be applied, with the reason; stored as a quarantine table."""
+    bad = updates.invalid_updates(read_table(spark, data_dir, "rating_updates"))
+    write_table(bad, "rating_updates_quarantine")
+    return spark.table("rating_updates_quarantine")
+
+
+def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned ratings into the stored table ``ratings_current``, then merge the
+    change feed into it in place (invalid rows quarantined)."""
+    m = _models(spark, data_dir)
+    write_table(updates.ratings_as_merge_target(m.clean_ratings), "ratings_current")
+    return updates.merge_into_table(spark, "ratings_current", m.raw.rating_updates, "rating_updates_quarantine")
+
+
+def refresh_marts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store fct_ratings and mart_final_book_analytics from the ratings with the
+    change feed merged in."""
+    m = _models(spark, data_dir)
+    merged = updates.merge_rating_updates(updates.ratings_as_merge_target(m.clean_ratings), m.raw.rating_updates)
+    refreshed = m.with_models(stg_ratings=updates.staged_from_merged(merged, m.as_of))
+    fct = pipeline.publish(spark, "fct_ratings", refreshed.fct_ratings)
+    stored = refreshed.with_models(fct_ratings=fct)
+    return pipeline.publish(spark, "mart_final_book_analytics", stored.mart_final_book_analytics)

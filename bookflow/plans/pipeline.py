@@ -20,7 +20,14 @@ from bookflow.operators import quality as q
 from bookflow.plans import audits, cleaning
 from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
 from bookflow.sources.raw import RawTables
-from bookflow.sources.sinks import RangePartitioning, land_if_empty, parquet_sink, read_range, save_table
+from bookflow.sources.sinks import (
+    RangePartitioning,
+    land_if_empty,
+    parquet_sink,
+    read_range,
+    save_table,
+    write_table,
+)
 
 log = logging.getLogger("bookflow")
 
@@ -251,7 +258,7 @@ def model_build(spark: SparkSession, models: ModelSet, prefix: str = "",
     check_rows = results[0]
     for r in results[1:]:
         check_rows = check_rows.unionByName(r)
-    check_rows.write.mode("overwrite").saveAsTable(prefix + results_table)
+    write_table(check_rows, prefix + results_table)
     return spark.createDataFrame(rows, MODEL_BUILD_SCHEMA), spark.table(prefix + results_table)
 
 

@@ -73,11 +73,24 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "books_preview": ("clean_books",),
     "late_update_report": (),
     "books_by_year_range": ("dim_books",),
+    # the rating change feed
+    "keyed_updates": (),
+    "update_winners": ("keyed_updates",),
+    "invalid_rating_updates": ("keyed_updates",),
+    "merge_rating_updates": ("clean_ratings", "update_winners"),
+    "staged_merged_ratings": ("merge_rating_updates",),
+    "refresh_marts_after_updates": ("mart_final_book_analytics",),
     "quality_report": ("stg_books", "stg_users", "stg_ratings", "int_books", "int_users", "int_ratings",
                        "dim_books", "dim_users", "fct_ratings", "mart_book_analytics"),
 }
 
 
+# Statements computed with some of their inputs replaced by other statements.
+SUBSTITUTES: dict[str, dict[str, str]] = {
+    "refresh_marts_after_updates": {"stg_ratings": "staged_merged_ratings"},
+}
+
+
 @lru_cache(maxsize=None)
 def _body(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
@@ -88,18 +101,20 @@ def register(name: str, depends: tuple[str, ...]) -> None:
     DEPENDS[name] = depends
 
 
-def _order(name: str, seen: list[str]) -> list[str]:
-    for dep in DEPENDS.get(name, ()):
-        _order(dep, seen)
-    if name not in seen:
-        seen.append(name)
+def _order(name: str, seen: list[tuple[str, str]], subs: dict[str, str]) -> list[tuple[str, str]]:
+    """(CTE name, statement file) pairs in dependency order."""
+    source = subs.get(name, name)
+    for dep in DEPENDS.get(source, ()):
+        _order(dep, seen, subs)
+    if all(n != name for n, _ in seen):
+        seen.append((name, source))
     return seen
 
 
 def statement(name: str, as_of: dt.datetime = PINNED_AS_OF) -> str:
     """One query computing ``name`` from the raw tables, for the given load time."""
-    chain = _order(name, [])
-    ctes = [f"{dep} AS (\n{_body(dep)}\n)" for dep in chain[:-1]]
+    chain = _order(name, [], SUBSTITUTES.get(name, {}))
+    ctes = [f"{cte} AS (\n{_body(src)}\n)" for cte, src in chain[:-1]]
     body = _body(name)
     sql = body if not ctes else "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n) AS {name}_result"
     stamp = as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bookflow.config import table_path
+
 
 @dataclass(frozen=True)
 class RangePartitioning:
@@ -83,9 +85,19 @@ def save_table(df: DataFrame, name: str, cluster_by: Sequence[str] = (), spread_
         out = out.withColumn(partitioning.bucket_column, partitioning.bucket())
         partition_cols = [partitioning.bucket_column]
     out = clustered(out, [*partition_cols, *cluster_by], spread_by) if (partition_cols or cluster_by) else out
-    writer = out.write.mode("overwrite").format("parquet")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+    write_table(out, name, partition_cols)
+
+
+def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace catalog table ``name`` with ``df``, stored as Parquet in the store folder.
+
+    Tables are registered over an explicit location, so a later session (whose catalog
+    does not know the table yet) replaces the same files instead of refusing to write.
+    """
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(spark, "tables", name))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
 
 
