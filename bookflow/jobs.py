@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookflow.config import table_path
+from bookflow.config import resolve_as_of, table_path
 from bookflow.plans import audits, cleaning, pipeline, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
 from bookflow.sources.sinks import write_table
+from bookflow.streaming import feeds
 
 
 def _models(spark: SparkSession, data_dir: str) -> ModelSet:
@@ -350,3 +351,37 @@ def refresh_marts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame
     fct = pipeline.publish(spark, "fct_ratings", refreshed.fct_ratings)
     stored = refreshed.with_models(fct_ratings=fct)
     return pipeline.publish(spark, "mart_final_book_analytics", stored.mart_final_book_analytics)
+
+
+# ---- streaming -------------------------------------------------------------------------
+
+def stream_apply_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings maintained from the change feed read as a stream."""
+    current, _, _ = feeds.apply_rating_updates(spark, data_dir)
+    return feeds.stored(spark, current)
+
+
+def stream_book_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-book explicit rating count and mean, kept current by the change stream."""
+    _, totals, _ = feeds.apply_rating_updates(spark, data_dir)
+    return feeds.stored(spark, totals)
+
+
+def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ratings cleaned as they arrive as a stream."""
+    return feeds.stored(spark, feeds.clean_ratings_stream(spark, data_dir, resolve_as_of(spark)))
+
+
+def dedupe_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed without redelivered rows, read as a stream."""
+    return feeds.stored(spark, feeds.dedupe_feed_stream(spark, data_dir))
+
+
+def hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating changes per hour of change time, late arrivals included."""
+    return feeds.hourly_rollup(feeds.stored(spark, feeds.hourly_counts_stream(spark, data_dir)))
+
+
+def watermarked_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly change counts ignoring rows more than a day behind the latest change seen."""
+    return feeds.stored(spark, feeds.watermarked_counts_stream(spark, data_dir))

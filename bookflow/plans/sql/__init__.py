@@ -80,6 +80,11 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "merge_rating_updates": ("clean_ratings", "update_winners"),
     "staged_merged_ratings": ("merge_rating_updates",),
     "refresh_marts_after_updates": ("mart_final_book_analytics",),
+    "stream_apply_rating_updates": ("update_winners",),
+    "stream_book_rating_totals": ("stream_apply_rating_updates",),
+    "stream_clean_ratings": ("clean_ratings",),
+    "dedupe_update_feed": (),
+    "hourly_update_counts": ("keyed_updates",),
     "quality_report": ("stg_books", "stg_users", "stg_ratings", "int_books", "int_users", "int_ratings",
                        "dim_books", "dim_users", "fct_ratings", "mart_book_analytics"),
 }
