@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookflow.config import resolve_as_of, table_path
-from bookflow.plans import audits, cleaning, pipeline, reports, updates
+from bookflow.plans import analytics, audits, cleaning, pipeline, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
 from bookflow.sources.sinks import write_table
@@ -385,3 +385,51 @@ def hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermarked_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly change counts ignoring rows more than a day behind the latest change seen."""
     return feeds.stored(spark, feeds.watermarked_counts_stream(spark, data_dir))
+
+
+# ---- analytics -------------------------------------------------------------------------
+
+def approx_readers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and an approximate distinct-reader count per country."""
+    return analytics.approx_readers_by_country(_models(spark, data_dir).mart_book_analytics)
+
+
+def approx_rating_quantiles_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate rating quartiles per author with at least 10 ratings."""
+    return analytics.approx_rating_quantiles_by_author(_models(spark, data_dir).mart_book_analytics)
+
+
+def heavy_hitter_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books holding at least 1% of all staged rating rows."""
+    return analytics.heavy_hitter_books(_models(spark, data_dir).stg_ratings)
+
+
+def sampled_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating value shares estimated from a 1% Bernoulli sample of the fact table."""
+    return analytics.sampled_rating_distribution(_models(spark, data_dir).fct_ratings)
+
+
+def reader_book_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of readers and books linked by explicit ratings."""
+    return analytics.reader_book_components(_models(spark, data_dir).fct_ratings)
+
+
+def author_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author aliases resolved transitively, with conflicts and cycles flagged as NULL."""
+    return analytics.author_alias_closure(read_table(spark, data_dir, "author_aliases"))
+
+
+def rating_baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global mean and regularised reader and book rating offsets."""
+    return analytics.rating_baseline_biases(_models(spark, data_dir).fct_ratings)
+
+
+def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings predicted by the bias model learned on the other ratings."""
+    return analytics.predict_ratings(_models(spark, data_dir).fct_ratings)
+
+
+def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unread catalogue books per reader, best predicted rating first."""
+    m = _models(spark, data_dir)
+    return analytics.recommend_books(m.fct_ratings, m.int_books)
