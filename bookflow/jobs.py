@@ -433,3 +433,8 @@ def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread catalogue books per reader, best predicted rating first."""
     m = _models(spark, data_dir)
     return analytics.recommend_books(m.fct_ratings, m.int_books)
+
+
+def similar_books_by_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book pairs with strongly overlapping reader sets (MinHash estimate)."""
+    return analytics.similar_books_by_readers(_models(spark, data_dir).fct_ratings)

@@ -7,24 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped to every task instead of shuffled.
+# Largest lookup (rows) that ``bounded_broadcast`` ships to every task instead of shuffling.
 BROADCAST_ROW_LIMIT = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged so
-    the planner falls back to a shuffle join. The check reads at most ``max_rows + 1`` rows."""
+    the planner falls back to a shuffle join. The check reads at most ``max_rows + 1`` rows
+    and costs one small job, so use it for sides whose size is not known from their source.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_with_default(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: str,
                         value: str, out: str, default: str) -> DataFrame:
-    """Left-join a small lookup on ``key == lookup_key``; a miss gives ``default`` in ``out``.
+    """Left-join a lookup on ``key == lookup_key``; a miss gives ``default`` in ``out``.
 
-    ``lookup`` must hold at most one row per key, so the join never adds rows.
+    ``lookup`` must hold at most one row per key, so the join never adds rows. No broadcast
+    is forced: Spark broadcasts the lookup when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution, re-checks the
+    measured size at run time, keeping a shuffle join for a lookup that turns out large.
     """
-    side = bounded_broadcast(lookup.select(F.col(lookup_key).alias("_lk"), F.col(value).alias("_lv")))
+    side = lookup.select(F.col(lookup_key).alias("_lk"), F.col(value).alias("_lv"))
     joined = df.join(side, key == F.col("_lk"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
 
@@ -35,8 +40,10 @@ def canonicalize(df: DataFrame, aliases: DataFrame, col: str, raw: str = "raw_au
 
     One hop, case- and space-sensitive; repeated alias rows count once, and several
     canonical values for one raw value give one output row each. A miss keeps the input.
+    The alias list is small and Spark broadcasts it by its measured size (see
+    ``lookup_with_default``).
     """
-    side = bounded_broadcast(aliases.select(F.col(raw).alias("_raw"), F.col(canonical).alias("_canon")).distinct())
+    side = aliases.select(F.col(raw).alias("_raw"), F.col(canonical).alias("_canon")).distinct()
     joined = df.join(side, F.col(col) == F.col("_raw"), "left")
     return joined.select(
         *[F.coalesce(F.col("_canon"), F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns]

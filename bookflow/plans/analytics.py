@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bookflow.config import checkpoint_root
 from bookflow.operators.ranking import global_rank
+from bookflow.operators.sketches import estimated_jaccard, lsh_candidates, minhash_signatures
 
 
 def _n() -> Column:
@@ -139,8 +140,8 @@ def author_alias_closure(aliases: DataFrame) -> DataFrame:
 
 # ---- regularised biases, prediction and recommendation -----------------------------------
 
-def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_rounds: int = 200,
-               reg_user: float | None = -1.0):
+def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-5, max_rounds: int = 200,
+               reg_user: float | None = -1.0, checkpoint_every: int = 5):
     """Global mean ``mu`` and offsets ``b_u``, ``b_i`` minimising
     ``sum (r - mu - b_u - b_i)^2 + reg_user * sum b_u^2 + reg * sum b_i^2``.
 
@@ -160,16 +161,20 @@ def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_rou
             (F.sum(F.col("res") - F.col("b_i")) / (F.lit(reg_u) + _n())).alias("b_u"))
 
     book_b = res.select("isbn").distinct().withColumn("b_i", F.lit(0.0))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         user_b = users_given(book_b)
-        new_b = _checkpoint(res.join(user_b, "user_id").groupBy("isbn").agg(
-            (F.sum(F.col("res") - F.col("b_u")) / (F.lit(reg) + _n())).alias("b_i")))
+        new_b = res.join(user_b, "user_id").groupBy("isbn").agg(
+            (F.sum(F.col("res") - F.col("b_u")) / (F.lit(reg) + _n())).alias("b_i"))
+        # Cached rounds are cheap to reuse; every few rounds the state is written to the
+        # reliable checkpoint folder so lineage (and recomputation after a loss) stays short.
+        new_b = _checkpoint(new_b) if round_no % checkpoint_every == 0 else new_b.persist()
         delta = new_b.join(book_b.withColumnRenamed("b_i", "old"), "isbn").agg(
             F.max(F.abs(F.col("b_i") - F.col("old")))).first()[0]
+        book_b.unpersist()
         book_b = new_b
         if reg_u is None or (delta is not None and delta < tol):
             break
-    return mu, _checkpoint(users_given(book_b)), book_b
+    return mu, _checkpoint(users_given(book_b)), _checkpoint(book_b)
 
 
 def rating_baseline_biases(fct: DataFrame, reg: float = 10.0) -> DataFrame:
@@ -206,7 +211,7 @@ def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100
     fit_part, val_part = train.where(~inner_val), train.where(inner_val)
     best, best_err = None, None
     for cand in candidates:
-        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand)
+        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand, tol=1e-3, max_rounds=30)
         err = rmse(_score(val_part, mu, user_b, book_b))
         if err is not None and (best_err is None or err < best_err - 1e-12):
             best, best_err = cand, err
@@ -259,3 +264,26 @@ def recommend_books(fct: DataFrame, books: DataFrame, k: int = 10, reg: float =
     w = Window.partitionBy("user_id").orderBy(F.col("grank").asc())
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "isbn", "score")
+
+
+# ---- books with overlapping readers ------------------------------------------------------
+
+def similar_books_by_readers(fct: DataFrame, min_readers: int = 20, threshold: float = 0.5,
+                             bands: int = 64, rows: int = 4) -> DataFrame:
+    """Pairs of books (at least ``min_readers`` readers each) whose reader sets overlap, with
+    a MinHash estimate of their Jaccard similarity.
+
+    With 64 bands of 4 hashes, a pair of similarity 0.6 becomes a candidate with
+    probability above 0.9998, and the 256-position estimate has a standard error near 0.03,
+    so pairs at 0.6 or more are reported and pairs under 0.4 are not, except with tiny
+    probability. Candidates are estimated pairs at or above ``threshold``.
+    """
+    readers = fct.select("isbn", "user_id").distinct()
+    sizes = readers.groupBy("isbn").agg(_n().alias("n"))
+    kept = readers.join(sizes.where(F.col("n") >= min_readers).select("isbn"), "isbn", "left_semi")
+    n_hashes = bands * rows
+    sigs = _checkpoint(minhash_signatures(kept, "isbn", "user_id", n_hashes))
+    pairs = lsh_candidates(sigs, "isbn", bands, rows)
+    scored = estimated_jaccard(pairs, sigs, "isbn", n_hashes)
+    return scored.where(F.col("est") >= threshold).select(
+        F.col("a").alias("isbn_a"), F.col("b").alias("isbn_b"), F.col("est").alias("est_jaccard"))

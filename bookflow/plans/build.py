@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bookflow.config import resolve_as_of
@@ -135,7 +136,16 @@ class ModelSet:
     @cached_property
     def mart_final_book_analytics(self) -> DataFrame:
         return self._pick("mart_final_book_analytics",
-                          lambda: models.mart_final_book_analytics(self.mart_book_analytics))
+                          lambda: models.mart_final_book_analytics(self._wide_for_reuse()))
+
+    def _wide_for_reuse(self) -> DataFrame:
+        """The wide table for a consumer that reads it twice: a stored table as it is, a
+        lazily built one persisted (memory, spilling to disk) so it is computed once.
+        Persisted blocks lost with an executor are recomputed from lineage."""
+        wide = self.mart_book_analytics
+        if "mart_book_analytics" in self._overrides:
+            return wide
+        return wide.persist(StorageLevel.MEMORY_AND_DISK)
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -176,34 +176,43 @@ def mart_top_authors(stg_r: DataFrame, stg_b: DataFrame, min_ratings: int = 10)
     )
 
 
-def _group_stats(df: DataFrame, keys: list[str], count_name: str, avg_name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.avg("book_rating").alias(avg_name))
-
-
 def mart_final_book_analytics(wide: DataFrame) -> DataFrame:
     """The wide table plus per-book, per-book-and-country, per-author and per-country rating
     statistics and popularity and quality bands.
 
-    Statistics are grouped aggregates joined back to the rows, not windows: a window sends
-    a whole partition key (a country holding most readers, a best-selling author) to one
-    task, while ``groupBy`` combines on the map side and the join back is a many-to-one
-    join that adaptive execution can split when a key is skewed.
+    One aggregation of the wide rows by (isbn, country, author) feeds all four statistics:
+    the per-book, per-author and per-country figures are re-aggregated from that much
+    smaller table, assembled per (isbn, country, author) key, and joined back to the rows
+    once. Windows would instead shuffle the whole table once per key and send every row of
+    a dominant key (a country holding most readers, a best-selling author) to one task;
+    the aggregation combines on the map side, and the single many-to-one join back can be
+    split by adaptive execution when a key is skewed.
     """
     base = wide.select(
         "user_id", "isbn", "book_rating", "rating_sentiment", "ingested_at", "title", "author",
         "publisher", "release_year", "book_age_category", "book_format", "book_poster", "age_group",
         "country", "city", "is_full_profile",
     )
-    by_book_country = _group_stats(base.where(F.col("country").isNotNull()), ["isbn", "country"],
-                                   "ratings_count_country", "avg_rating_country")
-    by_book = _group_stats(base, ["isbn"], "ratings_count_global", "avg_rating_global")
-    by_author = _group_stats(base, ["author"], "author_total_ratings", "author_avg_rating")
-    by_country = _group_stats(base, ["country"], "country_total_ratings", "country_avg_rating")
-
-    out = join_null_safe(base, by_book, ["isbn"])
-    out = out.join(by_book_country, ["isbn", "country"], "left")
-    out = join_null_safe(out, by_author, ["author"])
-    out = join_null_safe(out, by_country, ["country"])
+    keys = ["isbn", "country", "author"]
+    cell = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("book_rating").alias("s"))
+
+    def stats(group: list[str], count_name: str, avg_name: str, rows: DataFrame = cell) -> DataFrame:
+        agg = rows.groupBy(*group).agg(F.sum("n").alias("_n"), F.sum("s").alias("_s"))
+        return agg.select(*group, F.col("_n").alias(count_name), (F.col("_s") / F.col("_n")).alias(avg_name))
+
+    by_book_country = stats(["isbn", "country"], "ratings_count_country", "avg_rating_country",
+                            cell.where(F.col("country").isNotNull()))
+    by_book = stats(["isbn"], "ratings_count_global", "avg_rating_global")
+    by_author = stats(["author"], "author_total_ratings", "author_avg_rating")
+    by_country = stats(["country"], "country_total_ratings", "country_avg_rating")
+
+    per_key = cell.select(*keys)
+    per_key = per_key.join(by_book_country, ["isbn", "country"], "left")
+    per_key = join_null_safe(per_key, by_book, ["isbn"])
+    per_key = join_null_safe(per_key, by_author, ["author"])
+    per_key = join_null_safe(per_key, by_country, ["country"])
+
+    out = join_null_safe(base, per_key, keys)
     return out.select(
         *base.columns,
         "ratings_count_country", "avg_rating_country", "ratings_count_global", "avg_rating_global",

@@ -173,3 +173,29 @@ def test_sample_keeps_a_fraction(medium):
     n = fct.count()
     assert abs(kept - 0.01 * n) <= 5 * np.sqrt(0.01 * n)
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+
+
+def test_similar_books_finds_overlapping_reader_sets(spark):
+    # Made-up reader sets with known overlaps: (a, b) J = 90/110, (c, d) J = 1, (e, f) J = 30/90.
+    sets = {
+        "a": range(0, 100), "b": range(10, 110),
+        "c": range(200, 240), "d": range(200, 240),
+        "e": range(300, 360), "f": range(330, 390),
+        "g": range(500, 525),
+    }
+    rows = [(u, isbn, 5) for isbn, users in sets.items() for u in users]
+    fct = spark.createDataFrame(rows, "user_id bigint, isbn string, book_rating bigint")
+    got = {(r.isbn_a, r.isbn_b): r.est_jaccard for r in A.similar_books_by_readers(fct).collect()}
+    truth = {}
+    for x in sets:
+        for y in sets:
+            if x < y:
+                sx, sy = set(sets[x]), set(sets[y])
+                truth[(x, y)] = len(sx & sy) / len(sx | sy)
+    for pair, j in truth.items():
+        if j >= 0.6:
+            assert pair in got
+        if j < 0.4:
+            assert pair not in got
+    for pair, est in got.items():
+        assert abs(est - truth[pair]) <= 0.1
