@@ -8,13 +8,13 @@ import os
 from pyspark.sql import SparkSession
 
 # Session setting that pins the load date (ISO-8601, UTC) of a run.
-AS_OF_CONF = "bookflow.asOf"
+AS_OF_CONF = "spark.bookflow.asOf"
 # Load date used when a run does not pin one: the date the published raw exports were
 # cut, so that re-running a job on the same exports reproduces the same tables.
 PINNED_AS_OF = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
 
 # Session setting naming the folder where jobs store tables and cleaned datasets.
-STORE_CONF = "bookflow.store.dir"
+STORE_CONF = "spark.bookflow.store.dir"
 
 
 def resolve_as_of(spark: SparkSession, as_of: dt.datetime | str | None = None) -> dt.datetime:
@@ -32,12 +32,8 @@ def as_of_year(as_of: dt.datetime) -> int:
     return as_of.astimezone(dt.timezone.utc).year
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def store_root(spark: SparkSession) -> str:
-    """Folder for stored tables: ``bookflow.store.dir``, else Spark's warehouse folder.
+    """Folder for stored tables: ``spark.bookflow.store.dir``, else Spark's warehouse folder.
 
     Both name shared storage on a cluster, so stored outputs survive executor loss.
     """

@@ -1,8 +1,8 @@
 """Runnable jobs: each takes ``(spark, data_dir)`` and returns the job's result DataFrame.
 
 ``data_dir`` holds the raw tables as ``<name>.parquet``. The load time comes from the
-session setting ``bookflow.asOf`` (see ``bookflow.config``). Jobs that store outputs write
-below ``bookflow.store.dir`` (default: Spark's warehouse folder).
+session setting ``spark.bookflow.asOf`` (see ``bookflow.config``). Jobs that store outputs write
+below ``spark.bookflow.store.dir`` (default: Spark's warehouse folder).
 """
 
 from __future__ import annotations

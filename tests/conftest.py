@@ -27,7 +27,7 @@ def spark():
         extra={
             "spark.sql.warehouse.dir": os.path.join(store, "warehouse"),
             "spark.checkpoint.dir": os.path.join(store, "checkpoints"),
-            "bookflow.store.dir": os.path.join(store, "store"),
+            "spark.bookflow.store.dir": os.path.join(store, "store"),
         },
     )
     yield session
