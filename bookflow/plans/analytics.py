@@ -151,8 +151,9 @@ def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-5, max_rou
     ``(mu, user_bias, book_bias)`` with columns (user_id, b_u) and (isbn, b_i).
     """
     reg_u = reg if reg_user is not None and reg_user < 0 else reg_user
-    mu = ratings.agg(F.avg("book_rating")).first()[0]
-    res = _checkpoint(ratings.select("user_id", "isbn", (F.col("book_rating") - F.lit(mu)).alias("res")))
+    rated = _checkpoint(ratings.select("user_id", "isbn", "book_rating"))
+    mu = rated.agg(F.avg("book_rating")).first()[0]
+    res = rated.select("user_id", "isbn", (F.col("book_rating") - F.lit(mu)).alias("res"))
 
     def users_given(book_b: DataFrame) -> DataFrame:
         if reg_u is None:
@@ -211,7 +212,7 @@ def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100
     fit_part, val_part = train.where(~inner_val), train.where(inner_val)
     best, best_err = None, None
     for cand in candidates:
-        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand, tol=1e-3, max_rounds=30)
+        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand, tol=1e-3, max_rounds=10)
         err = rmse(_score(val_part, mu, user_b, book_b))
         if err is not None and (best_err is None or err < best_err - 1e-12):
             best, best_err = cand, err
@@ -222,6 +223,7 @@ def predict_ratings(fct: DataFrame, reg: float = 10.0) -> DataFrame:
     """Fit the bias model on the training split (reader regularisation chosen by inner
     validation) and predict every held-out rating, clamped to 1..10; readers or books
     unseen in training get a zero offset."""
+    fct = _checkpoint(fct.select("user_id", "isbn", "book_rating"))
     train = fct.where(~held_out(F.col("isbn")))
     test = fct.where(held_out(F.col("isbn")))
     mu, user_b, book_b = fit_biases(train, reg, reg_user=choose_reader_reg(train, reg))
@@ -251,6 +253,7 @@ def recommend_books(fct: DataFrame, books: DataFrame, k: int = 10, reg: float =
     emits ``k + n_u`` candidate ranks: work linear in the ratings, with no pairing of all
     readers with all books.
     """
+    fct = _checkpoint(fct.select("user_id", "isbn", "book_rating"))
     mu, user_b, book_b = fit_biases(fct, reg, reg_user=choose_reader_reg(fct, reg))
     catalogue = books.select("isbn").distinct().join(book_b, "isbn", "left").select(
         "isbn", F.coalesce("b_i", F.lit(0.0)).alias("b_i"))
