@@ -8,6 +8,7 @@ below ``spark.bookflow.store.dir`` (default: Spark's warehouse folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookflow.config import resolve_as_of, table_path
 from bookflow.plans import analytics, audits, cleaning, pipeline, reports, updates
@@ -28,19 +29,30 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).country_lookup
 
 
+def _clean_and_store(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    source = {"books": m.raw.books, "users": m.raw.users, "ratings": m.raw.ratings}[name]
+    cleaned = {"books": m.clean_books, "users": m.clean_users, "ratings": m.clean_ratings}[name]
+    pipeline.store_cleaned(spark, name, source, cleaned, _out_dir(spark), shifted=(name == "books"))
+    return spark.read.parquet(f"{_out_dir(spark)}/{name}")
+
+
 def clean_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned catalogue: shifted rows repaired, titles and authors fixed, one row per ISBN."""
-    return _models(spark, data_dir).clean_books
+    """Cleaned catalogue (shifted rows repaired, titles and authors fixed, one row per
+    ISBN), stored as Parquet replacing earlier output."""
+    return _clean_and_store(spark, data_dir, "books")
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readers: parsed age, city, region and country, one row per user_id."""
-    return _models(spark, data_dir).clean_users
+    """Cleaned readers (parsed age, city, region and country, one row per user_id), stored
+    as Parquet replacing earlier output."""
+    return _clean_and_store(spark, data_dir, "users")
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned ratings: one row per raw (user_id, ISBN) with the least rating."""
-    return _models(spark, data_dir).clean_ratings
+    """Cleaned ratings (one row per raw reader-ISBN pair with the least rating), stored as
+    Parquet replacing earlier output."""
+    return _clean_and_store(spark, data_dir, "ratings")
 
 
 # ---- models ----------------------------------------------------------------------------
@@ -70,31 +82,40 @@ def int_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).dim_books
+    """Build ``dim_books`` and store it as a table with its layout; returns the stored rows."""
+    return pipeline.publish(spark, "dim_books", _models(spark, data_dir).dim_books)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).dim_users
+    """Build ``dim_users`` and store it as a table with its layout; returns the stored rows."""
+    return pipeline.publish(spark, "dim_users", _models(spark, data_dir).dim_users)
 
 
 def fct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).fct_ratings
+    """Build ``fct_ratings`` and store it as a table with its layout; returns the stored rows."""
+    return pipeline.publish(spark, "fct_ratings", _models(spark, data_dir).fct_ratings)
 
 
 def mart_book_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).mart_book_analytics
+    """Build ``mart_book_analytics`` and store it as a table with its layout; returns the stored rows."""
+    return pipeline.publish(spark, "mart_book_analytics", _models(spark, data_dir).mart_book_analytics)
 
 
 def mart_book_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).mart_book_geography
+    """Build ``mart_book_geography`` and store it as a table with its layout; returns the stored rows."""
+    return pipeline.publish(spark, "mart_book_geography", _models(spark, data_dir).mart_book_geography)
 
 
 def mart_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).mart_top_authors
+    """Build the author leaderboard and store it as a table; returns the stored rows, best
+    mean first."""
+    stored = pipeline.publish(spark, "mart_top_authors", _models(spark, data_dir).mart_top_authors)
+    return stored.orderBy(F.col("avg_rating").desc(), F.col("author").asc_nulls_last())
 
 
 def mart_final_book_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).mart_final_book_analytics
+    """Build ``mart_final_book_analytics`` and store it as a table with its layout; returns the stored rows."""
+    return pipeline.publish(spark, "mart_final_book_analytics", _models(spark, data_dir).mart_final_book_analytics)
 
 
 # ---- reports ---------------------------------------------------------------------------

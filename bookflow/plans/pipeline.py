@@ -96,29 +96,37 @@ CLEANING_RUN_SCHEMA = StructType([
 ])
 
 
+def store_cleaned(spark: SparkSession, name: str, source: DataFrame, cleaned: DataFrame, out_dir: str,
+                  shifted: bool = False) -> tuple[int, int, int]:
+    """Replace ``<out_dir>/<name>`` with a cleaned dataset and log its per-column NULL
+    counts and the rows dropped as duplicates. Returns (rows read, rows written, shifted)."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    parquet_sink(cleaned, path)
+    stored = spark.read.parquet(path)
+    if shifted:
+        counts = source.agg(F.count(F.lit(1)).alias("n"), F.count_if(cleaning.is_shifted()).alias("s")).first()
+        read, n_shifted = counts["n"], counts["s"]
+    else:
+        read, n_shifted = source.count(), 0
+    written = stored.count()
+    nulls = {r["column_name"]: r["null_count"] for r in audits.null_profile(stored, name).collect()}
+    log.info("cleaned %s: read %d, wrote %d, dropped %d duplicates; NULLs per column %s",
+             name, read, written, read - written, nulls)
+    return read, written, n_shifted
+
+
 def cleaning_run(spark: SparkSession, raw: RawTables, out_dir: str, as_of: dt.datetime) -> DataFrame:
     """Clean books, users and ratings in turn, replacing ``<out_dir>/{books,users,ratings}``,
     and report rows read, written and dropped per dataset."""
     lookup = cleaning.country_lookup(raw.countries, raw.country_aliases)
-    jobs = [
+    steps = [
         ("books", raw.books, cleaning.clean_books(raw.books, as_of)),
         ("users", raw.users, cleaning.clean_users(raw.users, lookup, as_of)),
         ("ratings", raw.ratings, cleaning.clean_ratings(raw.ratings, as_of)),
     ]
     rows = []
-    for name, source, cleaned in jobs:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        parquet_sink(cleaned, path)
-        stored = spark.read.parquet(path)
-        if name == "books":
-            counts = source.agg(F.count(F.lit(1)).alias("n"), F.count_if(cleaning.is_shifted()).alias("s")).first()
-            read, shifted = counts["n"], counts["s"]
-        else:
-            read, shifted = source.count(), 0
-        written = stored.count()
-        nulls = {r["column_name"]: r["null_count"] for r in audits.null_profile(stored, name).collect()}
-        log.info("cleaned %s: read %d, wrote %d, dropped %d duplicates; NULLs per column %s",
-                 name, read, written, read - written, nulls)
+    for name, source, cleaned in steps:
+        read, written, shifted = store_cleaned(spark, name, source, cleaned, out_dir, shifted=(name == "books"))
         rows.append((name, read, written, read - written, shifted))
     return spark.createDataFrame(rows, CLEANING_RUN_SCHEMA)
 

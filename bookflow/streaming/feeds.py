@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from bookflow.config import checkpoint_root, stream_checkpoint, table_path
 from bookflow.plans import updates as upd
 from bookflow.sources.raw import RATING_UPDATES_SCHEMA, RATINGS_RAW_SCHEMA
-from bookflow.sources.sinks import folder_has_files, write_table
+from bookflow.sources.sinks import folder_has_files
 
 
 def stream_id(name: str, source_dir: str) -> str:
@@ -41,11 +41,31 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, schema: Struct
     return reader.parquet(source_dir)
 
 
-def stored(spark: SparkSession, table: str) -> DataFrame | None:
-    path = table_path(spark, "tables", table)
+# Stored stream outputs are split into this many hash buckets of their key, so a
+# micro-batch rewrites only the buckets holding keys it changed.
+UPSERT_BUCKETS = 64
+BUCKET_COL = "_bucket"
+
+
+def _path(spark: SparkSession, table: str) -> str:
+    return table_path(spark, "tables", table)
+
+
+def _stored_raw(spark: SparkSession, table: str) -> DataFrame | None:
+    path = _path(spark, table)
     return spark.read.parquet(path) if folder_has_files(spark, path) else None
 
 
+def stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """A stored stream output, without its bucket column (None before the first batch)."""
+    raw = _stored_raw(spark, table)
+    return None if raw is None else raw.drop(BUCKET_COL)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(UPSERT_BUCKETS)).cast("int")
+
+
 def _key_match(left: DataFrame, right_keys: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
     cond = None
     for k in keys:
@@ -55,18 +75,32 @@ def _key_match(left: DataFrame, right_keys: DataFrame, keys: Sequence[str], null
 
 
 def upsert(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame | None = None,
-           null_safe: bool = True) -> None:
+           null_safe: bool = True, bucket_by: Sequence[str] | None = None) -> None:
     """Replace the rows of ``table`` whose keys appear in ``touched`` (default: ``rows``)
-    by ``rows``. The result is checkpointed before it replaces the table it was read from."""
-    current = stored(spark, table)
-    if current is None:
-        write_table(rows, table)
-        return
+    by ``rows``. Buckets hash ``bucket_by`` (a subset of the keys; default all keys).
+
+    Only the hash buckets holding touched keys are read (partition pruning) and rewritten
+    (dynamic partition overwrite); the merged buckets are checkpointed first, which cuts
+    their dependency on the files being replaced. Applying the same rows again leaves the
+    table unchanged.
+    """
+    path = _path(spark, table)
+    bucket_by = list(bucket_by or keys)
     touched = rows if touched is None else touched
-    key_rows = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    kept = current.join(key_rows, _key_match(current, key_rows, keys, null_safe), "left_anti")
-    merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
-    write_table(merged, table)
+    key_rows = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct().withColumn(
+        BUCKET_COL, F.pmod(F.xxhash64(*[F.col(f"_k_{k}") for k in bucket_by]), F.lit(UPSERT_BUCKETS)).cast("int"))
+    key_rows = key_rows.checkpoint(eager=True)
+    buckets = [r[BUCKET_COL] for r in key_rows.select(BUCKET_COL).distinct().collect()]
+    fresh = rows.withColumn(BUCKET_COL, _bucket(bucket_by))
+    current = _stored_raw(spark, table)
+    if current is None:
+        merged = fresh
+    else:
+        in_scope = current.where(F.col(BUCKET_COL).isin(*buckets)) if buckets else current.where(F.lit(False))
+        kept = in_scope.join(key_rows.drop(BUCKET_COL), _key_match(in_scope, key_rows, keys, null_safe), "left_anti")
+        merged = kept.unionByName(fresh.select(*current.columns)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COL).parquet(path))
 
 
 def run_to_end(query_builder: Callable[[], object]) -> None:
@@ -104,12 +138,17 @@ def apply_rating_updates(spark: SparkSession, source_dir: str) -> tuple[str, str
         rows = won.where(~F.col("is_delete")).select(
             "user_id", "isbn", F.col("book_rating").cast("int").alias("book_rating"),
             F.col("changed_at").alias("updated_at"))
-        upsert(spark, current_t, rows, ["user_id", "isbn"], touched=won, null_safe=False)
-        touched_books = won.select("isbn").distinct()
-        current = stored(spark, current_t)
-        fresh = (current.join(touched_books, "isbn", "left_semi").where(F.col("book_rating") > 0)
+        # Current ratings are bucketed by book, so refreshing the touched books' totals reads
+        # only their buckets; recomputing (rather than adding deltas) keeps replays harmless.
+        upsert(spark, current_t, rows, ["user_id", "isbn"], touched=won, null_safe=False, bucket_by=["isbn"])
+        touched_books = won.select("isbn").distinct().withColumn(BUCKET_COL, _bucket(["isbn"])).checkpoint(eager=True)
+        buckets = [r[BUCKET_COL] for r in touched_books.select(BUCKET_COL).distinct().collect()]
+        if not buckets:
+            return
+        current = _stored_raw(spark, current_t).where(F.col(BUCKET_COL).isin(*buckets)).drop(BUCKET_COL)
+        fresh = (current.join(touched_books.drop(BUCKET_COL), "isbn", "left_semi").where(F.col("book_rating") > 0)
                  .groupBy("isbn").agg(F.count(F.lit(1)).alias("ratings"), F.avg("book_rating").alias("avg_rating")))
-        upsert(spark, totals_t, fresh, ["isbn"], touched=touched_books, null_safe=False)
+        upsert(spark, totals_t, fresh, ["isbn"], touched=touched_books.drop(BUCKET_COL), null_safe=False)
 
     run_to_end(lambda: winners.writeStream.outputMode("update").foreachBatch(apply_batch)
                .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_winners"))
