@@ -355,6 +355,11 @@ def invalid_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("rating_updates_quarantine")
 
 
+def update_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly activity of the rating change feed."""
+    return updates.update_activity_by_month(read_table(spark, data_dir, "rating_updates"))
+
+
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned ratings into the stored table ``ratings_current``, then merge the
     change feed into it in place (invalid rows quarantined)."""

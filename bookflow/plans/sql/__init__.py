@@ -85,6 +85,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "stream_clean_ratings": ("clean_ratings",),
     "dedupe_update_feed": (),
     "hourly_update_counts": ("keyed_updates",),
+    "update_activity_by_month": ("keyed_updates",),
     "quality_report": ("stg_books", "stg_users", "stg_ratings", "int_books", "int_users", "int_ratings",
                        "dim_books", "dim_users", "fct_ratings", "mart_book_analytics"),
 }
