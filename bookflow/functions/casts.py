@@ -52,3 +52,8 @@ def round_half_up_mean(total: Column, n: Column, digits: int = 2) -> Column:
     denom = n.cast("long") * F.lit(2)
     quotient = (numer - F.pmod(numer, denom)) / denom
     return quotient / F.lit(float(scale))
+
+
+def years_since(year: Column, as_of_year: int) -> Column:
+    """Whole years from ``year`` to the load year; NULL stays NULL."""
+    return F.lit(as_of_year).cast("bigint") - year

@@ -21,7 +21,7 @@ from bookflow.functions.bands import (
     profile_complete,
     rating_sentiment,
 )
-from bookflow.functions.casts import null_invalid, round_half_up_mean
+from bookflow.functions.casts import null_invalid, round_half_up_mean, years_since
 from bookflow.functions.text import compact_initials, trim_ascii_ws
 from bookflow.operators.dedupe import least_per_key
 from bookflow.operators.joins import canonicalize, enforce_references, join_null_safe
@@ -84,7 +84,7 @@ def stg_ratings(clean_ratings: DataFrame) -> DataFrame:
 def int_books(stg: DataFrame, aliases: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Canonical author, years since release, book age band and format."""
     canon = canonicalize(stg, aliases, "author").distinct()
-    years = F.lit(as_of_year(as_of)).cast("bigint") - F.col("release_year")
+    years = years_since(F.col("release_year"), as_of_year(as_of))
     return canon.select(
         "isbn", "title", "author", "publisher", "release_year", "book_poster", "ingested_at",
         years.alias("years_since_release"),

@@ -64,15 +64,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_location(data_dir, name)), RAW_SCHEMAS[name])
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+# Marker for NULL in CSV files this library writes, so NULL and the empty string both
+# survive a round trip.
+CSV_NULL = "\\N"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool = True,
+             null_value: str = "") -> DataFrame:
     """Read an exported CSV with a header under a fixed schema.
 
     Fields bind by position, quotes are doubled inside quoted fields, and malformed
     numbers become NULL. ``multiline`` allows quoted newlines but makes each file one
-    task; turn it off for large exports known to hold none.
+    task; turn it off for large exports known to hold none. ``null_value`` is the text
+    read as NULL: empty fields for the exports, ``CSV_NULL`` for files landed here.
     """
     return (
         spark.read.schema(schema)
+        .option("nullValue", null_value)
         .option("header", True)
         .option("multiLine", multiline)
         .option("quote", '"')
@@ -83,6 +91,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool
     )
 
 
+def seed_scan(spark: SparkSession, path: str, schema: StructType = AUTHOR_ALIASES_SCHEMA) -> DataFrame:
+    """A small curated CSV (for example the author alias list) as a joinable table."""
+    return csv_scan(spark, path, schema, multiline=False)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw inputs of one run, as lazy DataFrames."""

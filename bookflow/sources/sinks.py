@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bookflow.config import table_path
+from bookflow.sources.raw import CSV_NULL
 
 
 @dataclass(frozen=True)
@@ -130,6 +131,7 @@ def folder_has_files(spark: SparkSession, path: str) -> bool:
 def land_if_empty(spark: SparkSession, frames: dict[str, DataFrame], landing_dir: str) -> tuple[bool, int]:
     """Write each frame as CSV with a header to ``<landing_dir>/<name>`` when the landing
     folder holds no files yet; otherwise write nothing. Returns (landed, rows written).
+    Values are written unchanged (no trimming); NULL is written as ``CSV_NULL``.
 
     Writes use ``errorifexists``, so existing landed files are never overwritten even if
     another run lands concurrently.
@@ -139,7 +141,9 @@ def land_if_empty(spark: SparkSession, frames: dict[str, DataFrame], landing_dir
     total = 0
     for name, df in frames.items():
         seen = Observation(f"landed_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("header", True) \
-            .option("escape", '"').csv(f"{landing_dir.rstrip('/')}/{name}")
+        (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+         .option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{landing_dir.rstrip('/')}/{name}"))
         total += int(seen.get["rows"])
     return True, total
