@@ -67,19 +67,25 @@ def reader_book_components(fct: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the reader-book graph (an edge per rating), labelled by the
     smallest reader id, with reader and book counts per component.
 
-    Min-label propagation alternating between books and readers; each half-round is a join
-    and a grouped ``min`` (partially combined, so very popular books and very active
-    readers do not concentrate in one task). Stops when no reader label changes.
+    Each round propagates the smallest label from readers to their books and back (a join
+    and a grouped ``min`` each way, partially combined so very popular books and very
+    active readers never gather in one task), then shortcuts: every reader takes the label
+    of the reader its label names, when smaller. Shortcutting lets labels jump along long
+    chains, so the number of rounds grows with the logarithm of the graph's diameter
+    rather than with the diameter. Stops when no label changes.
     """
     edges = _checkpoint(fct.select("user_id", "isbn").distinct())
     users = _checkpoint(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
     for _ in range(max_rounds):
         books = edges.join(users, "user_id").groupBy("isbn").agg(F.min("label").alias("blabel"))
         proposed = edges.join(books, "isbn").groupBy("user_id").agg(F.min("blabel").alias("cand"))
-        nxt = users.join(proposed, "user_id", "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce("cand", F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_moved"))
-        nxt = _checkpoint(nxt)
+        spread = users.join(proposed, "user_id", "left").select(
+            "user_id", "label", F.least(F.col("label"), F.coalesce("cand", F.col("label"))).alias("new"))
+        hops = spread.select(F.col("user_id").alias("_lid"), F.col("new").alias("_via"))
+        jumped = spread.join(hops, F.col("new") == F.col("_lid"), "left").select(
+            "user_id", F.least(F.col("new"), F.coalesce("_via", F.col("new"))).alias("next"), "label")
+        nxt = _checkpoint(jumped.select("user_id", F.col("next").alias("label"),
+                                        (F.col("next") < F.col("label")).alias("_moved")))
         moved = nxt.where(F.col("_moved")).limit(1).count()
         users = nxt.drop("_moved")
         if moved == 0:

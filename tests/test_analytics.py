@@ -199,3 +199,14 @@ def test_similar_books_finds_overlapping_reader_sets(spark):
             assert pair not in got
     for pair, est in got.items():
         assert abs(est - truth[pair]) <= 0.1
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain of 60 readers, each sharing one book with the next, plus a separate pair.
+    rows = [(u, f"b{u}", 5) for u in range(60)] + [(u + 1, f"b{u}", 5) for u in range(59)]
+    rows += [(1000, "x", 5), (1001, "x", 5)]
+    fct = spark.createDataFrame(rows, "user_id bigint, isbn string, book_rating bigint")
+    got = {r.user_id: (r.component_id, r.component_users, r.component_books)
+           for r in A.reader_book_components(fct).collect()}
+    assert all(got[u] == (0, 60, 60) for u in range(60))
+    assert got[1000] == got[1001] == (1000, 2, 1)
