@@ -60,8 +60,12 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table stored as ``<data_dir>/<name>.parquet`` under its declared schema."""
-    return conform(spark.read.parquet(table_location(data_dir, name)), RAW_SCHEMAS[name])
+    """One raw table stored as ``<data_dir>/<name>.parquet`` under its declared schema.
+
+    The schema is given to the reader, so no file footer is read to infer it; columns bind
+    by name and a file whose column types differ from the declaration fails the read."""
+    schema = RAW_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_location(data_dir, name))
 
 
 # Marker for NULL in CSV files this library writes, so NULL and the empty string both
