@@ -31,9 +31,9 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_and_store(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     m = _models(spark, data_dir)
-    source = {"books": m.raw.books, "users": m.raw.users, "ratings": m.raw.ratings}[name]
-    cleaned = {"books": m.clean_books, "users": m.clean_users, "ratings": m.clean_ratings}[name]
-    pipeline.store_cleaned(spark, name, source, cleaned, _out_dir(spark), shifted=(name == "books"))
+    for dataset, source, clean in pipeline.cleaning_steps(m.raw, m.as_of):
+        if dataset == name:
+            pipeline.store_cleaned(spark, name, source, clean, _out_dir(spark), shifted=(name == "books"))
     return spark.read.parquet(f"{_out_dir(spark)}/{name}")
 
 

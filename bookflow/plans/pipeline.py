@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from bookflow.config import as_of_year
 from bookflow.functions.bands import AGE_GROUP_LABELS, BOOK_AGE_LABELS, SENTIMENT_LABELS
 from bookflow.operators import quality as q
-from bookflow.plans import audits, cleaning
+from bookflow.plans import cleaning
 from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
 from bookflow.sources.raw import RawTables
 from bookflow.sources.sinks import (
@@ -96,41 +97,50 @@ CLEANING_RUN_SCHEMA = StructType([
 ])
 
 
-def store_cleaned(spark: SparkSession, name: str, source: DataFrame, cleaned: DataFrame, out_dir: str,
-                  shifted: bool = False) -> tuple[int, int, int]:
-    """Replace ``<out_dir>/<name>`` with a cleaned dataset and log its per-column NULL
-    counts and the rows dropped as duplicates. Returns (rows read, rows written, shifted)."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    parquet_sink(cleaned, path)
-    stored = spark.read.parquet(path)
+def store_cleaned(spark: SparkSession, name: str, raw: DataFrame, clean: Callable[[DataFrame], DataFrame],
+                  out_dir: str, shifted: bool = False) -> tuple[int, int, int]:
+    """Clean ``raw`` with ``clean`` and replace ``<out_dir>/<name>`` with the result, logging
+    per-column NULL counts and the rows dropped as duplicates.
+
+    Rows read, shifted rows, rows written and NULL counts are observed while the one
+    writing pass runs, so no extra pass over the input or output is made. Returns
+    (rows read, rows written, shifted rows).
+    """
+    seen_in, seen_out = Observation(f"{name}_read"), Observation(f"{name}_written")
+    in_metrics = [F.count(F.lit(1)).alias("rows")]
     if shifted:
-        counts = source.agg(F.count(F.lit(1)).alias("n"), F.count_if(cleaning.is_shifted()).alias("s")).first()
-        read, n_shifted = counts["n"], counts["s"]
-    else:
-        read, n_shifted = source.count(), 0
-    written = stored.count()
-    nulls = {r["column_name"]: r["null_count"] for r in audits.null_profile(stored, name).collect()}
+        in_metrics.append(F.count_if(cleaning.is_shifted()).alias("shifted"))
+    cleaned = clean(raw.observe(seen_in, *in_metrics))
+    out_metrics = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in cleaned.columns]
+    parquet_sink(cleaned.observe(seen_out, *out_metrics), f"{out_dir.rstrip('/')}/{name}")
+    got_in, got_out = seen_in.get, seen_out.get
+    read, written = int(got_in["rows"]), int(got_out["_rows"])
+    nulls = {c: int(got_out[c]) for c in cleaned.columns}
     log.info("cleaned %s: read %d, wrote %d, dropped %d duplicates; NULLs per column %s",
              name, read, written, read - written, nulls)
-    return read, written, n_shifted
+    return read, written, int(got_in.get("shifted", 0))
 
 
 def cleaning_run(spark: SparkSession, raw: RawTables, out_dir: str, as_of: dt.datetime) -> DataFrame:
     """Clean books, users and ratings in turn, replacing ``<out_dir>/{books,users,ratings}``,
     and report rows read, written and dropped per dataset."""
-    lookup = cleaning.country_lookup(raw.countries, raw.country_aliases)
-    steps = [
-        ("books", raw.books, cleaning.clean_books(raw.books, as_of)),
-        ("users", raw.users, cleaning.clean_users(raw.users, lookup, as_of)),
-        ("ratings", raw.ratings, cleaning.clean_ratings(raw.ratings, as_of)),
-    ]
     rows = []
-    for name, source, cleaned in steps:
-        read, written, shifted = store_cleaned(spark, name, source, cleaned, out_dir, shifted=(name == "books"))
+    for name, source, clean in cleaning_steps(raw, as_of):
+        read, written, shifted = store_cleaned(spark, name, source, clean, out_dir, shifted=(name == "books"))
         rows.append((name, read, written, read - written, shifted))
     return spark.createDataFrame(rows, CLEANING_RUN_SCHEMA)
 
 
+def cleaning_steps(raw: RawTables, as_of: dt.datetime) -> list[tuple[str, DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """(dataset, raw table, cleaning function) for books, users and ratings."""
+    lookup = cleaning.country_lookup(raw.countries, raw.country_aliases)
+    return [
+        ("books", raw.books, lambda df: cleaning.clean_books(df, as_of)),
+        ("users", raw.users, lambda df: cleaning.clean_users(df, lookup, as_of)),
+        ("ratings", raw.ratings, lambda df: cleaning.clean_ratings(df, as_of)),
+    ]
+
+
 def read_cleaned(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in ("books", "users", "ratings")}
 

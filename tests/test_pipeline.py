@@ -27,6 +27,8 @@ def test_cleaning_run_counts(spark, models):
     for r in rows.values():
         assert r.duplicates_dropped == r.rows_read - r.rows_written
     assert rows["users"].shifted_rows == rows["ratings"].shifted_rows == 0
+    audit = jobs.shifted_row_audit(spark, sf_dir(DATA)).first()
+    assert rows["books"].shifted_rows == audit.shifted_rows
 
 
 def test_loaded_tables_are_typed_and_partitioned(spark, models):
