@@ -68,3 +68,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Add per-group aggregates to every row: ``groupBy(keys).agg(aggs)`` joined back on the
+    keys (NULL keys form one group). Unlike a window over the same keys, the aggregate
+    combines on the map side and the many-to-one join back can be split when a key is
+    skewed."""
+    return join_null_safe(df, df.groupBy(*keys).agg(*aggs), list(keys))

@@ -24,6 +24,7 @@ from bookflow.sources.raw import RawTables
 from bookflow.sources.sinks import (
     RangePartitioning,
     land_if_empty,
+    materialize,
     parquet_sink,
     read_range,
     save_table,
@@ -256,8 +257,7 @@ def model_build(spark: SparkSession, models: ModelSet, prefix: str = "",
             continue
         df = current.model(name)
         if name in VIEW_MODELS:
-            df.createOrReplaceTempView(prefix + name)
-            df = spark.table(prefix + name)
+            df = materialize(df, prefix + name, "view")
         else:
             df = publish(spark, name, df, prefix)
         built[name] = df

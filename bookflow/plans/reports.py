@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bookflow.functions.bands import avg_rating_category, popularity_category
 from bookflow.functions.text import collapse_ws, trim_ascii_ws
-from bookflow.operators.joins import join_null_safe
+from bookflow.operators.joins import attach_group_stats, join_null_safe
 
 
 def _n() -> Column:
@@ -182,8 +182,8 @@ def implicit_share_by_country(geo: DataFrame) -> DataFrame:
 
 def user_rating_bias(wide: DataFrame) -> DataFrame:
     """Per reader: mean of (rating - the book's mean rating)."""
-    book_mean = wide.groupBy("isbn").agg(F.avg("book_rating").alias("_book_mean"))
-    rows = wide.select("user_id", "isbn", "book_rating").join(book_mean, "isbn", "left")
+    rows = attach_group_stats(wide.select("user_id", "isbn", "book_rating"), ["isbn"],
+                              [F.avg("book_rating").alias("_book_mean")])
     return rows.groupBy("user_id").agg(
         _n().alias("ratings"), F.avg("book_rating").alias("avg_rating"),
         F.avg(F.col("book_rating") - F.col("_book_mean")).alias("bias"))

@@ -102,6 +102,18 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> N
     writer.saveAsTable(name)
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", **layout) -> DataFrame:
+    """Publish a result under ``name``: a temporary view (recomputed by each reader) or a
+    stored table (written once, with an optional layout). Returns the published rows."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+    elif kind == "table":
+        save_table(df, name, **layout)
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    return df.sparkSession.table(name)
+
+
 def read_range(spark: SparkSession, name: str, partitioning: RangePartitioning, lo: int, hi: int) -> DataFrame:
     """Rows of a range-partitioned table with ``lo <= column < hi``, reading only the
     partitions that can hold them (the bucket predicate prunes directories)."""
