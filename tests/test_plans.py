@@ -6,6 +6,7 @@ import io
 import pytest
 
 from bookflow import jobs
+from bookflow.plans.build import ModelSet
 from conftest import sf_dir
 
 
@@ -22,7 +23,7 @@ def data():
 
 
 def test_country_lookup_is_broadcast(spark, data):
-    assert "BroadcastHashJoin LeftOuter" in plan_text(jobs.clean_users(spark, data))
+    assert "BroadcastHashJoin LeftOuter" in plan_text(ModelSet.from_dir(spark, data).clean_users)
 
 
 def test_top_k_per_group_limits_before_shuffle(spark, data):
@@ -40,8 +41,14 @@ def test_scans_read_only_needed_columns(spark, data):
     assert "ReadSchema: struct<changed_at:timestamp,received_at:timestamp>" in text
 
 
-@pytest.mark.parametrize("name", ["clean_books", "clean_users", "mart_final_book_analytics", "quality_report",
-                                  "user_rating_bias", "country_age_cube", "isbn_validity_report"])
-def test_no_python_in_plans(spark, data, name):
+@pytest.mark.parametrize("name", ["clean_books", "clean_users", "mart_final_book_analytics", "mart_top_authors"])
+def test_no_python_in_model_plans(spark, data, name):
+    text = plan_text(ModelSet.from_dir(spark, data).model(name))
+    assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize("name", ["quality_report", "user_rating_bias", "country_age_cube", "isbn_validity_report",
+                                  "top_books_by_country", "merge_rating_updates"])
+def test_no_python_in_job_plans(spark, data, name):
     text = plan_text(getattr(jobs, name)(spark, data))
     assert "EvalPython" not in text and "PythonUDF" not in text
