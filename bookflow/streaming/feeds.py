@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,10 +103,26 @@ def upsert(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str]
      .partitionBy(BUCKET_COL).parquet(path))
 
 
-def run_to_end(query_builder: Callable[[], object]) -> None:
-    """Start a streaming query that processes everything available, then wait for it."""
-    q = query_builder()
-    q.awaitTermination()
+# How stream jobs run: None processes everything available and stops (scheduled runs);
+# an interval such as "1 minute" keeps the query running with that trigger.
+CONTINUOUS_CONF = "spark.bookflow.stream.interval"
+
+
+def _start(spark: SparkSession, writer):
+    interval = spark.conf.get(CONTINUOUS_CONF, None)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    return writer.trigger(availableNow=True).start()
+
+
+def run_to_end(spark: SparkSession, writer) -> object:
+    """Start a streaming query. Without ``spark.bookflow.stream.interval`` it processes all
+    available input and returns once done; with it, the query keeps running and is
+    returned to the caller."""
+    q = _start(spark, writer)
+    if not spark.conf.get(CONTINUOUS_CONF, None):
+        q.awaitTermination()
+    return q
 
 
 # ---- current ratings from the change feed ------------------------------------------------
@@ -125,10 +141,9 @@ def apply_rating_updates(spark: SparkSession, source_dir: str) -> tuple[str, str
     problem = upd.update_problem()
     invalid = keyed.withColumn("reason", problem).where(F.col("reason").isNotNull()).select(
         *[f.name for f in RATING_UPDATES_SCHEMA.fields], "reason")
-    run_to_end(lambda: invalid.writeStream.format("parquet").outputMode("append")
+    run_to_end(spark, invalid.writeStream.format("parquet").outputMode("append")
                .option("path", table_path(spark, "tables", quarantine_t))
-               .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_quarantine"))
-               .trigger(availableNow=True).start())
+               .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_quarantine")))
 
     winners = keyed.where(problem.isNull()).groupBy("user_id", "isbn_key").agg(F.max(upd.winner_struct()).alias("w"))
 
@@ -150,9 +165,8 @@ def apply_rating_updates(spark: SparkSession, source_dir: str) -> tuple[str, str
                  .groupBy("isbn").agg(F.count(F.lit(1)).alias("ratings"), F.avg("book_rating").alias("avg_rating")))
         upsert(spark, totals_t, fresh, ["isbn"], touched=touched_books.drop(BUCKET_COL), null_safe=False)
 
-    run_to_end(lambda: winners.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_winners"))
-               .trigger(availableNow=True).start())
+    run_to_end(spark, winners.writeStream.outputMode("update").foreachBatch(apply_batch)
+               .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_winners")))
     return current_t, totals_t, quarantine_t
 
 
@@ -172,9 +186,8 @@ def clean_ratings_stream(spark: SparkSession, source_dir: str, as_of: dt.datetim
                             F.lit(as_of).alias("ingested_at"))
         upsert(spark, table, rows, ["user_id", "isbn"])
 
-    run_to_end(lambda: least.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid))
-               .trigger(availableNow=True).start())
+    run_to_end(spark, least.writeStream.outputMode("update").foreachBatch(apply_batch)
+               .option("checkpointLocation", stream_checkpoint(spark, sid)))
     return table
 
 
@@ -194,9 +207,8 @@ def dedupe_feed_stream(spark: SparkSession, source_dir: str) -> str:
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         upsert(spark, table, batch.select(*FEED_IDENTITY, "received_at"), FEED_IDENTITY)
 
-    run_to_end(lambda: first.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid))
-               .trigger(availableNow=True).start())
+    run_to_end(spark, first.writeStream.outputMode("update").foreachBatch(apply_batch)
+               .option("checkpointLocation", stream_checkpoint(spark, sid)))
     return table
 
 
@@ -221,9 +233,8 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str) -> str:
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         upsert(spark, table, batch, ["window_start", "user_id", "isbn_key"])
 
-    run_to_end(lambda: per_key.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid))
-               .trigger(availableNow=True).start())
+    run_to_end(spark, per_key.writeStream.outputMode("update").foreachBatch(apply_batch)
+               .option("checkpointLocation", stream_checkpoint(spark, sid)))
     return table
 
 
@@ -253,7 +264,6 @@ def watermarked_counts_stream(spark: SparkSession, source_dir: str, delay: str =
                             "updates", "upserts", "deletes")
         upsert(spark, table, rows, ["window_start"], null_safe=False)
 
-    run_to_end(lambda: counts.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid))
-               .trigger(availableNow=True).start())
+    run_to_end(spark, counts.writeStream.outputMode("update").foreachBatch(apply_batch)
+               .option("checkpointLocation", stream_checkpoint(spark, sid)))
     return table
