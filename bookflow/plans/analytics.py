@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bookflow.config import checkpoint_root
@@ -47,10 +47,14 @@ def approx_rating_quantiles_by_author(wide: DataFrame, min_ratings: int = 10, ac
 def heavy_hitter_books(stg_r: DataFrame, phi: float = 0.01) -> DataFrame:
     """Books holding at least ``phi`` of all staged rating rows, with their row counts.
 
-    Counts combine per task before the shuffle, so a book holding a third of all rows costs
-    one partial count per task; the total is one scalar."""
-    counts = stg_r.groupBy("isbn").agg(_n().alias("approx_rows"))
-    total = stg_r.count()
+    One pass over the ratings: per-book counts combine per task before the shuffle (a book
+    holding a third of all rows costs one partial count per task, and the hash aggregation
+    spills rather than grow without bound), while the total row count is observed during
+    the same pass. The stored per-book counts are then filtered by ``phi`` times the total.
+    """
+    seen = Observation("heavy_hitter_total")
+    counts = _checkpoint(stg_r.observe(seen, _n().alias("rows")).groupBy("isbn").agg(_n().alias("approx_rows")))
+    total = int(seen.get["rows"])
     return counts.where(F.col("approx_rows") >= F.lit(phi * total))
 
 
