@@ -67,7 +67,7 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 
 def local_session(app: str = "bookflow", cores: int | str = "*", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A local session with the settings the jobs are tuned for (used by tests and benches)."""
+    """A local session with the settings the jobs are tuned for (used by tests and local runs)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)

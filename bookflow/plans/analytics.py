@@ -217,7 +217,7 @@ def _score(test: DataFrame, mu: float, user_b: DataFrame, book_b: DataFrame) ->
 def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100.0, None)):
     """Pick the reader-offset regularisation by validation on books held out of ``train``
     the same way evaluation books are (by the ISBN's last character), so the choice is
-    judged on books the model has not seen. ``None`` (no reader offsets) wins ties."""
+    evaluated on books the model has not seen. ``None`` (no reader offsets) wins ties."""
     inner_val = F.substring(F.col("isbn"), -1, 1).isin("1", "6")
     fit_part, val_part = train.where(~inner_val), train.where(inner_val)
     best, best_err = None, None
