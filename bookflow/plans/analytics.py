@@ -88,11 +88,11 @@ def reader_book_components(fct: DataFrame, max_rounds: int = 200) -> DataFrame:
         hops = spread.select(F.col("user_id").alias("_lid"), F.col("new").alias("_via"))
         jumped = spread.join(hops, F.col("new") == F.col("_lid"), "left").select(
             "user_id", F.least(F.col("new"), F.coalesce("_via", F.col("new"))).alias("next"), "label")
-        nxt = _checkpoint(jumped.select("user_id", F.col("next").alias("label"),
-                                        (F.col("next") < F.col("label")).alias("_moved")))
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        users = nxt.drop("_moved")
-        if moved == 0:
+        # The number of readers whose label moved is observed while the round is written.
+        seen = Observation("labels_moved")
+        users = _checkpoint(jumped.observe(seen, F.count_if(F.col("next") < F.col("label")).alias("moved"))
+                            .select("user_id", F.col("next").alias("label")))
+        if int(seen.get["moved"]) == 0:
             break
     books = edges.join(users, "user_id").groupBy("isbn").agg(F.min("label").alias("label"))
     user_counts = users.groupBy("label").agg(_n().alias("component_users"))
