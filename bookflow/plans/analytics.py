@@ -217,12 +217,15 @@ def _score(test: DataFrame, mu: float, user_b: DataFrame, book_b: DataFrame) ->
 def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100.0, None)):
     """Pick the reader-offset regularisation by validation on books held out of ``train``
     the same way evaluation books are (by the ISBN's last character), so the choice is
-    evaluated on books the model has not seen. ``None`` (no reader offsets) wins ties."""
+    evaluated on books the model has not seen. ``None`` (no reader offsets) wins ties.
+    Unseen books get no offset, so the validation error depends on the reader offsets,
+    which a few alternating rounds already rank reliably; the chosen model is then fitted
+    to convergence."""
     inner_val = F.substring(F.col("isbn"), -1, 1).isin("1", "6")
     fit_part, val_part = train.where(~inner_val), train.where(inner_val)
     best, best_err = None, None
     for cand in candidates:
-        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand, tol=1e-3, max_rounds=10)
+        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand, tol=1e-3, max_rounds=3)
         err = rmse(_score(val_part, mu, user_b, book_b))
         if err is not None and (best_err is None or err < best_err - 1e-12):
             best, best_err = cand, err
