@@ -58,26 +58,32 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- models ----------------------------------------------------------------------------
 
 def stg_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged books: one row per trimmed ISBN, compact author initials, plausible year (a view)."""
     return _models(spark, data_dir).stg_books
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged readers: plausible age only, location kept as full_location (a view)."""
     return _models(spark, data_dir).stg_users
 
 
 def stg_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ratings: typed columns and trimmed ISBN, nothing dropped (a view)."""
     return _models(spark, data_dir).stg_ratings
 
 
 def int_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books with canonical authors, years since release, age band and format (a view)."""
     return _models(spark, data_dir).int_books
 
 
 def int_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers with an age group and a profile-completeness flag (a view)."""
     return _models(spark, data_dir).int_users
 
 
 def int_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings of known books by known readers, with a sentiment band (a view)."""
     return _models(spark, data_dir).int_ratings
 
 
