@@ -18,10 +18,22 @@ from bookflow.sources.sinks import write_table
 from bookflow.streaming import feeds
 
 
+# Session setting: when "true", report and analytics jobs read the tables stored by the
+# last refresh instead of recomputing the models from the raw exports.
+READ_STORED_CONF = "spark.bookflow.readStored"
+
+
 def _models(spark: SparkSession, data_dir: str) -> ModelSet:
     return ModelSet.from_dir(spark, data_dir)
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> ModelSet:
+    """Models for jobs that only read them: stored outputs when the session asks for them."""
+    if spark.conf.get(READ_STORED_CONF, "false").lower() == "true":
+        return pipeline.stored_models(spark, data_dir)
+    return _models(spark, data_dir)
+
+
 # ---- cleaning --------------------------------------------------------------------------
 
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,147 +140,147 @@ def mart_final_book_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-rated books overall (10 books, at least 10 ratings)."""
-    return reports.top_rated_books(_models(spark, data_dir).mart_book_analytics)
+    return reports.top_rated_books(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def top_books_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-rated books per reader country (10 per country, at least 10 ratings there)."""
-    return reports.top_books_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.top_books_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def top_books_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-rated books per reader age group (5 per group, at least 10 ratings there)."""
-    return reports.top_books_by_age_group(_models(spark, data_dir).mart_book_analytics)
+    return reports.top_books_by_age_group(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def author_leaders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top canonical authors per reader country (5 per country, at least 10 ratings)."""
-    return reports.author_leaders_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.author_leaders_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def top_cities_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities with the most explicit ratings per country (10 per country)."""
-    return reports.top_cities_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.top_cities_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def ratings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit ratings, readers and mean rating per reader country."""
-    return reports.ratings_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.ratings_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def ratings_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit ratings, readers and mean rating per reader age group."""
-    return reports.ratings_by_age_group(_models(spark, data_dir).mart_book_analytics)
+    return reports.ratings_by_age_group(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def ratings_by_book_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit ratings, books and mean rating per book age band."""
-    return reports.ratings_by_book_age(_models(spark, data_dir).mart_book_analytics)
+    return reports.ratings_by_book_age(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def ratings_by_book_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit ratings, books and mean rating per book format."""
-    return reports.ratings_by_book_format(_models(spark, data_dir).mart_book_analytics)
+    return reports.ratings_by_book_format(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-reader rating activity."""
-    return reports.user_activity(_models(spark, data_dir).mart_book_analytics)
+    return reports.user_activity(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each explicit rating value."""
-    return reports.rating_distribution(_models(spark, data_dir).mart_book_analytics)
+    return reports.rating_distribution(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def rating_distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each rating value within each country."""
-    return reports.rating_distribution_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.rating_distribution_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each sentiment band within each country."""
-    return reports.sentiment_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.sentiment_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def rating_pivot_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of rating values 1..10 as columns, per country."""
-    return reports.rating_pivot_by_country(_models(spark, data_dir).mart_book_analytics)
+    return reports.rating_pivot_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader rates above or below the books' means."""
-    return reports.user_rating_bias(_models(spark, data_dir).mart_book_analytics)
+    return reports.user_rating_bias(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def author_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: count, mean, spread, extremes and median."""
-    return reports.author_rating_spread(_models(spark, data_dir).mart_book_analytics)
+    return reports.author_rating_spread(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def country_age_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and means per country and age group with subtotals."""
-    return reports.country_age_cube(_models(spark, data_dir).mart_book_analytics)
+    return reports.country_age_cube(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def release_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books and explicit ratings per release decade."""
-    m = _models(spark, data_dir)
+    m = _inputs(spark, data_dir)
     return reports.release_decade_summary(m.dim_books, m.mart_book_analytics)
 
 
 def publisher_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher: catalogue size, ratings, mean and readers."""
-    m = _models(spark, data_dir)
+    m = _inputs(spark, data_dir)
     return reports.publisher_stats(m.dim_books, m.mart_book_analytics)
 
 
 def profile_completeness_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of readers with a full profile per country."""
-    return reports.profile_completeness_by_country(_models(spark, data_dir).dim_users)
+    return reports.profile_completeness_by_country(_inputs(spark, data_dir).dim_users)
 
 
 def popularity_quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per popularity band and quality band."""
-    return reports.popularity_quality_matrix(_models(spark, data_dir).mart_book_analytics)
+    return reports.popularity_quality_matrix(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def implicit_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of read-but-not-rated ratings per country."""
-    return reports.implicit_share_by_country(_models(spark, data_dir).mart_book_geography)
+    return reports.implicit_share_by_country(_inputs(spark, data_dir).mart_book_geography)
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged ratings by whether their book and reader exist."""
-    m = _models(spark, data_dir)
+    m = _inputs(spark, data_dir)
     return reports.orphan_ratings(m.stg_ratings, m.int_books, m.int_users)
 
 
 def isbn_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged book and rating ISBNs classified as ISBN-10, ISBN-13 or invalid."""
-    m = _models(spark, data_dir)
+    m = _inputs(spark, data_dir)
     return reports.isbn_validity_report(m.stg_books, m.stg_ratings)
 
 
 def author_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author spellings that differ only in case, spacing or punctuation."""
-    return reports.author_variant_groups(_models(spark, data_dir).stg_books)
+    return reports.author_variant_groups(_inputs(spark, data_dir).stg_books)
 
 
 def duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works listed under several ISBNs."""
-    return reports.duplicate_works(_models(spark, data_dir).int_books)
+    return reports.duplicate_works(_inputs(spark, data_dir).int_books)
 
 
 def unused_author_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias rows that never fire."""
-    m = _models(spark, data_dir)
+    m = _inputs(spark, data_dir)
     return reports.unused_author_aliases(m.raw.author_aliases, m.stg_books)
 
 
 def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location tokens the country lookup does not know, with readers per token."""
-    return cleaning.unmatched_locations(_models(spark, data_dir).clean_users)
+    return cleaning.unmatched_locations(_inputs(spark, data_dir).clean_users)
 
 
 def conflicting_duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +309,7 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def books_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five cleaned books by ISBN."""
-    return audits.books_preview(_models(spark, data_dir).clean_books)
+    return audits.books_preview(_inputs(spark, data_dir).clean_books)
 
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,27 +435,27 @@ def watermarked_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_readers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and an approximate distinct-reader count per country."""
-    return analytics.approx_readers_by_country(_models(spark, data_dir).mart_book_analytics)
+    return analytics.approx_readers_by_country(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def approx_rating_quantiles_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate rating quartiles per author with at least 10 ratings."""
-    return analytics.approx_rating_quantiles_by_author(_models(spark, data_dir).mart_book_analytics)
+    return analytics.approx_rating_quantiles_by_author(_inputs(spark, data_dir).mart_book_analytics)
 
 
 def heavy_hitter_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books holding at least 1% of all staged rating rows."""
-    return analytics.heavy_hitter_books(_models(spark, data_dir).stg_ratings)
+    return analytics.heavy_hitter_books(_inputs(spark, data_dir).stg_ratings)
 
 
 def sampled_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating value shares estimated from a 1% Bernoulli sample of the fact table."""
-    return analytics.sampled_rating_distribution(_models(spark, data_dir).fct_ratings)
+    return analytics.sampled_rating_distribution(_inputs(spark, data_dir).fct_ratings)
 
 
 def reader_book_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of readers and books linked by explicit ratings."""
-    return analytics.reader_book_components(_models(spark, data_dir).fct_ratings)
+    return analytics.reader_book_components(_inputs(spark, data_dir).fct_ratings)
 
 
 def author_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,20 +465,20 @@ def author_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global mean and regularised reader and book rating offsets."""
-    return analytics.rating_baseline_biases(_models(spark, data_dir).fct_ratings)
+    return analytics.rating_baseline_biases(_inputs(spark, data_dir).fct_ratings)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted by the bias model learned on the other ratings."""
-    return analytics.predict_ratings(_models(spark, data_dir).fct_ratings)
+    return analytics.predict_ratings(_inputs(spark, data_dir).fct_ratings)
 
 
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread catalogue books per reader, best predicted rating first."""
-    m = _models(spark, data_dir)
+    m = _inputs(spark, data_dir)
     return analytics.recommend_books(m.fct_ratings, m.int_books)
 
 
 def similar_books_by_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book pairs with strongly overlapping reader sets (MinHash estimate)."""
-    return analytics.similar_books_by_readers(_models(spark, data_dir).fct_ratings)
+    return analytics.similar_books_by_readers(_inputs(spark, data_dir).fct_ratings)

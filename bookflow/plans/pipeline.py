@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from bookflow.config import as_of_year
+from bookflow.config import as_of_year, resolve_as_of, table_path
 from bookflow.functions.bands import AGE_GROUP_LABELS, BOOK_AGE_LABELS, SENTIMENT_LABELS
 from bookflow.operators import quality as q
 from bookflow.plans import cleaning
 from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
-from bookflow.sources.raw import RawTables
+from bookflow.sources.raw import RawTables, load_raw
 from bookflow.sources.sinks import (
     RangePartitioning,
+    folder_has_files,
     land_if_empty,
     materialize,
     parquet_sink,
@@ -181,11 +182,31 @@ def load_cleaned_tables(spark: SparkSession, out_dir: str, prefix: str = "") ->
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _stored_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(spark, "tables", name))
+
+
 def loaded_cleaned(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
-    """The loaded tables as the cleaned datasets (partition bucket columns dropped)."""
-    books = spark.table(prefix + "books").drop(BOOKS_TABLE_LAYOUT.bucket_column)
-    users = spark.table(prefix + "users").drop(USERS_TABLE_LAYOUT.bucket_column)
-    return {"books": books, "users": users, "ratings": spark.table(prefix + "ratings")}
+    """The loaded tables as the cleaned datasets (partition bucket columns dropped), read
+    from their stored location so a later session can use them too."""
+    books = _stored_table(spark, prefix + "books").drop(BOOKS_TABLE_LAYOUT.bucket_column)
+    users = _stored_table(spark, prefix + "users").drop(USERS_TABLE_LAYOUT.bucket_column)
+    return {"books": books, "users": users, "ratings": _stored_table(spark, prefix + "ratings")}
+
+
+def stored_models(spark: SparkSession, data_dir: str, as_of=None, prefix: str = "") -> ModelSet:
+    """Models over the outputs stored by the last refresh: staging and intermediate models
+    are computed from the loaded tables, and every stored mart-layer table is read as it is,
+    so reports do not recompute the chain from the raw exports."""
+    cleaned = loaded_cleaned(spark, prefix)
+    models = ModelSet(load_raw(spark, data_dir), resolve_as_of(spark, as_of), cleaned=cleaned)
+    stored = {}
+    for name, layout in TABLE_LAYOUTS.items():
+        if folder_has_files(spark, table_path(spark, "tables", prefix + name)):
+            part = layout.get("partitioning")
+            df = _stored_table(spark, prefix + name)
+            stored[name] = df.drop(part.bucket_column) if part else df
+    return models.with_models(**stored)
 
 
 # ---- publishing ------------------------------------------------------------------------

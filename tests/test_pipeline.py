@@ -8,7 +8,7 @@ from bookflow import jobs
 from bookflow.config import store_root
 from bookflow.plans import pipeline, updates
 from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
-from conftest import sf_dir
+from conftest import assert_same_rows, sf_dir, spark_rows
 
 DATA = "sf0.001"
 
@@ -87,3 +87,16 @@ def test_merge_is_idempotent(spark):
     again = updates.merge_into_table(spark, "ratings_current", raw_updates)
     assert again.count() == len(merged)
     assert again.exceptAll(spark.createDataFrame(merged, again.schema)).count() == 0
+
+
+def test_reports_can_read_the_stored_refresh(spark):
+    jobs.full_refresh_run(spark, sf_dir(DATA))
+    # The refresh skips marts downstream of failing checks; publish the wide mart as a build would.
+    jobs.mart_book_analytics(spark, sf_dir(DATA))
+    lazy = spark_rows(jobs.top_books_by_country(spark, sf_dir(DATA)))
+    spark.conf.set(jobs.READ_STORED_CONF, "true")
+    try:
+        stored = spark_rows(jobs.top_books_by_country(spark, sf_dir(DATA)))
+    finally:
+        spark.conf.unset(jobs.READ_STORED_CONF)
+    assert_same_rows(stored, lazy)
