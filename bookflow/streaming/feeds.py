@@ -116,11 +116,13 @@ def _start(spark: SparkSession, writer):
 
 
 def run_to_end(spark: SparkSession, writer) -> object:
-    """Start a streaming query. Without ``spark.bookflow.stream.interval`` it processes all
-    available input and returns once done; with it, the query keeps running and is
-    returned to the caller."""
+    """Start a streaming query and return once the input available now is processed.
+    Without ``spark.bookflow.stream.interval`` the query then stops; with it, the query
+    keeps running with that trigger and is returned to the caller."""
     q = _start(spark, writer)
-    if not spark.conf.get(CONTINUOUS_CONF, None):
+    if spark.conf.get(CONTINUOUS_CONF, None):
+        q.processAllAvailable()
+    else:
         q.awaitTermination()
     return q
 

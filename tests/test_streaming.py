@@ -63,3 +63,26 @@ def test_watermark_drops_only_late_rows(spark):
     total = pq.read_table(os.path.join(sf_dir("sf0.01"), "rating_updates.parquet")).num_rows
     # Rows more than a day behind the watermark are dropped, but most rows arrive on time.
     assert 0.9 * total <= counted <= total
+
+
+def test_continuous_mode_keeps_running_and_applies_new_files(spark, duck_factory):
+    files = _split_feed(sf_dir("sf0.01"), 4)
+    feed_dir = os.path.dirname(files[0])
+    held = tempfile.mkdtemp(prefix="bookflow-held-")
+    for p in files[2:]:
+        os.rename(p, os.path.join(held, os.path.basename(p)))
+    spark.conf.set(feeds.CONTINUOUS_CONF, "1 second")
+    try:
+        table = feeds.dedupe_feed_stream(spark, feed_dir)
+        running = [q for q in spark.streams.active if q.isActive]
+        assert running
+        for p in files[2:]:
+            os.rename(os.path.join(held, os.path.basename(p)), p)
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        spark.conf.unset(feeds.CONTINUOUS_CONF)
+        for q in spark.streams.active:
+            q.stop()
+    assert_same_rows(spark_rows(feeds.stored(spark, table)),
+                     duck_rows(duck_factory("sf0.01"), checks_sql.statement("dedupe_update_feed")))
