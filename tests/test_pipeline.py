@@ -100,3 +100,32 @@ def test_reports_can_read_the_stored_refresh(spark):
     finally:
         spark.conf.unset(jobs.READ_STORED_CONF)
     assert_same_rows(stored, lazy)
+
+
+def test_seed_scan_reads_a_curated_csv(spark, tmp_path, models):
+    from bookflow.sources.raw import seed_scan
+
+    aliases = models.raw.author_aliases
+    path = str(tmp_path / "aliases")
+    (aliases.coalesce(1).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = seed_scan(spark, path)
+    assert back.exceptAll(aliases).count() == 0 and aliases.exceptAll(back).count() == 0
+
+
+def test_published_dimension_is_clustered_within_files(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    jobs.dim_books(spark, sf_dir("sf0.01"))
+    root = os.path.join(store_root(spark).replace("file:", ""), "tables", "dim_books")
+    folders = [f for f in os.listdir(root) if f.startswith("release_year_range=")]
+    assert "release_year_range=__HIVE_DEFAULT_PARTITION__" in folders
+    files = glob.glob(os.path.join(root, "release_year_range=*", "*.parquet"))
+    assert files
+    for f in files:
+        t = pq.ParquetFile(f).read(columns=["author", "book_age_category"]).to_pylist()
+        keys = [(r["author"] is not None, r["author"] or "", r["book_age_category"] is not None,
+                 r["book_age_category"] or "") for r in t]
+        assert keys == sorted(keys), f
