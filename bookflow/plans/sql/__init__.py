@@ -73,6 +73,12 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "books_preview": ("clean_books",),
     "late_update_report": (),
     "books_by_year_range": ("dim_books",),
+    "cleaning_run": ("clean_books", "clean_users", "clean_ratings"),
+    "load_cleaned_tables": ("clean_books", "clean_users", "clean_ratings"),
+    "model_build": ("quality_report", "stg_books", "stg_users", "stg_ratings", "int_books", "int_users",
+                    "int_ratings", "dim_books", "dim_users", "fct_ratings", "mart_book_analytics",
+                    "mart_book_geography", "mart_top_authors", "mart_final_book_analytics"),
+    "full_refresh_run": ("model_build",),
     # the rating change feed
     "keyed_updates": (),
     "update_winners": ("keyed_updates",),
