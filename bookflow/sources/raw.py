@@ -1,7 +1,7 @@
 """Readers for the raw exports and lookups, each under a fixed declared schema.
 
-Every reader selects its columns by name and casts them to the declared types, so a scan
-reads only those columns and later stages can rely on the types whatever the file holds.
+Readers bind columns by name to the declared schema, so a scan reads only the columns a
+plan needs and later stages can rely on the declared types.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -50,11 +49,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
