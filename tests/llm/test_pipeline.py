@@ -1,0 +1,23 @@
+"""The corpus pipeline on a small data set."""
+
+import os
+
+import corpus_pipeline
+
+
+def test_stages_keep_the_columns_and_tokens_decode(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == columns
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert len(rows) > 50 and all(r.round_trip and len(r.ids) == 4 * r.n_tokens for r in rows)
+
+
+def test_stages_accept_an_empty_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, folder).collect() == []
