@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookflow.llm.workers import per_worker
+
 # Pre-split pattern the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters with the Unicode property White_Space, as a regex class.
@@ -44,8 +47,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _ranks_path(path: str | None) -> str:
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def _ranks(path: str | None) -> tuple[dict[bytes, int], str]:
+    """The ranks of a file, by default one of the folder ``TOKENIZER_DIR``, and a name for them."""
+    ranks = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return ranks, hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
 
 def encode(text: Column, ranks_path: str | None = None, pattern: str = PATTERN) -> Column:
@@ -53,13 +58,14 @@ def encode(text: Column, ranks_path: str | None = None, pattern: str = PATTERN)
 
     Special-token strings count as ordinary text. Null and empty texts give an empty value.
     """
-    ranks = read_ranks(_ranks_path(ranks_path))
+    ranks, name = _ranks(ranks_path)
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = per_worker(f"encoding_{name}_{pattern}", lambda: tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}))
         for batch in batches:
             yield pa.array((b"".join(np.array(encoding.encode_ordinary(part), "<u4").tobytes()
                                      for part in parts(value.as_py() or "")) for value in batch), pa.binary())
@@ -69,11 +75,11 @@ def encode(text: Column, ranks_path: str | None = None, pattern: str = PATTERN)
 
 def decode(ids: Column, ranks_path: str | None = None) -> Column:
     """The bytes that the ids of ``encode`` stand for. Null gives an empty value."""
-    ranks = read_ranks(_ranks_path(ranks_path))
+    ranks, name = _ranks(ranks_path)
 
     @F.arrow_udf("binary")
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        tokens = per_worker(f"tokens_{name}", lambda: {rank: token for token, rank in ranks.items()})
         for batch in batches:
             yield pa.array((b"".join(map(tokens.__getitem__, np.frombuffer(value.as_py() or b"", "<u4").tolist()))
                             for value in batch), pa.binary())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -11,13 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bookflow.llm.byte_bpe import WHITE_SPACE
+from bookflow.llm.workers import per_worker
 
 # Longer texts are encoded in overlapping chunks of this many characters.
 CHUNK_CHARS = 1 << 16
 # First overlap of two chunks; doubled until they agree.
 OVERLAP_CHARS = 256
-# Word counts that a task remembers.
-REMEMBERED = 500_000
+# Word counts that a worker remembers.
+REMEMBERED = 300_000
 
 # Places where pre-splitting cuts whatever stands further left or right: after a run of
 # letters or digits, and before white space that follows another character.
@@ -70,11 +72,12 @@ def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
     The file must hold a byte-level BPE tokenizer without a normaliser. No begin, end or
     padding tokens are added; special-token strings inside a text are one token each. Null
     and empty texts have none. Ordinary texts are cut before white space, which never
-    changes the tokens, and each distinct word is encoded once per task.
+    changes the tokens, and a worker encodes a word again only after forgetting it.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
+    name = f"tokenizer_{hashlib.sha256(definition.encode()).hexdigest()}"
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,12 +85,12 @@ def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
 
         import tokenizers
 
-        tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer = per_worker(name, lambda: tokenizers.Tokenizer.from_str(definition))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         words = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-        known: dict[str, int] = {}
+        known: dict[str, int] = per_worker(f"{name}_words", dict)
 
         def starts_of(part: str) -> list[int]:
             return [start for start, _ in tokenizer.encode(part, add_special_tokens=False).offsets]
@@ -101,8 +104,8 @@ def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
 
         for batch in batches:
             counts = []
-            for at in range(0, len(batch), 500):
-                texts = [t or "" for t in batch.slice(at, 500).to_pylist()]
+            for at in range(0, len(batch), 200):
+                texts = [t or "" for t in batch.slice(at, 200).to_pylist()]
                 learn([t for t in texts if len(t) <= CHUNK_CHARS])
                 counts += [sum(map(known.__getitem__, words.findall(t))) if len(t) <= CHUNK_CHARS
                            else count_in_chunks(t, starts_of, specials) for t in texts]
