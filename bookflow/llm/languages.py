@@ -21,7 +21,7 @@ REJECT_ABOVE = 5.0
 # Runs of letters that vary independently count up to this length towards that deviation.
 INDEPENDENT = 25
 # Characters processed at once in a task.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 
 def symbol_table() -> np.ndarray:
@@ -59,16 +59,17 @@ def trigram_codes(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.n
     return codes, np.append(first, len(codes))
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
-    at, part, size = 0, [], 0
-    for i, text in enumerate(texts):
-        if part and size + len(text) > SLICE_CHARS:
-            yield at, part
-            at, part, size = i, [], 0
-        part.append(text)
-        size += len(text) + 1
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``SLICE_CHARS`` characters; null is empty."""
+    part, size = [], 0
+    for value in texts:
+        part.append(value.as_py() or "")
+        size += len(part[-1]) + 1
+        if size > SLICE_CHARS:
+            yield part
+            part, size = [], 0
     if part:
-        yield at, part
+        yield part
 
 
 @dataclass
@@ -151,11 +152,12 @@ def learn_languages(documents: DataFrame) -> dict[str, LanguageModel]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.to_pandas()
-            for lang, texts in frame.groupby("lang")["text"]:
+            langs = batch.column(0).to_pandas()
+            for lang, rows in langs.groupby(langs).groups.items():
                 times = np.zeros(SYMBOLS ** 3, np.int64)
-                for _, part in _slices(texts.tolist()):
-                    times += np.bincount(trigram_codes(part, table)[0], minlength=len(times))
+                for part in _slices(batch.column(1).take(pa.array(rows.to_numpy()))):
+                    seen, counts = np.unique(trigram_codes(part, table)[0], return_counts=True)
+                    times[seen] += counts
                 times[0] = 0
                 codes = np.flatnonzero(times)
                 yield pa.RecordBatch.from_arrays(
@@ -186,9 +188,7 @@ def identify(text: Column, models: dict[str, LanguageModel]) -> Column:
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         place = np.zeros(SYMBOLS ** 3, np.int32)
         for batch in batches:
-            out = []
-            for _, part in _slices([t or "" for t in batch.to_pylist()]):
-                out.append(_judge(part, place))
+            out = [_judge(part, place) for part in _slices(batch)]
             found = pd.concat(out) if out else pd.DataFrame({"lang": [], "score": [], "accepted": []})
             yield pa.StructArray.from_arrays(
                 [pa.array(found["lang"], pa.string()), pa.array(found["score"], pa.float64()),
@@ -202,7 +202,7 @@ def identify(text: Column, models: dict[str, LanguageModel]) -> Column:
         lang = np.full(len(texts), "und", object)
         score, accepted = np.zeros(len(texts)), np.zeros(len(texts), bool)
         if known.any():
-            distinct = np.flatnonzero(np.bincount(codes, minlength=1))
+            distinct = np.unique(codes)
             place[distinct] = np.arange(len(distinct))
             at = place[codes]
             cross = np.stack([
