@@ -14,7 +14,7 @@ from bookflow.config import resolve_as_of, table_path
 from bookflow.plans import analytics, audits, cleaning, pipeline, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
-from bookflow.sources.sinks import write_table
+from bookflow.sources.sinks import read_latest, write_table
 from bookflow.streaming import feeds
 
 
@@ -46,7 +46,7 @@ def _clean_and_store(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     for dataset, source, clean in pipeline.cleaning_steps(m.raw, m.as_of):
         if dataset == name:
             pipeline.store_cleaned(spark, name, source, clean, _out_dir(spark), shifted=(name == "books"))
-    return spark.read.parquet(f"{_out_dir(spark)}/{name}")
+    return read_latest(spark, f"{_out_dir(spark)}/{name}")
 
 
 def clean_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, lookups, alias replacement and reference checks."""
+"""Join helpers: lookups, alias replacement and reference checks."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that ``bounded_broadcast`` ships to every task instead of shuffling.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged so
-    the planner falls back to a shuffle join. The check reads at most ``max_rows + 1`` rows
-    and costs one small job, so use it for sides whose size is not known from their source.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_with_default(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: str,
                         value: str, out: str, default: str) -> DataFrame:

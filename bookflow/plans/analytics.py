@@ -94,6 +94,8 @@ def reader_book_components(fct: DataFrame, max_rounds: int = 200) -> DataFrame:
                             .select("user_id", F.col("next").alias("label")))
         if int(seen.get["moved"]) == 0:
             break
+    else:
+        raise RuntimeError(f"labels still move after {max_rounds} rounds")
     books = edges.join(users, "user_id").groupBy("isbn").agg(F.min("label").alias("label"))
     user_counts = users.groupBy("label").agg(_n().alias("component_users"))
     book_counts = books.groupBy("label").agg(_n().alias("component_books"))
@@ -183,8 +185,10 @@ def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-5, max_rou
             F.max(F.abs(F.col("b_i") - F.col("old")))).first()[0]
         book_b.unpersist()
         book_b = new_b
-        if reg_u is None or (delta is not None and delta < tol):
+        if reg_u is None or delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"offsets still move by {delta} after {max_rounds} rounds")
     return mu, _checkpoint(users_given(book_b)), _checkpoint(book_b)
 
 
@@ -218,14 +222,12 @@ def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100
     """Pick the reader-offset regularisation by validation on books held out of ``train``
     the same way evaluation books are (by the ISBN's last character), so the choice is
     evaluated on books the model has not seen. ``None`` (no reader offsets) wins ties.
-    Unseen books get no offset, so the validation error depends on the reader offsets,
-    which a few alternating rounds already rank reliably; the chosen model is then fitted
-    to convergence."""
+    Every candidate is fitted to the tolerance of the final model."""
     inner_val = F.substring(F.col("isbn"), -1, 1).isin("1", "6")
     fit_part, val_part = train.where(~inner_val), train.where(inner_val)
     best, best_err = None, None
     for cand in candidates:
-        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand, tol=1e-3, max_rounds=3)
+        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand)
         err = rmse(_score(val_part, mu, user_b, book_b))
         if err is not None and (best_err is None or err < best_err - 1e-12):
             best, best_err = cand, err

@@ -23,10 +23,11 @@ from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
 from bookflow.sources.raw import RawTables, load_raw
 from bookflow.sources.sinks import (
     RangePartitioning,
-    folder_has_files,
     land_if_empty,
+    latest_version,
     materialize,
     parquet_sink,
+    read_latest,
     read_range,
     save_table,
     write_table,
@@ -144,7 +145,7 @@ def cleaning_steps(raw: RawTables, as_of: dt.datetime) -> list[tuple[str, DataFr
 
 
 def read_cleaned(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in ("books", "users", "ratings")}
+    return {name: read_latest(spark, f"{out_dir.rstrip('/')}/{name}") for name in ("books", "users", "ratings")}
 
 
 # ---- load ------------------------------------------------------------------------------
@@ -183,7 +184,7 @@ def load_cleaned_tables(spark: SparkSession, out_dir: str, prefix: str = "") ->
 
 
 def _stored_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(spark, "tables", name))
+    return read_latest(spark, table_path(spark, "tables", name))
 
 
 def loaded_cleaned(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
@@ -202,7 +203,7 @@ def stored_models(spark: SparkSession, data_dir: str, as_of=None, prefix: str =
     models = ModelSet(load_raw(spark, data_dir), resolve_as_of(spark, as_of), cleaned=cleaned)
     stored = {}
     for name, layout in TABLE_LAYOUTS.items():
-        if folder_has_files(spark, table_path(spark, "tables", prefix + name)):
+        if latest_version(spark, table_path(spark, "tables", prefix + name)):
             part = layout.get("partitioning")
             df = _stored_table(spark, prefix + name)
             stored[name] = df.drop(part.bucket_column) if part else df

@@ -8,6 +8,8 @@ Parquet min/max statistics let readers skip row groups).
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -62,9 +64,36 @@ class RangePartitioning:
         return out
 
 
+def new_version(path: str) -> str:
+    """A folder below ``path`` for one complete rewrite of a dataset; later ones sort last."""
+    return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version below ``path``; None when there is none.
+
+    Writers never touch a version again, so a reader keeps a whole dataset however many runs
+    replace it meanwhile. Versions that nobody reads any more can be removed by age.
+    """
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return None
+    names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True)
+    done = (f"{path.rstrip('/')}/{n}" for n in names if n.startswith("version-"))
+    return next((p for p in done if fs.exists(_fs(spark, f"{p}/_SUCCESS")[1])), None)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the dataset at ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete dataset below {path}")
+    return spark.read.parquet(version)
+
+
 def parquet_sink(df: DataFrame, path: str) -> None:
-    """Replace the Parquet dataset at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version of the Parquet dataset at ``path``; ``read_latest`` finds it once complete."""
+    df.write.parquet(new_version(path))
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
@@ -90,13 +119,13 @@ def save_table(df: DataFrame, name: str, cluster_by: Sequence[str] = (), spread_
 
 
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace catalog table ``name`` with ``df``, stored as Parquet in the store folder.
+    """Replace catalog table ``name`` with ``df``, stored as a new Parquet version in the store folder.
 
-    Tables are registered over an explicit location, so a later session (whose catalog
-    does not know the table yet) replaces the same files instead of refusing to write.
+    The catalog points to the new version once it is complete; earlier versions stay for
+    their readers. A later session finds the table with ``read_latest``.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(spark, "tables", name))
+    writer = df.write.mode("overwrite").format("parquet").option("path", new_version(table_path(spark, "tables", name)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -8,6 +8,7 @@ from bookflow import jobs
 from bookflow.config import store_root
 from bookflow.plans import pipeline, updates
 from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
+from bookflow.sources.sinks import latest_version, parquet_sink, read_latest
 from conftest import assert_same_rows, sf_dir, spark_rows
 
 DATA = "sf0.001"
@@ -39,7 +40,7 @@ def test_loaded_tables_are_typed_and_partitioned(spark, models):
     assert dict(books.dtypes)["year"] == "bigint"
     assert dict(spark.table("users").dtypes)["age_anomaly"] == "bigint"
     assert dict(spark.table("ratings").dtypes)["book_rating"] == "bigint"
-    folders = os.listdir(os.path.join(store_root(spark).replace("file:", ""), "tables", "books"))
+    folders = os.listdir(latest_version(spark, f"{store_root(spark)}/tables/books").replace("file:", ""))
     assert any(f.startswith("year_range=") for f in folders)
 
 
@@ -129,3 +130,12 @@ def test_published_dimension_is_clustered_within_files(spark):
         keys = [(r["author"] is not None, r["author"] or "", r["book_age_category"] is not None,
                  r["book_age_category"] or "") for r in t]
         assert keys == sorted(keys), f
+
+
+def test_readers_keep_their_version_while_it_is_replaced(spark, tmp_path):
+    path = f"{tmp_path}/data"
+    parquet_sink(spark.range(3), path)
+    before = read_latest(spark, path)
+    parquet_sink(spark.range(5), path)
+    (tmp_path / "data" / "version-99999999999999999999-unfinished").mkdir()
+    assert (before.count(), read_latest(spark, path).count()) == (3, 5)
