@@ -56,11 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Progress folder of a streaming job, below the session's checkpoint folder."""
-    return f"{checkpoint_root(spark)}/streams/{name}"
-
-
 def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
 

@@ -400,35 +400,36 @@ def refresh_marts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- streaming -------------------------------------------------------------------------
 
 def stream_apply_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings maintained from the change feed read as a stream."""
-    current, _, _ = feeds.apply_rating_updates(spark, data_dir)
-    return feeds.stored(spark, current)
+    """Current ratings maintained from the change feed read as a stream; invalid rows are
+    quarantined."""
+    feeds.quarantine_invalid_changes(spark, data_dir)
+    return feeds.current_ratings(feeds.latest_changes(spark, data_dir).read(spark))
 
 
 def stream_book_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-book explicit rating count and mean, kept current by the change stream."""
-    _, totals, _ = feeds.apply_rating_updates(spark, data_dir)
-    return feeds.stored(spark, totals)
+    """Per-book explicit rating count and mean over the ratings kept current by the change stream."""
+    changes = feeds.latest_changes(spark, data_dir, "book_changes")
+    return feeds.book_totals(feeds.current_ratings(changes.read(spark)))
 
 
 def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ratings cleaned as they arrive as a stream."""
-    return feeds.stored(spark, feeds.clean_ratings_stream(spark, data_dir, resolve_as_of(spark)))
+    return feeds.stamped(feeds.least_ratings(spark, data_dir).read(spark), resolve_as_of(spark))
 
 
 def dedupe_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed without redelivered rows, read as a stream."""
-    return feeds.stored(spark, feeds.dedupe_feed_stream(spark, data_dir))
+    return feeds.distinct_changes(spark, data_dir).read(spark)
 
 
 def hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating changes per hour of change time, late arrivals included."""
-    return feeds.hourly_rollup(feeds.stored(spark, feeds.hourly_counts_stream(spark, data_dir)))
+    return feeds.hourly_rollup(feeds.hourly_key_counts(spark, data_dir).read(spark))
 
 
 def watermarked_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly change counts ignoring rows more than a day behind the latest change seen."""
-    return feeds.stored(spark, feeds.watermarked_counts_stream(spark, data_dir))
+    """Hourly change counts without rows more than a day behind the latest change seen before."""
+    return feeds.on_time_rollup(feeds.on_time_counts(spark, data_dir).read(spark))
 
 
 # ---- analytics -------------------------------------------------------------------------

@@ -58,8 +58,10 @@ def _row_level(check: Check) -> Column:
 
 
 def _failures_frame(checks: Sequence[Check], df: DataFrame) -> DataFrame:
-    """One row per check with its failure count, for checks on one model."""
-    return df.agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(checks)])
+    """One row per row-level check with its failure count, from one aggregate over the model."""
+    counts = df.agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(checks)])
+    rows = F.array(*[F.struct(*_labelled(c, F.col(f"c{i}"))) for i, c in enumerate(checks)])
+    return counts.select(F.inline(rows))
 
 
 def _labelled(check: Check, failures: Column) -> list[Column]:
@@ -102,9 +104,7 @@ def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
         if c.check_type in ("not_null", "expression"):
             by_model.setdefault(c.model, []).append(c)
     for model, group in by_model.items():
-        fused = _failures_frame(group, models[model])
-        for i, c in enumerate(group):
-            parts.append(fused.select(*_labelled(c, F.col(f"c{i}"))))
+        parts.append(_failures_frame(group, models[model]))
     for c in checks:
         df = models[c.model]
         if c.check_type == "unique":

@@ -49,12 +49,11 @@ def heavy_hitter_books(stg_r: DataFrame, phi: float = 0.01) -> DataFrame:
 
     One pass over the ratings: per-book counts combine per task before the shuffle (a book
     holding a third of all rows costs one partial count per task, and the hash aggregation
-    spills rather than grow without bound), while the total row count is observed during
-    the same pass. The stored per-book counts are then filtered by ``phi`` times the total.
+    spills rather than grow without bound). The stored per-book counts give the total and
+    are then filtered by ``phi`` times the total.
     """
-    seen = Observation("heavy_hitter_total")
-    counts = _checkpoint(stg_r.observe(seen, _n().alias("rows")).groupBy("isbn").agg(_n().alias("approx_rows")))
-    total = int(seen.get["rows"])
+    counts = _checkpoint(stg_r.groupBy("isbn").agg(_n().alias("approx_rows")))
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
     return counts.where(F.col("approx_rows") >= F.lit(phi * total))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -105,23 +105,18 @@ def store_cleaned(spark: SparkSession, name: str, raw: DataFrame, clean: Callabl
     """Clean ``raw`` with ``clean`` and replace ``<out_dir>/<name>`` with the result, logging
     per-column NULL counts and the rows dropped as duplicates.
 
-    Rows read, shifted rows, rows written and NULL counts are observed while the one
-    writing pass runs, so no extra pass over the input or output is made. Returns
-    (rows read, rows written, shifted rows).
+    All counts are taken from the raw table and from the stored output, so tasks that run
+    again after a lost executor count once. Returns (rows read, rows written, shifted rows).
     """
-    seen_in, seen_out = Observation(f"{name}_read"), Observation(f"{name}_written")
-    in_metrics = [F.count(F.lit(1)).alias("rows")]
-    if shifted:
-        in_metrics.append(F.count_if(cleaning.is_shifted()).alias("shifted"))
-    cleaned = clean(raw.observe(seen_in, *in_metrics))
-    out_metrics = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in cleaned.columns]
-    parquet_sink(cleaned.observe(seen_out, *out_metrics), f"{out_dir.rstrip('/')}/{name}")
-    got_in, got_out = seen_in.get, seen_out.get
-    read, written = int(got_in["rows"]), int(got_out["_rows"])
-    nulls = {c: int(got_out[c]) for c in cleaned.columns}
+    n_shifted = F.count_if(cleaning.is_shifted()) if shifted else F.lit(0)
+    read, n_shifted = raw.agg(F.count(F.lit(1)), n_shifted).first()
+    stored = spark.read.parquet(parquet_sink(clean(raw), f"{out_dir.rstrip('/')}/{name}"))
+    got_out = stored.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in stored.columns]).first()
+    written = got_out["_rows"]
+    nulls = {c: got_out[c] for c in stored.columns}
     log.info("cleaned %s: read %d, wrote %d, dropped %d duplicates; NULLs per column %s",
              name, read, written, read - written, nulls)
-    return read, written, int(got_in.get("shifted", 0))
+    return read, written, n_shifted
 
 
 def cleaning_run(spark: SparkSession, raw: RawTables, out_dir: str, as_of: dt.datetime) -> DataFrame:

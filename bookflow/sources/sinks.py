@@ -69,18 +69,24 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written dataset folders directly below ``path``, in order."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
+    return sorted((n for n in names if fs.exists(_fs(spark, f"{path}/{n}/_SUCCESS")[1])), key=lambda n: n.split("-")[1:])
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest completely written version below ``path``; None when there is none.
 
     Writers never touch a version again, so a reader keeps a whole dataset however many runs
     replace it meanwhile. Versions that nobody reads any more can be removed by age.
     """
-    fs, folder = _fs(spark, path)
-    if not fs.exists(folder):
-        return None
-    names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True)
-    done = (f"{path.rstrip('/')}/{n}" for n in names if n.startswith("version-"))
-    return next((p for p in done if fs.exists(_fs(spark, f"{p}/_SUCCESS")[1])), None)
+    path = path.rstrip("/")
+    done = [n for n in complete_folders(spark, path) if n.startswith("version-")]
+    return f"{path}/{done[-1]}" if done else None
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +97,12 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def parquet_sink(df: DataFrame, path: str) -> None:
-    """Write a new version of the Parquet dataset at ``path``; ``read_latest`` finds it once complete."""
-    df.write.parquet(new_version(path))
+def parquet_sink(df: DataFrame, path: str) -> str:
+    """Write a new version of the Parquet dataset at ``path``; ``read_latest`` finds it once
+    complete. Returns the version's folder."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return version
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:

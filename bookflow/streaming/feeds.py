@@ -1,34 +1,83 @@
 """Structured Streaming jobs over the raw ratings and the rating change feed.
 
-Each job reads its source folder as a file stream and keeps per-key state in Spark's
-checkpointed state store (``groupBy(...).agg(...)`` in update mode). Every micro-batch
-emits only the keys it changed; ``foreachBatch`` upserts them into a stored table. The
-upsert is idempotent, so a batch replayed after a failure leaves the same table, and the
-checkpoint lets a stopped run resume without losing or double-applying a change.
-
-State and output locations are derived from the job name and the source folder, so runs
-over different sources never share progress.
+Every job keeps one stored result per key, and its values combine in any order: the greatest
+change, the least rating, a sum. So a micro-batch only stores the results of its own rows in
+a new folder, and readers combine the folders. No state is held between batches, nothing
+stored is rewritten in place, and a batch replayed after a failure is stored once.
+
+Progress lies beside the results, in a folder named after the job and its source: a later
+session continues where the last one stopped, and jobs over different sources stay apart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookflow.config import checkpoint_root, stream_checkpoint, table_path
+from bookflow.config import table_path
 from bookflow.plans import updates as upd
 from bookflow.sources.raw import RATING_UPDATES_SCHEMA, RATINGS_RAW_SCHEMA
-from bookflow.sources.sinks import folder_has_files
+from bookflow.sources.sinks import complete_folders
+
+# After so many batches one folder with the results of all of them is written, which bounds
+# the folders that readers combine.
+COMBINE_EVERY = 32
+
+# How stream jobs run: None processes everything available and stops (scheduled runs);
+# an interval such as "1 minute" keeps the query running with that trigger.
+CONTINUOUS_CONF = "spark.bookflow.stream.interval"
 
 
-def stream_id(name: str, source_dir: str) -> str:
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{name}_{digest}"
+@dataclass(frozen=True)
+class StreamTable:
+    """A stored stream output: one row per key, each value combined by its aggregate function."""
+
+    path: str
+    keys: tuple[str, ...]
+    values: dict[str, Callable[[str], Column]]
+    schema: StructType
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[combine(name).alias(name) for name, combine in self.values.items()])
+
+    def folders(self, spark: SparkSession) -> dict[int, str]:
+        """Complete folders by batch: the newest that covers all batches before it, and later ones."""
+        found: dict[int, str] = {}
+        for name in complete_folders(spark, self.path):
+            kind, batch, _ = name.split("-")
+            if kind == "all":
+                found = {}
+            found[int(batch)] = f"{self.path}/{name}"
+        return found
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The results over all batches stored so far; empty before the first."""
+        folders = self.folders(spark).values()
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return self.combined(spark.read.schema(self.schema).parquet(*folders))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        """Add the results of one batch, unless an earlier attempt has stored them."""
+        spark = batch.sparkSession
+        if number <= max(self.folders(spark), default=-1):
+            return
+        rows, kind = self.combined(batch), "batch"
+        if number % COMBINE_EVERY == COMBINE_EVERY - 1:
+            rows, kind = self.combined(rows.unionByName(self.read(spark))), "all"
+        rows.write.parquet(f"{self.path}/{kind}-{number:012d}-{uuid.uuid4().hex}")
+
+
+def _folder(spark: SparkSession, job: str, source_dir: str) -> str:
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return table_path(spark, "streams", f"{job}_{source}")
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str, schema: StructType,
@@ -41,231 +90,149 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, schema: Struct
     return reader.parquet(source_dir)
 
 
-# Stored stream outputs are split into this many hash buckets of their key, so a
-# micro-batch rewrites only the buckets holding keys it changed.
-UPSERT_BUCKETS = 64
-BUCKET_COL = "_bucket"
+def _change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return upd.with_update_keys(
+        file_stream(spark, source_dir, "rating_updates", RATING_UPDATES_SCHEMA, max_files_per_trigger))
 
 
-def _path(spark: SparkSession, table: str) -> str:
-    return table_path(spark, "tables", table)
-
+def run_to_end(spark: SparkSession, writer) -> None:
+    """Start a streaming query and return once the input available now is processed.
+    Without ``spark.bookflow.stream.interval`` the query then stops; with it, the query
+    keeps running with that trigger."""
+    interval = spark.conf.get(CONTINUOUS_CONF, None)
+    if interval:
+        writer.trigger(processingTime=interval).start().processAllAvailable()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
 
-def _stored_raw(spark: SparkSession, table: str) -> DataFrame | None:
-    path = _path(spark, table)
-    return spark.read.parquet(path) if folder_has_files(spark, path) else None
 
+def maintain(spark: SparkSession, folder: str, rows: DataFrame, keys: tuple[str, ...],
+             values: dict[str, Callable[[str], Column]],
+             admit: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, stored: batch) -> StreamTable:
+    """Keep the combined ``values`` per key of the streamed ``rows`` in ``folder``.
 
-def stored(spark: SparkSession, table: str) -> DataFrame | None:
-    """A stored stream output, without its bucket column (None before the first batch)."""
-    raw = _stored_raw(spark, table)
-    return None if raw is None else raw.drop(BUCKET_COL)
+    ``admit`` picks the rows of a batch that count, given what is stored of earlier batches.
+    """
+    schema = rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in values.items()]).schema
+    table = StreamTable(f"{folder}/results", keys, values, schema)
 
+    def store(batch: DataFrame, number: int) -> None:
+        table.store(admit(batch, table.read(batch.sparkSession)), number)
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(UPSERT_BUCKETS)).cast("int")
+    run_to_end(spark, rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/progress"))
+    return table
 
 
-def _key_match(left: DataFrame, right_keys: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right_keys[f"_k_{k}"]) if null_safe else left[k] == right_keys[f"_k_{k}"]
-        cond = c if cond is None else cond & c
-    return cond
+# ---- current ratings from the change feed ------------------------------------------------
 
+def latest_changes(spark: SparkSession, source_dir: str, job: str = "latest_changes") -> StreamTable:
+    """The winning valid change of every (reader, ISBN), deletes included, so that a change
+    arriving late never brings back a deleted rating."""
+    valid = _change_stream(spark, source_dir).where(upd.update_problem().isNull())
+    return maintain(spark, _folder(spark, job, source_dir),
+                    valid.select("user_id", F.col("isbn_key").alias("isbn"), upd.winner_struct().alias("change")),
+                    ("user_id", "isbn"), {"change": F.max})
 
-def upsert(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame | None = None,
-           null_safe: bool = True, bucket_by: Sequence[str] | None = None) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``touched`` (default: ``rows``)
-    by ``rows``. Buckets hash ``bucket_by`` (a subset of the keys; default all keys).
 
-    Only the hash buckets holding touched keys are read (partition pruning) and rewritten
-    (dynamic partition overwrite); the merged buckets are checkpointed first, which cuts
-    their dependency on the files being replaced. Applying the same rows again leaves the
-    table unchanged.
-    """
-    path = _path(spark, table)
-    bucket_by = list(bucket_by or keys)
-    touched = rows if touched is None else touched
-    key_rows = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct().withColumn(
-        BUCKET_COL, F.pmod(F.xxhash64(*[F.col(f"_k_{k}") for k in bucket_by]), F.lit(UPSERT_BUCKETS)).cast("int"))
-    key_rows = key_rows.checkpoint(eager=True)
-    buckets = [r[BUCKET_COL] for r in key_rows.select(BUCKET_COL).distinct().collect()]
-    fresh = rows.withColumn(BUCKET_COL, _bucket(bucket_by))
-    current = _stored_raw(spark, table)
-    if current is None:
-        merged = fresh
-    else:
-        in_scope = current.where(F.col(BUCKET_COL).isin(*buckets)) if buckets else current.where(F.lit(False))
-        kept = in_scope.join(key_rows.drop(BUCKET_COL), _key_match(in_scope, key_rows, keys, null_safe), "left_anti")
-        merged = kept.unionByName(fresh.select(*current.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
+def current_ratings(changes: DataFrame) -> DataFrame:
+    """Ratings whose winning change is an upsert."""
+    return changes.where(~F.col("change.is_delete")).select(
+        "user_id", "isbn", F.col("change.book_rating").cast("int").alias("book_rating"),
+        F.col("change.changed_at").alias("updated_at"))
 
 
-# How stream jobs run: None processes everything available and stops (scheduled runs);
-# an interval such as "1 minute" keeps the query running with that trigger.
-CONTINUOUS_CONF = "spark.bookflow.stream.interval"
+def book_totals(current: DataFrame) -> DataFrame:
+    """Explicit ratings and their mean per book that has any."""
+    return current.where(F.col("book_rating") > 0).groupBy("isbn").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("book_rating").alias("avg_rating"))
 
 
-def _start(spark: SparkSession, writer):
-    interval = spark.conf.get(CONTINUOUS_CONF, None)
-    if interval:
-        return writer.trigger(processingTime=interval).start()
-    return writer.trigger(availableNow=True).start()
+def quarantine_invalid_changes(spark: SparkSession, source_dir: str) -> str:
+    """Store changes that cannot be applied, with the reason; returns their folder."""
+    folder = _folder(spark, "invalid_changes", source_dir)
+    invalid = _change_stream(spark, source_dir).withColumn("reason", upd.update_problem()).where("reason IS NOT NULL")
+    run_to_end(spark, invalid.select(*RATING_UPDATES_SCHEMA.names, "reason").writeStream.format("parquet")
+               .option("path", f"{folder}/results").option("checkpointLocation", f"{folder}/progress"))
+    return f"{folder}/results"
 
 
-def run_to_end(spark: SparkSession, writer) -> object:
-    """Start a streaming query and return once the input available now is processed.
-    Without ``spark.bookflow.stream.interval`` the query then stops; with it, the query
-    keeps running with that trigger and is returned to the caller."""
-    q = _start(spark, writer)
-    if spark.conf.get(CONTINUOUS_CONF, None):
-        q.processAllAvailable()
-    else:
-        q.awaitTermination()
-    return q
+# ---- raw ratings, deduplicated as they arrive -------------------------------------------
 
+def least_ratings(spark: SparkSession, source_dir: str) -> StreamTable:
+    """The least rating of every raw (user_id, ISBN)."""
+    raw = file_stream(spark, source_dir, "ratings_raw", RATINGS_RAW_SCHEMA)
+    return maintain(spark, _folder(spark, "least_ratings", source_dir),
+                    raw.select("user_id", F.col("ISBN").alias("isbn"), "book_rating"),
+                    ("user_id", "isbn"), {"book_rating": F.min})
 
-# ---- current ratings from the change feed ------------------------------------------------
 
-def apply_rating_updates(spark: SparkSession, source_dir: str) -> tuple[str, str, str]:
-    """Maintain ``current ratings`` (one row per key whose winning change is an upsert) and
-    per-book explicit rating totals from the change feed; quarantine invalid rows.
+def stamped(ratings: DataFrame, as_of: dt.datetime) -> DataFrame:
+    return ratings.withColumn("ingested_at", F.lit(as_of))
 
-    Returns the table names (current ratings, book totals, quarantine).
-    """
-    checkpoint_root(spark)
-    sid = stream_id("rating_updates", source_dir)
-    current_t, totals_t, quarantine_t = f"{sid}_current", f"{sid}_book_totals", f"{sid}_quarantine"
-    keyed = upd.with_update_keys(file_stream(spark, source_dir, "rating_updates", RATING_UPDATES_SCHEMA))
-
-    problem = upd.update_problem()
-    invalid = keyed.withColumn("reason", problem).where(F.col("reason").isNotNull()).select(
-        *[f.name for f in RATING_UPDATES_SCHEMA.fields], "reason")
-    run_to_end(spark, invalid.writeStream.format("parquet").outputMode("append")
-               .option("path", table_path(spark, "tables", quarantine_t))
-               .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_quarantine")))
-
-    winners = keyed.where(problem.isNull()).groupBy("user_id", "isbn_key").agg(F.max(upd.winner_struct()).alias("w"))
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        won = batch.select("user_id", F.col("isbn_key").alias("isbn"), "w.is_delete", "w.book_rating",
-                           "w.changed_at")
-        rows = won.where(~F.col("is_delete")).select(
-            "user_id", "isbn", F.col("book_rating").cast("int").alias("book_rating"),
-            F.col("changed_at").alias("updated_at"))
-        # Current ratings are bucketed by book, so refreshing the touched books' totals reads
-        # only their buckets; recomputing (rather than adding deltas) keeps replays harmless.
-        upsert(spark, current_t, rows, ["user_id", "isbn"], touched=won, null_safe=False, bucket_by=["isbn"])
-        touched_books = won.select("isbn").distinct().withColumn(BUCKET_COL, _bucket(["isbn"])).checkpoint(eager=True)
-        buckets = [r[BUCKET_COL] for r in touched_books.select(BUCKET_COL).distinct().collect()]
-        if not buckets:
-            return
-        current = _stored_raw(spark, current_t).where(F.col(BUCKET_COL).isin(*buckets)).drop(BUCKET_COL)
-        fresh = (current.join(touched_books.drop(BUCKET_COL), "isbn", "left_semi").where(F.col("book_rating") > 0)
-                 .groupBy("isbn").agg(F.count(F.lit(1)).alias("ratings"), F.avg("book_rating").alias("avg_rating")))
-        upsert(spark, totals_t, fresh, ["isbn"], touched=touched_books.drop(BUCKET_COL), null_safe=False)
 
-    run_to_end(spark, winners.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, f"{sid}_winners")))
-    return current_t, totals_t, quarantine_t
+# ---- the feed without redeliveries ------------------------------------------------------
 
+def distinct_changes(spark: SparkSession, source_dir: str) -> StreamTable:
+    """One row per distinct change (redeliveries collapsed) with its earliest arrival."""
+    feed = file_stream(spark, source_dir, "rating_updates", RATING_UPDATES_SCHEMA)
+    return maintain(spark, _folder(spark, "distinct_changes", source_dir), feed,
+                    ("user_id", "ISBN", "book_rating", "op", "changed_at"), {"received_at": F.min})
 
-# ---- raw ratings, deduplicated as they arrive -------------------------------------------
 
-def clean_ratings_stream(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> str:
-    """One row per raw (user_id, ISBN) with its least rating, kept current as raw ratings
-    arrive. Returns the table name."""
-    checkpoint_root(spark)
-    sid = stream_id("clean_ratings", source_dir)
-    table = f"{sid}_table"
-    least = file_stream(spark, source_dir, "ratings_raw", RATINGS_RAW_SCHEMA).groupBy("user_id", "ISBN").agg(
-        F.min("book_rating").alias("book_rating"))
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("user_id", F.col("ISBN").alias("isbn"), "book_rating",
-                            F.lit(as_of).alias("ingested_at"))
-        upsert(spark, table, rows, ["user_id", "isbn"])
-
-    run_to_end(spark, least.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid)))
-    return table
+# ---- hourly counts ----------------------------------------------------------------------
 
+COUNTS = {"updates": F.sum, "upserts": F.sum, "deletes": F.sum}
 
-# ---- the feed without redeliveries ------------------------------------------------------
 
-FEED_IDENTITY = ["user_id", "ISBN", "book_rating", "op", "changed_at"]
+def _hour(time: str) -> Column:
+    seconds = F.unix_timestamp(time)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
-def dedupe_feed_stream(spark: SparkSession, source_dir: str) -> str:
-    """One row per distinct change (redeliveries collapsed) with its earliest arrival."""
-    checkpoint_root(spark)
-    sid = stream_id("dedupe_updates", source_dir)
-    table = f"{sid}_table"
-    first = file_stream(spark, source_dir, "rating_updates", RATING_UPDATES_SCHEMA).groupBy(*FEED_IDENTITY).agg(
-        F.min("received_at").alias("received_at"))
+def _counted(feed: DataFrame) -> DataFrame:
+    """Changes with the hour of their change time and 1 or 0 for each count."""
+    return feed.where("changed_at IS NOT NULL").withColumns({
+        "window_start": _hour("changed_at"), "updates": F.lit(1).cast("bigint"),
+        "upserts": F.coalesce(F.col("op_key") == upd.UPSERT, F.lit(False)).cast("bigint"),
+        "deletes": F.coalesce(F.col("op_key") == upd.DELETE, F.lit(False)).cast("bigint")})
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, table, batch.select(*FEED_IDENTITY, "received_at"), FEED_IDENTITY)
 
-    run_to_end(spark, first.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid)))
-    return table
+def hourly_key_counts(spark: SparkSession, source_dir: str) -> StreamTable:
+    """Changes per change hour and key, exact for late rows of any delay."""
+    keys = ("window_start", "user_id", "isbn_key")
+    rows = _counted(_change_stream(spark, source_dir)).select(*keys, *COUNTS)
+    return maintain(spark, _folder(spark, "hourly_key_counts", source_dir), rows, keys, COUNTS)
 
 
-# ---- hourly counts ----------------------------------------------------------------------
+def hourly_rollup(per_key: DataFrame) -> DataFrame:
+    return per_key.groupBy("window_start").agg(
+        *[F.sum(name).alias(name) for name in COUNTS], F.count(F.lit(1)).alias("keys"))
 
-def _hour_start() -> Column:
-    return F.window("changed_at", "1 hour").start
 
+def on_time_counts(spark: SparkSession, source_dir: str, delay: dt.timedelta = dt.timedelta(days=1),
+                   max_files_per_trigger: int | None = None) -> StreamTable:
+    """Changes per change hour and arrival hour, without those that come too late.
 
-def hourly_counts_stream(spark: SparkSession, source_dir: str) -> str:
-    """Per (change hour, key) counts, exact for late rows of any delay; the hourly report
-    rolls these up. Returns the table name."""
-    checkpoint_root(spark)
-    sid = stream_id("hourly_updates", source_dir)
-    table = f"{sid}_table"
-    keyed = upd.with_update_keys(file_stream(spark, source_dir, "rating_updates", RATING_UPDATES_SCHEMA))
-    per_key = keyed.groupBy(_hour_start().alias("window_start"), "user_id", "isbn_key").agg(
-        F.count(F.lit(1)).alias("updates"),
-        F.count_if(F.col("op_key") == upd.UPSERT).alias("upserts"),
-        F.count_if(F.col("op_key") == upd.DELETE).alias("deletes"))
+    A change is too late when its change time is more than ``delay`` behind the latest one that
+    arrived in an earlier hour. Files must arrive in the order of ``received_at``; how the
+    feed is cut into files and batches then makes no difference.
+    """
+    rows = _counted(_change_stream(spark, source_dir, max_files_per_trigger)).select(
+        "window_start", _hour("received_at").alias("arrived"), *COUNTS, F.col("changed_at").alias("latest"))
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, table, batch, ["window_start", "user_id", "isbn_key"])
+    def on_time(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        # One row per hour, so the ordered window stays small however many changes there are.
+        hours = (batch.select("arrived", "latest").unionByName(stored.select("arrived", "latest"))
+                 .groupBy("arrived").agg(F.max("latest").alias("latest")))
+        earlier = Window.orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
+        seen = hours.select(F.col("arrived").alias("_arrived"), F.max("latest").over(earlier).alias("_seen"))
+        return (batch.join(seen, F.col("arrived").eqNullSafe(F.col("_arrived")))
+                .where(F.col("_seen").isNull() | (F.col("latest") >= F.col("_seen") - F.lit(delay))).drop("_arrived", "_seen"))
 
-    run_to_end(spark, per_key.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid)))
-    return table
+    return maintain(spark, _folder(spark, "on_time_counts", source_dir), rows, ("window_start", "arrived"),
+                    COUNTS | {"latest": F.max}, on_time)
 
 
-def hourly_rollup(per_key: DataFrame) -> DataFrame:
-    return per_key.groupBy("window_start").agg(
-        F.sum("updates").alias("updates"), F.sum("upserts").alias("upserts"), F.sum("deletes").alias("deletes"),
-        F.count(F.lit(1)).alias("keys"))
-
-
-def watermarked_counts_stream(spark: SparkSession, source_dir: str, delay: str = "1 day",
-                              max_files_per_trigger: int | None = None) -> str:
-    """Hourly change counts that ignore rows whose change time is more than ``delay``
-    behind the latest change time seen in earlier batches; state for closed hours is
-    dropped, so memory stays bounded. Returns the table name."""
-    checkpoint_root(spark)
-    sid = stream_id("watermarked_updates", source_dir)
-    table = f"{sid}_table"
-    keyed = upd.with_update_keys(file_stream(spark, source_dir, "rating_updates", RATING_UPDATES_SCHEMA,
-                                             max_files_per_trigger))
-    counts = keyed.withWatermark("changed_at", delay).groupBy(F.window("changed_at", "1 hour")).agg(
-        F.count(F.lit(1)).alias("updates"),
-        F.count_if(F.col("op_key") == upd.UPSERT).alias("upserts"),
-        F.count_if(F.col("op_key") == upd.DELETE).alias("deletes"))
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                            "updates", "upserts", "deletes")
-        upsert(spark, table, rows, ["window_start"], null_safe=False)
-
-    run_to_end(spark, counts.writeStream.outputMode("update").foreachBatch(apply_batch)
-               .option("checkpointLocation", stream_checkpoint(spark, sid)))
-    return table
+def on_time_rollup(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in COUNTS]).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), *COUNTS)
