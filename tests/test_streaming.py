@@ -82,7 +82,8 @@ from bookflow.streaming import feeds
 store, feed = sys.argv[1:]
 spark = local_session(cores=2, shuffle_partitions=2, extra={"spark.bookflow.store.dir": store, "spark.driver.memory": "1g"})
 invalid = spark.read.parquet(feeds.quarantine_invalid_changes(spark, feed))
-print("rows", invalid.count(), feeds.latest_changes(spark, feed).read(spark).count())
+print("rows", invalid.count(), feeds.latest_changes(spark, feed).read(spark).count(), flush=True)
+spark.stop()
 """
 
 
