@@ -352,6 +352,12 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.full_refresh_run(spark, m.raw, _out_dir(spark), m.as_of)
 
 
+def csv_full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw tables as CSV exports, then clean, load, build and check everything from them."""
+    m = _models(spark, data_dir)
+    return pipeline.csv_full_refresh_run(spark, m.raw, table_path(spark, "exports"), _out_dir(spark), m.as_of)
+
+
 def books_by_year_range(spark: SparkSession, data_dir: str, lo: int = 1980, hi: int = 2000) -> DataFrame:
     """Publish the book dimension, then read release years ``lo <= y < hi`` from its
     range-partitioned store."""

@@ -24,7 +24,7 @@ from bookflow.functions.bands import (
 from bookflow.functions.casts import null_invalid, round_half_up_mean, years_since
 from bookflow.functions.text import compact_initials, trim_ascii_ws
 from bookflow.operators.dedupe import least_per_key
-from bookflow.operators.joins import canonicalize, enforce_references, join_null_safe
+from bookflow.operators.joins import canonicalize, enforce_references, join_null_safe, spread_join
 
 MIN_RELEASE_YEAR = 1300
 MIN_AGE, MAX_AGE = 5, 100
@@ -111,7 +111,7 @@ def explicit_ratings(df: DataFrame, col: str = "book_rating") -> DataFrame:
 
 def int_ratings(stg: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Explicit ratings whose book and reader exist, with a sentiment band."""
-    kept = enforce_references(explicit_ratings(stg), [(books, "isbn"), (users, "user_id")])
+    kept = enforce_references(explicit_ratings(stg), [(books, "isbn", "user_id"), (users, "user_id", "isbn")])
     return kept.select(
         "user_id", "isbn", "book_rating",
         rating_sentiment(F.col("book_rating")).alias("rating_sentiment"),
@@ -141,7 +141,7 @@ def mart_book_analytics(fct: DataFrame, books: DataFrame, users: DataFrame) -> D
     b = books.select("isbn", "title", "author", "publisher", "release_year", "book_age_category",
                      "book_format", "book_poster")
     u = users.select("user_id", "age_group", "country", "city", "is_full_profile")
-    wide = fct.join(b, "isbn", "left").join(u, "user_id", "left")
+    wide = spread_join(spread_join(fct, b, "isbn", "user_id", "left"), u, "user_id", "isbn", "left")
     return wide.select(*MART_BOOK_ANALYTICS_COLUMNS)
 
 
@@ -149,23 +149,21 @@ def mart_book_geography(stg_r: DataFrame, stg_b: DataFrame, int_u: DataFrame) ->
     """Every staged rating (zeros and NULLs included) with a known book and reader."""
     b = stg_b.select("isbn", "title", "author")
     u = int_u.select("user_id", "country", "city", "age")
-    return (
-        stg_r.select("user_id", "isbn", "book_rating")
-        .join(b, "isbn", "inner")
-        .join(u, "user_id", "inner")
-        .select("title", "author", "country", "city", "book_rating", "age")
-    )
+    rated = spread_join(stg_r.select("user_id", "isbn", "book_rating"), b, "isbn", "user_id")
+    return spread_join(rated, u, "user_id", "isbn").select("title", "author", "country", "city", "book_rating", "age")
 
 
 def mart_top_authors(stg_r: DataFrame, stg_b: DataFrame, min_ratings: int = 10) -> DataFrame:
     """Leaderboard of staged authors over explicit ratings of known books (readers need not
     exist): count, mean rounded half up to 2 decimals, distinct books; authors with at
-    least ``min_ratings`` ratings, best mean first."""
-    rated = explicit_ratings(stg_r).select("isbn", "book_rating").join(stg_b.select("isbn", "author"), "isbn")
-    grouped = rated.groupBy("author").agg(
-        F.count(F.lit(1)).alias("total_ratings"),
-        F.sum("book_rating").alias("_sum"),
-        F.count_distinct("isbn").alias("unique_books_count"),
+    least ``min_ratings`` ratings, best mean first.
+
+    Ratings are summed per book before the join, so a best-seller is one row there."""
+    per_book = explicit_ratings(stg_r).groupBy("isbn").agg(F.count(F.lit(1)).alias("_n"), F.sum("book_rating").alias("_s"))
+    grouped = per_book.join(stg_b.select("isbn", "author"), "isbn").groupBy("author").agg(
+        F.sum("_n").alias("total_ratings"),
+        F.sum("_s").alias("_sum"),
+        F.count(F.lit(1)).alias("unique_books_count"),
     )
     return (
         grouped.where(F.col("total_ratings") >= min_ratings)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -20,15 +22,17 @@ from bookflow.functions.bands import AGE_GROUP_LABELS, BOOK_AGE_LABELS, SENTIMEN
 from bookflow.operators import quality as q
 from bookflow.plans import cleaning
 from bookflow.plans.build import MODEL_INPUTS, MODEL_NAMES, ModelSet
-from bookflow.sources.raw import RawTables, load_raw
+from bookflow.sources.raw import RawTables, csv_scan, load_raw
 from bookflow.sources.sinks import (
     RangePartitioning,
+    export_csv,
     land_if_empty,
     latest_version,
     materialize,
     parquet_sink,
     read_latest,
     read_range,
+    retire_table,
     save_table,
     write_table,
 )
@@ -163,7 +167,10 @@ LOAD_SCHEMAS = {
 
 def load_cleaned_tables(spark: SparkSession, out_dir: str, prefix: str = "") -> DataFrame:
     """Replace tables ``books``, ``users`` and ``ratings`` from the cleaned Parquet datasets,
-    under their declared schemas, with books and users range-partitioned and clustered."""
+    under their declared schemas, with books and users range-partitioned and clustered.
+
+    ``books`` and ``users`` are views of the partitioned tables ``<name>_by_range`` that leave
+    out the partition column, so they have the columns of the cleaned datasets."""
     cleaned = read_cleaned(spark, out_dir)
     layouts = {
         "books": dict(partitioning=BOOKS_TABLE_LAYOUT, cluster_by=["author"], spread_by=["isbn"]),
@@ -173,7 +180,11 @@ def load_cleaned_tables(spark: SparkSession, out_dir: str, prefix: str = "") ->
     rows = []
     for name in ("books", "users", "ratings"):
         typed = widen_integers(cleaned[name]).to(spark.createDataFrame([], LOAD_SCHEMAS[name]).schema)
-        save_table(typed, prefix + name, **layouts[name])
+        if layouts[name]:
+            save_table(typed, f"{prefix}{name}_by_range", **layouts[name])
+            spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT {', '.join(typed.columns)} FROM {prefix}{name}_by_range")
+        else:
+            save_table(typed, prefix + name)
         rows.append((name, spark.table(prefix + name).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -185,8 +196,8 @@ def _stored_table(spark: SparkSession, name: str) -> DataFrame:
 def loaded_cleaned(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
     """The loaded tables as the cleaned datasets (partition bucket columns dropped), read
     from their stored location so a later session can use them too."""
-    books = _stored_table(spark, prefix + "books").drop(BOOKS_TABLE_LAYOUT.bucket_column)
-    users = _stored_table(spark, prefix + "users").drop(USERS_TABLE_LAYOUT.bucket_column)
+    books = _stored_table(spark, prefix + "books_by_range").drop(BOOKS_TABLE_LAYOUT.bucket_column)
+    users = _stored_table(spark, prefix + "users_by_range").drop(USERS_TABLE_LAYOUT.bucket_column)
     return {"books": books, "users": users, "ratings": _stored_table(spark, prefix + "ratings")}
 
 
@@ -259,7 +270,7 @@ def model_build(spark: SparkSession, models: ModelSet, prefix: str = "",
 
     Staging and intermediate models become temporary views; the seven mart-layer models
     become stored tables read back by their descendants. A model whose ancestor has a
-    failing error check is skipped. Returns (one row per model, all check results); check
+    failing error check is skipped, and its table from an earlier run is retired. Returns (one row per model, all check results); check
     results are stored in ``results_table``.
     """
     checks = catalogue_checks(models.as_of)
@@ -270,6 +281,8 @@ def model_build(spark: SparkSession, models: ModelSet, prefix: str = "",
     current = models
     for name in MODEL_NAMES:
         if _ancestors(name) & failed:
+            if name not in VIEW_MODELS:
+                retire_table(spark, prefix + name)
             rows.append((name, "skipped", None, None))
             continue
         df = current.model(name)
@@ -315,6 +328,21 @@ def full_refresh_run(spark: SparkSession, raw: RawTables, out_dir: str, as_of: d
     return rows
 
 
+def csv_full_refresh_run(spark: SparkSession, raw: RawTables, landing_dir: str, out_dir: str, as_of: dt.datetime,
+                         prefix: str = "") -> DataFrame:
+    """Land books, users, ratings and author aliases as CSV exports, then do the full refresh from
+    these files alone; empty texts count as NULL.
+
+    Each run lands new folders and reads exactly those once they are complete, so exports left
+    half-written by a stopped run are never read.
+    """
+    landed = {}
+    for name in ("books", "users", "ratings", "author_aliases"):
+        table = getattr(raw, name)
+        landed[name] = csv_scan(spark, export_csv(table, f"{landing_dir.rstrip('/')}/{name}"), table.schema, line_sep="\n")
+    return full_refresh_run(spark, replace(raw, **landed), out_dir, as_of, prefix)
+
+
 def land_raw_if_empty(spark: SparkSession, raw: RawTables, landing_dir: str) -> DataFrame:
     """Land the raw books, users and ratings as CSV files only into an empty landing folder."""
     landed, n = land_if_empty(spark, {"books": raw.books, "users": raw.users, "ratings": raw.ratings}, landing_dir)

@@ -68,16 +68,20 @@ CSV_NULL = "\\N"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool = True,
-             null_value: str = "") -> DataFrame:
+             null_value: str = "", line_sep: str | None = None) -> DataFrame:
     """Read an exported CSV with a header under a fixed schema.
 
     Fields bind by position, quotes are doubled inside quoted fields, and malformed
     numbers become NULL. ``multiline`` allows quoted newlines but makes each file one
     task; turn it off for large exports known to hold none. ``null_value`` is the text
-    read as NULL: empty fields for the exports, ``CSV_NULL`` for files landed here.
+    read as NULL: empty fields for the exports, ``CSV_NULL`` for files landed here. With a known
+    ``line_sep``, other line breaks inside quoted values are kept as they are.
     """
+    reader = spark.read.schema(schema)
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     return (
-        spark.read.schema(schema)
+        reader
         .option("nullValue", null_value)
         .option("header", True)
         .option("multiLine", multiline)

@@ -64,6 +64,10 @@ class RangePartitioning:
         return out
 
 
+# Ending of the folder that marks a table as retired.
+RETIRED = "-retired"
+
+
 def new_version(path: str) -> str:
     """A folder below ``path`` for one complete rewrite of a dataset; later ones sort last."""
     return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -82,11 +86,12 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest completely written version below ``path``; None when there is none.
 
     Writers never touch a version again, so a reader keeps a whole dataset however many runs
-    replace it meanwhile. Versions that nobody reads any more can be removed by age.
+    replace it meanwhile. Versions that nobody reads any more can be removed by age. A table
+    retired after its last version has none.
     """
     path = path.rstrip("/")
     done = [n for n in complete_folders(spark, path) if n.startswith("version-")]
-    return f"{path}/{done[-1]}" if done else None
+    return f"{path}/{done[-1]}" if done and not done[-1].endswith(RETIRED) else None
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -140,6 +145,19 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> N
     writer.saveAsTable(name)
 
 
+def retire_table(spark: SparkSession, name: str) -> None:
+    """Take the table ``name`` out of use until it is written again.
+
+    It leaves the catalog, and an empty newer version hides its stored ones from
+    ``read_latest``. Stored files stay for those who still read them.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    path = table_path(spark, "tables", name)
+    if latest_version(spark, path):
+        fs, done = _fs(spark, f"{new_version(path)}{RETIRED}/_SUCCESS")
+        fs.create(done).close()
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", **layout) -> DataFrame:
     """Publish a result under ``name``: a temporary view (recomputed by each reader) or a
     stored table (written once, with an optional layout). Returns the published rows."""
@@ -178,6 +196,19 @@ def folder_has_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.listFiles(hpath, True).hasNext())
 
 
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write a new CSV version of a dataset below ``path`` and return its folder.
+
+    Files have a header; every value is quoted and quotes in it are doubled, so spaces, commas
+    and line breaks survive. NULL and the empty text both become an empty field.
+    """
+    version = new_version(path)
+    (df.write.option("header", True).option("quoteAll", True).option("escape", '"').option("lineSep", "\n")
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(version))
+    return version
+
+
 def land_if_empty(spark: SparkSession, frames: dict[str, DataFrame], landing_dir: str) -> tuple[bool, int]:
     """Write each frame as CSV with a header to ``<landing_dir>/<name>`` when the landing
     folder holds no files yet; otherwise write nothing. Returns (landed, rows written).

@@ -37,10 +37,11 @@ def test_loaded_tables_are_typed_and_partitioned(spark, models):
     assert counts == {"books": models.clean_books.count(), "users": models.clean_users.count(),
                       "ratings": models.clean_ratings.count()}
     books = spark.table("books")
+    assert books.columns == models.clean_books.columns and spark.table("users").columns == models.clean_users.columns
     assert dict(books.dtypes)["year"] == "bigint"
     assert dict(spark.table("users").dtypes)["age_anomaly"] == "bigint"
     assert dict(spark.table("ratings").dtypes)["book_rating"] == "bigint"
-    folders = os.listdir(latest_version(spark, f"{store_root(spark)}/tables/books").replace("file:", ""))
+    folders = os.listdir(latest_version(spark, f"{store_root(spark)}/tables/books_by_range").replace("file:", ""))
     assert any(f.startswith("year_range=") for f in folders)
 
 
@@ -82,6 +83,35 @@ def test_full_refresh_is_reproducible(spark):
         assert again.exceptAll(spark.createDataFrame(rows, again.schema)).count() == 0
 
 
+def test_tables_of_skipped_models_are_retired(spark):
+    path = f"{store_root(spark)}/tables/fct_ratings"
+    jobs.fct_ratings(spark, sf_dir(DATA))
+    assert latest_version(spark, path)
+    rows = {r.model: r.status for r in jobs.full_refresh_run(spark, sf_dir(DATA)).collect()}
+    assert rows["fct_ratings"] == "skipped"
+    assert latest_version(spark, path) is None and not spark.catalog.tableExists("fct_ratings")
+    jobs.fct_ratings(spark, sf_dir(DATA))
+    assert latest_version(spark, path)
+
+
+def test_refresh_from_csv_matches_the_refresh_from_tables(spark):
+    expected = spark_rows(jobs.full_refresh_run(spark, sf_dir(DATA)))
+    assert_same_rows(spark_rows(jobs.csv_full_refresh_run(spark, sf_dir(DATA))), expected)
+
+
+def test_csv_exports_keep_odd_values(spark, tmp_path):
+    from bookflow.sources.raw import csv_scan
+    from bookflow.sources.sinks import export_csv
+
+    # Made-up values with everything that CSV treats specially.
+    values = ["  outer spaces  ", 'a "quoted" word', '"', "back\\slash\\", '\\"', "a,b", "two\nlines", "two\r\nlines", "\r", "#x", None]
+    rows = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "id bigint, a string, b string")
+    back = csv_scan(spark, export_csv(rows, f"{tmp_path}/export"), rows.schema, line_sep="\n")
+    assert sorted(map(tuple, back.collect())) == [(i, v, v) for i, v in enumerate(values)]
+    empty = export_csv(spark.createDataFrame([(1, "")], "id bigint, a string"), f"{tmp_path}/empty")
+    assert csv_scan(spark, empty, "id bigint, a string").collect()[0].a is None
+
+
 def test_merge_is_idempotent(spark):
     merged = jobs.merge_rating_updates(spark, sf_dir(DATA)).collect()
     raw_updates = ModelSet.from_dir(spark, sf_dir(DATA)).raw.rating_updates
@@ -120,7 +150,7 @@ def test_published_dimension_is_clustered_within_files(spark):
     import pyarrow.parquet as pq
 
     jobs.dim_books(spark, sf_dir("sf0.01"))
-    root = os.path.join(store_root(spark).replace("file:", ""), "tables", "dim_books")
+    root = latest_version(spark, f"{store_root(spark)}/tables/dim_books").replace("file:", "")
     folders = [f for f in os.listdir(root) if f.startswith("release_year_range=")]
     assert "release_year_range=__HIVE_DEFAULT_PARTITION__" in folders
     files = glob.glob(os.path.join(root, "release_year_range=*", "*.parquet"))
