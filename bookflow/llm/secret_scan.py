@@ -21,16 +21,26 @@ class SecretRule(NamedTuple):
 
 
 _ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]%s)"""
+# A PEM key from its BEGIN line to the END line before any other block, else to the last of its base64 lines.
+# Line breaks can be escaped, as in JSON. Possessive repeats keep the work linear in the text.
+_BREAK = r"(?:\r?\n|\\[nr])"
+_PRIVATE = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:"
+    r"(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:(?:\s|{_BREAK})*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:\s|{_BREAK})*+(?:[A-Za-z0-9+/=]{{20,}}+|[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+)"
+    rf"|{_BREAK}[\x20\t]*+[A-Za-z]++(?=[\x20\t]*+(?:{_BREAK}|[\"']|\z)))*+)"
+)
 RULES = (
     SecretRule("assign", _ASSIGNED % "+", group=2, least=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private", _PRIVATE),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]*"),
     SecretRule("hosted", r"(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{16,}"),
 )
 # Scans are repeated for texts whose ledger rows carry another version.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 
 def content_address(text: Column) -> Column:
@@ -92,12 +102,19 @@ def span_list(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def redacted(text: Column, rules: Sequence[SecretRule] = RULES, mark: str = "[secret]") -> Column:
-    """``text`` with every match of the rules replaced by ``mark``."""
-    for rule in rules:
-        pattern = _ASSIGNED % "{6,}" if rule.kind == "assign" else rule.pattern
-        text = F.regexp_replace(text, pattern, mark)
-    return text
+def redacted(text: Column, findings: Column, mark: str = "[secret]") -> Column:
+    """``text`` with its findings replaced by ``mark``, one for findings that overlap."""
+    # Patterns see invalid bytes as replacement characters, so positions count these.
+    text = F.make_valid_utf8(text)
+
+    def blank(done: Column, f: Column) -> Column:
+        gap = F.concat(F.substring(text, done["at"] + 1, f["start"] - done["at"]), F.lit(mark))
+        return F.struct(F.concat(done["text"], F.when(f["start"] < done["at"], "").otherwise(gap)).alias("text"),
+                        F.greatest(done["at"], f["end"]).alias("at"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    return F.aggregate(findings, start, blank,
+                       lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
 def without_secrets(documents: DataFrame) -> DataFrame:
@@ -108,7 +125,7 @@ def without_secrets(documents: DataFrame) -> DataFrame:
     ledger = scan_unseen(documents).where(F.size("findings") > 0).checkpoint()
     columns = documents.columns
     scanned = with_findings(documents, ledger)
-    clean = scanned.withColumn("text", F.when(F.col("findings").isNotNull(), redacted(F.col("text"))).otherwise(F.col("text")))
+    clean = scanned.withColumn("text", F.when(F.col("findings").isNotNull(), redacted(F.col("text"), F.col("findings"))).otherwise(F.col("text")))
     if "n_chars" in columns:
         clean = clean.withColumn("n_chars", F.when(
             F.col("findings").isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
