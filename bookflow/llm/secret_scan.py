@@ -20,7 +20,11 @@ class SecretRule(NamedTuple):
     least: int = 1
 
 
-_ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]%s)"""
+_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_VALUE = "[A-Za-z0-9+/_.=-]"
+# A value that ends in a name hides the value assigned to that name: secret=token: abcdefgh. The
+# bound keeps the work linear where a text repeats a name; longer chains match from a later name.
+_CHAINED = f"{_NAME}(?:{_VALUE}*?{_NAME}(?={_VALUE}{{6}}|{_VALUE}*?{_NAME})){{1,99}}+{_VALUE}{{6,}}"
 # A PEM key from its BEGIN line to the END line before any other block, else to the last of its base64 lines.
 # Line breaks can be escaped, as in JSON. Possessive repeats keep the work linear in the text.
 _BREAK = r"(?:\r?\n|\\[nr])"
@@ -32,15 +36,16 @@ _PRIVATE = (
     rf"|{_BREAK}[\x20\t]*+[A-Za-z]++(?=[\x20\t]*+(?:{_BREAK}|[\"']|\z)))*+)"
 )
 RULES = (
-    SecretRule("assign", _ASSIGNED % "+", group=2, least=6),
+    SecretRule("assign", f"{_NAME}({_VALUE}+)", group=1, least=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
     SecretRule("private", _PRIVATE),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]*"),
     SecretRule("hosted", r"(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{16,}"),
+    SecretRule("chained", _CHAINED),
 )
 # Scans are repeated for texts whose ledger rows carry another version.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 
 
 def content_address(text: Column) -> Column:
