@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,10 @@ RETAINED = 48
 # Of these, so many of the rarer ones index a document.
 INDEXED = 16
 # A value that more distinct documents retain is common: it indexes only documents that
-# consist mostly of common values.
+# common values alone can make similar to others.
 COMMON_ABOVE = 50
+# Chance that a document that shares only common values with a similar one retains too few of them.
+MISSED = 0.00005
 # Distinct documents compared with each other in one task.
 BLOCK = 512
 # Smallest hashes compared before full sets are.
@@ -140,8 +143,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Each document keeps its ``RETAINED`` smallest shingle hashes. Documents with equal sets
     become one class at once. Inverted lists of retained values bring classes together; a
-    value that many classes share lists only the classes that consist mostly of such values,
-    so a licence line or a quoted passage does not pair the documents around it. Lists with
+    value that many classes share lists only the classes with so many such values that these can
+    make them similar, so a licence line or a quoted passage does not pair the documents around it. Lists with
     the same first member form one group, which is compared in blocks on full shingle sets,
     and only the edges that join components leave a task. Two similar documents fail to meet
     in any list with a probability below 0.0001.
@@ -158,7 +161,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     classes = (sketches.where("n_shingles > 0").groupBy(*identity)
                .agg(F.min("doc_id").alias("member"), F.first("sketch").alias("sketch")))
     classes = classes.checkpoint()
-    members = _groups(classes)
+    members = _groups(classes, percent)
     blocks = F.ceil(F.col("group_size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("member"), blocks).cast("int")
     others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
@@ -178,7 +181,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _groups(classes: DataFrame) -> DataFrame:
+def least_common(percent: int) -> int:
+    """Common values, of ``RETAINED``, from which on common values index a document.
+
+    Where all that two similar documents share is common, at least ``percent`` hundredths of
+    each one's shingles are; the retained ones are a sample of these.
+    """
+    share, below = percent / 100, 0.0
+    for n in range(RETAINED):
+        below += math.comb(RETAINED, n) * share**n * (1 - share) ** (RETAINED - n)
+        if below > MISSED:
+            return n
+    return RETAINED
+
+
+def _groups(classes: DataFrame, percent: int) -> DataFrame:
     """Classes to compare: ``(leader, group_size, member, n_shingles, set_sum)``."""
     retained = (classes.where("member IS NOT NULL")
                 .select("member", F.size("sketch").alias("n_retained"), F.posexplode("sketch").alias("at", "value")))
@@ -191,7 +208,7 @@ def _groups(classes: DataFrame) -> DataFrame:
                .withColumn("n_common", F.sum("common").over(Window.partitionBy("member")))
                .where((F.col("common") == 0) & (F.col("at") - F.col("common_before") < INDEXED)
                       | (F.col("common") == 1) & (F.col("common_before") < INDEXED)
-                      & (F.col("n_common") > 0.6 * F.col("n_retained")))
+                      & (F.col("n_common") * RETAINED >= F.col("n_retained") * least_common(percent)))
                .select("value", "member").checkpoint())
     leaders = indexed.groupBy("value").agg(F.min("member").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = indexed.join(leaders, "value").select("leader", "member").distinct()
