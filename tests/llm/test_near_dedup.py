@@ -73,7 +73,7 @@ def test_texts_that_share_only_a_common_passage_meet(spark):
     rng = random.Random(8)
     passage = " ".join(f"p{i}" for i in range(100))
     # Few own words keep a text similar to the bare passage, many do not.
-    own = [0] + [rng.randint(20, 90) for _ in range(40)] + [400] * 30
+    own = [0] + [rng.randint(60, 90) for _ in range(100)] + [400] * 5
     rows = [(i, " ".join([passage, *(f"w{rng.randrange(10**6)}" for _ in range(n))])) for i, n in enumerate(own, start=1)]
     df = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(df, 4, 50).collect()}
