@@ -1,7 +1,7 @@
 """Runnable jobs on the text tables of a data folder: each takes ``(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``. Tokenizer
+``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text) as ``<name>.parquet``. Tokenizer
 files are read from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from bookflow.config import checkpoint_root
 from bookflow.llm import (
     byte_bpe,
+    decontamination,
+    fill_middle,
     hamming_search,
     languages,
     mixing,
@@ -21,6 +23,7 @@ from bookflow.llm import (
     secret_scan,
     token_counts,
     url_rules,
+    whitening,
 )
 
 # Listed decisions on hosts and their subdomains.
@@ -111,3 +114,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(secret_scan.of_kinds(F.col("findings"), [kind])).cast("bigint").alias(f"n_{kind}") for kind in basic]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(secret_scan.of_kinds(F.col("findings"), basic)), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("findings")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components, each scaled to variance one.
+
+    Embeddings are rounded down to 1/256 first; equal ones count once in the fit.
+    """
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    return whitening.whitened(vectors, components=4)
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and the text restored from it, as digests."""
+    made = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, ten words or a whole short item."""
+    found = decontamination.benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
