@@ -73,6 +73,30 @@ def encode(text: Column, ranks_path: str | None = None, pattern: str = PATTERN)
     return ids(text)
 
 
+def encode_checked(text: Column, ranks_path: str | None = None, pattern: str = PATTERN) -> Column:
+    """``struct(ids, exact)``: the ids of ``encode``, and whether they decode to the text.
+
+    Both are found in one pass, so the ids need not travel back to a worker.
+    """
+    ranks, name = _ranks(ranks_path)
+
+    @F.arrow_udf("struct<ids: binary, exact: boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import tiktoken
+
+        encoding = per_worker(f"encoding_{name}_{pattern}", lambda: tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}))
+        for batch in batches:
+            ids, exact = [], []
+            for value in batch:
+                found = [(part, encoding.encode_ordinary(part)) for part in parts(value.as_py() or "")]
+                ids.append(b"".join(np.array(own, "<u4").tobytes() for _, own in found))
+                exact.append(all(encoding.decode_bytes(own) == part.encode() for part, own in found))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())], names=["ids", "exact"])
+
+    return checked(text)
+
+
 def decode(ids: Column, ranks_path: str | None = None) -> Column:
     """The bytes that the ids of ``encode`` stand for. Null gives an empty value."""
     ranks, name = _ranks(ranks_path)

@@ -10,6 +10,8 @@ from bookflow.config import checkpoint_root
 # Each source's documents fall into so many parts by a seeded hash; a fractional repetition takes
 # the first parts that come nearest to its share.
 PARTS = 1 << 13
+# The plan, one row per source, is broadcast up to so many sources; beyond, documents are shuffled by source.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -92,6 +94,8 @@ def with_repetitions(documents: DataFrame, weights: DataFrame | None = None, max
     Columns with the names of the new ones are replaced.
     """
     plan = mixing_plan(documents, weights, max_epochs, seed).withColumnRenamed("source", "_source")
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     documents = documents.drop("source_size", "target", "repetitions")
     repetitions = F.col("whole") + (document_part(seed) <= F.col("last_part")).cast("int")
     return (documents.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
@@ -100,6 +104,6 @@ def with_repetitions(documents: DataFrame, weights: DataFrame | None = None, max
 
 def mixed(documents: DataFrame, weights: DataFrame | None = None, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its own columns."""
-    columns = documents.columns
-    taken = with_repetitions(documents, weights, max_epochs, seed).where("repetitions > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repetitions").cast("int")))).select(*columns)
+    rows = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    taken = with_repetitions(rows, weights, max_epochs, seed).where("repetitions > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("repetitions").cast("int")))).select("row.*")

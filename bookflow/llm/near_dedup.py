@@ -23,8 +23,8 @@ INDEXED = 16
 COMMON_ABOVE = 50
 # Chance that a document that shares only common values with a similar one retains too few of them.
 MISSED = 0.00005
-# Distinct documents compared with each other in one task.
-BLOCK = 512
+# Distinct documents of one block, and their shingles; two blocks meet in a task.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 21
 # Smallest hashes compared before full sets are.
 COMPARED = 256
 
@@ -162,7 +162,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                .agg(F.min("doc_id").alias("member"), F.first("sketch").alias("sketch")))
     classes = classes.checkpoint()
     members = _groups(classes, percent)
-    blocks = F.ceil(F.col("group_size") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("group_size") / BLOCK, F.col("group_shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("member"), blocks).cast("int")
     others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), blocks - 1), own))
@@ -196,7 +196,7 @@ def least_common(percent: int) -> int:
 
 
 def _groups(classes: DataFrame, percent: int) -> DataFrame:
-    """Classes to compare: ``(leader, group_size, member, n_shingles, set_sum)``."""
+    """Classes to compare: ``(leader, group_size, group_shingles, member, n_shingles, set_sum)``."""
     retained = (classes.where("member IS NOT NULL")
                 .select("member", F.size("sketch").alias("n_retained"), F.posexplode("sketch").alias("at", "value")))
     lists = retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -211,19 +211,21 @@ def _groups(classes: DataFrame, percent: int) -> DataFrame:
                       & (F.col("n_common") * RETAINED >= F.col("n_retained") * least_common(percent)))
                .select("value", "member").checkpoint())
     leaders = indexed.groupBy("value").agg(F.min("member").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = indexed.join(leaders, "value").select("leader", "member").distinct()
-    sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
-    return (members.join(sizes, "leader")
-            .join(classes.select("member", "n_shingles", "set_sum"), "member"))
+    members = (indexed.join(leaders, "value").select("leader", "member").distinct()
+               .join(classes.select("member", "n_shingles", "set_sum"), "member").checkpoint())
+    sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"), F.sum("n_shingles").alias("group_shingles"))
+    return members.join(sizes, "leader")
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document of each group of near duplicates, all columns kept.
 
-    Of repeated rows with the same doc_id and text, one stays.
+    Of repeated rows with the same doc_id and text, one stays. Documents without doc_id take
+    part like others, under an id made from their text.
     """
-    kept = (near_duplicates(documents, width, percent).where("kept")
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    digest = F.xxhash64(F.coalesce("text", F.lit("")), F.col("text").isNull())
-    return (documents.join(kept, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_kept_id")), "left_semi")
-            .withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    own_id = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    kept = (near_duplicates(documents.select(own_id.alias("doc_id"), "text"), width, percent).where("kept")
+            .select(F.col("doc_id").alias("id")).distinct())
+    # Partitioned by id once, for the join and for repeated rows.
+    rows = documents.select(own_id.alias("id"), F.md5("text").alias("digest"), F.struct("*").alias("row"))
+    return rows.join(kept, "id", "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

@@ -128,10 +128,9 @@ def without_secrets(documents: DataFrame) -> DataFrame:
     Documents without findings stay as they are.
     """
     ledger = scan_unseen(documents).where(F.size("findings") > 0).checkpoint()
-    columns = documents.columns
-    scanned = with_findings(documents, ledger)
-    clean = scanned.withColumn("text", F.when(F.col("findings").isNotNull(), redacted(F.col("text"), F.col("findings"))).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        clean = clean.withColumn("n_chars", F.when(
-            F.col("findings").isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return clean.select(*columns)
+    scanned = with_findings(documents.select("text", F.struct("*").alias("row")), ledger)
+    found = F.col("findings").isNotNull()
+    scanned = scanned.withColumn("text", F.when(found, redacted(F.col("text"), F.col("findings"))).otherwise(F.col("text")))
+    changed = {"text": F.col("text"),
+               "n_chars": F.when(found, F.length("text").cast("bigint")).otherwise(F.col("row").getField("n_chars"))}
+    return scanned.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns])
