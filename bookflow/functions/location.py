@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Tokens that carry no place information and display as "Unknown".
@@ -30,31 +30,22 @@ def display_label(cleaned: Column, noise: Sequence[str] = NOISE_TOKENS,
     )
 
 
-def split_location(df: DataFrame, col: str = "location", prefix: str = "loc_") -> DataFrame:
-    """Add the location parts (split at each comma and the white space after it; empty
-    parts count), their number, and the cleaned first, second, next-to-last and last parts."""
-    parts = F.split(F.col(col), ",\\s*", -1)
-    n = F.col(f"{prefix}n")
-    arr = F.col(f"{prefix}parts")
-    return (
-        df.withColumn(f"{prefix}parts", parts)
-        .withColumn(f"{prefix}n", F.size(arr))
-        .withColumn(f"{prefix}first", clean_token(F.get(arr, 0)))
-        .withColumn(f"{prefix}second", clean_token(F.get(arr, 1)))
-        .withColumn(f"{prefix}last", clean_token(F.when(n >= 1, F.get(arr, n - 1))))
-        .withColumn(f"{prefix}next_to_last", clean_token(F.when(n >= 2, F.get(arr, n - 2))))
-    )
+def place_tokens(location: Column) -> Column:
+    """The cleaned parts of a location between its commas; empty parts count."""
+    return F.transform(F.split(location, r",\s*", -1), clean_token)
+
+
+def country_token(tokens: Column) -> Column:
+    """The last part, which names the country if any does."""
+    return F.get(tokens, F.size(tokens) - 1)
 
 
-def extract_city(prefix: str = "loc_") -> Column:
-    """Second part when there are three or more and the first holds a digit (a street),
-    else the first part."""
-    n, first = F.col(f"{prefix}n"), F.col(f"{prefix}first")
-    street_first = (n >= 3) & F.get(F.col(f"{prefix}parts"), 0).rlike("[0-9]")
-    return display_label(F.when(street_first, F.col(f"{prefix}second")).otherwise(first))
+def region_label(tokens: Column) -> Column:
+    """Label of the part before the country; ``Unknown`` where there is none."""
+    return display_label(F.get(tokens, F.size(tokens) - 2))
 
 
-def extract_region(prefix: str = "loc_") -> Column:
-    """The next-to-last part when there are two or more parts, else ``Unknown``."""
-    n = F.col(f"{prefix}n")
-    return F.when(n >= 2, display_label(F.col(f"{prefix}next_to_last"))).otherwise(F.lit(UNKNOWN))
+def city_label(tokens: Column) -> Column:
+    """Label of the first part, or of the second after a street, which has a number."""
+    street = (F.size(tokens) >= 3) & F.get(tokens, F.lit(0)).rlike("[0-9]")
+    return display_label(F.get(tokens, F.when(street, 1).otherwise(0)))

@@ -7,14 +7,16 @@ below ``spark.bookflow.store.dir`` (default: Spark's warehouse folder).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookflow.config import resolve_as_of, table_path
-from bookflow.plans import analytics, audits, cleaning, pipeline, reports, updates
+from bookflow.plans import analytics, audits, cleaning, erasure, pipeline, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
-from bookflow.sources.sinks import read_latest, write_table
+from bookflow.sources.sinks import read_latest, save_table, write_table
 from bookflow.streaming import feeds
 
 
@@ -262,6 +264,11 @@ def isbn_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.isbn_validity_report(m.stg_books, m.stg_ratings)
 
 
+def author_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of staged author names one letter apart, likely misspellings for the alias list."""
+    return audits.author_near_matches(_inputs(spark, data_dir).stg_books)
+
+
 def author_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author spellings that differ only in case, spacing or punctuation."""
     return reports.author_variant_groups(_inputs(spark, data_dir).stg_books)
@@ -403,6 +410,30 @@ def refresh_marts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame
     return pipeline.publish(spark, "mart_final_book_analytics", stored.mart_final_book_analytics)
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating's versions over time, stored as the table ``rating_history``.
+
+    Rows that ended lie together by their end, so a read as of a date skips those that ended before it.
+    """
+    m = _models(spark, data_dir)
+    save_table(updates.rating_history(m.clean_ratings, m.raw.rating_updates), "rating_history",
+               cluster_by=["valid_to"], spread_by=["user_id", "isbn"])
+    return spark.table("rating_history")
+
+
+# ---- privacy ---------------------------------------------------------------------------
+
+def erase_readers(spark: SparkSession, data_dir: str, readers: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Build and store the tables, then erase readers from all of them; rows of each before and after.
+
+    To erase readers from tables that are stored already, call ``plans.erasure.erase_readers``.
+    """
+    load_cleaned_tables(spark, data_dir)
+    m = _models(spark, data_dir)
+    erasure.publish_tables(spark, m)
+    return erasure.erase_readers(spark, m.raw, m.as_of, _out_dir(spark), readers)
+
+
 # ---- streaming -------------------------------------------------------------------------
 
 def stream_apply_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:

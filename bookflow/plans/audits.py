@@ -77,3 +77,30 @@ def late_update_report(updates: DataFrame) -> DataFrame:
         F.count_if(delay > DAY_MICROS).alias("late"),
         (F.max(delay) / F.lit(1e6)).alias("max_delay_seconds"),
     )
+
+
+def author_near_matches(stg_books: DataFrame) -> DataFrame:
+    """Pairs of author names one letter apart, with a spelling and the number of books of each.
+
+    Names are compared in lower case by their letters alone. Two names are one letter apart if
+    leaving a letter out of the longer one gives the other, or leaving out the letter at the
+    same place gives the same rest. So each name is indexed by its rests, and only names that
+    meet there are paired: the work grows with the names and the pairs found.
+    """
+    names = (stg_books.select("author", F.regexp_replace(F.lower("author"), r"[^\p{L}]", "").alias("name_key")).where("name_key <> ''")
+             .groupBy("name_key").agg(F.min("author").alias("author"), F.count(F.lit(1)).alias("books")))
+    letter = F.substring("name_key", F.col("at") + 1, F.lit(1))
+    rest = F.concat(F.substring("name_key", F.lit(1), F.col("at")), F.substring("name_key", F.col("at") + 2, F.length("name_key")))
+    rests = (names.select("name_key", F.explode(F.sequence(F.lit(0), F.length("name_key") - 1)).alias("at"))
+             .select("name_key", "at", rest.alias("rest"),
+                     # Leaving out any letter of a run gives the same rest; the first stands for all.
+                     ((F.col("at") == 0) | (letter != F.substring("name_key", F.col("at"), F.lit(1)))).alias("first")))
+    other = rests.select(F.col("name_key").alias("other"), "at", "rest")
+    replaced = rests.join(other, ["rest", "at"]).where("name_key < other").select("name_key", "other")
+    shorter = names.select(F.col("name_key").alias("other"))
+    longer = rests.where("first").join(shorter, F.col("rest") == F.col("other")).select("name_key", "other")
+    pairs = replaced.unionByName(longer).select(F.least("name_key", "other").alias("key_a"), F.greatest("name_key", "other").alias("key_b"))
+    for side in ("a", "b"):
+        pairs = pairs.join(names.select(F.col("name_key").alias(f"key_{side}"), F.col("author").alias(f"author_{side}"),
+                                        F.col("books").alias(f"books_{side}")), f"key_{side}")
+    return pairs.select("key_a", "key_b", "author_a", "author_b", "books_a", "books_b")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bookflow.config import as_of_year
 from bookflow.functions.casts import flag_outside, lenient_int, null_invalid
-from bookflow.functions.location import extract_city, extract_region, split_location, UNKNOWN
+from bookflow.functions.location import UNKNOWN, city_label, country_token, place_tokens, region_label
 from bookflow.functions.text import clean_title, is_exact_digits, repair_encoding, space_initials
 from bookflow.operators.dedupe import least_per_key
 from bookflow.operators.joins import lookup_with_default
@@ -84,14 +84,14 @@ def clean_users(raw: DataFrame, lookup: DataFrame, as_of: dt.datetime) -> DataFr
     and country from the location, and flag implausible ages."""
     parsed = raw.select("user_id", "location", lenient_int(F.col("age")).alias("age"))
     one = least_per_key(parsed, ["user_id"], ["location", "age"])
-    parts = split_location(one, "location")
-    with_country = lookup_with_default(parts, lookup, F.col("loc_last"), "raw_name", "clean_country",
-                                       "country", UNKNOWN)
+    tokens = F.col("tokens")
+    with_country = lookup_with_default(one.withColumn("tokens", place_tokens(F.col("location"))), lookup, country_token(tokens),
+                                       "raw_name", "clean_country", "country", UNKNOWN)
     return with_country.select(
         "user_id", "location", "age",
         flag_outside(F.col("age"), 5, 100).alias("age_anomaly"),
-        extract_city().alias("city"),
-        extract_region().alias("region"),
+        city_label(tokens).alias("city"),
+        region_label(tokens).alias("region"),
         "country",
         F.lit(as_of).alias("ingested_at"),
     )
@@ -110,5 +110,5 @@ def clean_ratings(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 def unmatched_locations(clean_users_df: DataFrame) -> DataFrame:
     """Last location tokens of readers whose country stayed ``Unknown``, with distinct readers
     per token, to show which spellings the country lookup lacks."""
-    parts = split_location(clean_users_df.where(F.col("country") == UNKNOWN), "location")
-    return parts.groupBy(F.col("loc_last").alias("token")).agg(F.count_distinct("user_id").alias("readers"))
+    unknown = clean_users_df.where(F.col("country") == UNKNOWN)
+    return unknown.groupBy(country_token(place_tokens(F.col("location"))).alias("token")).agg(F.count_distinct("user_id").alias("readers"))

@@ -172,23 +172,28 @@ def load_cleaned_tables(spark: SparkSession, out_dir: str, prefix: str = "") ->
     ``books`` and ``users`` are views of the partitioned tables ``<name>_by_range`` that leave
     out the partition column, so they have the columns of the cleaned datasets."""
     cleaned = read_cleaned(spark, out_dir)
-    layouts = {
-        "books": dict(partitioning=BOOKS_TABLE_LAYOUT, cluster_by=["author"], spread_by=["isbn"]),
-        "users": dict(partitioning=USERS_TABLE_LAYOUT, cluster_by=["country"], spread_by=["user_id"]),
-        "ratings": {},
-    }
-    rows = []
-    for name in ("books", "users", "ratings"):
-        typed = widen_integers(cleaned[name]).to(spark.createDataFrame([], LOAD_SCHEMAS[name]).schema)
-        if layouts[name]:
-            save_table(typed, f"{prefix}{name}_by_range", **layouts[name])
-            spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT {', '.join(typed.columns)} FROM {prefix}{name}_by_range")
-        else:
-            save_table(typed, prefix + name)
-        rows.append((name, spark.table(prefix + name).count()))
+    rows = [(name, store_loaded(spark, name, cleaned[name], prefix).count()) for name in ("books", "users", "ratings")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+LOAD_LAYOUTS: dict[str, dict] = {
+    "books": dict(partitioning=BOOKS_TABLE_LAYOUT, cluster_by=["author"], spread_by=["isbn"]),
+    "users": dict(partitioning=USERS_TABLE_LAYOUT, cluster_by=["country"], spread_by=["user_id"]),
+    "ratings": {},
+}
+
+
+def store_loaded(spark: SparkSession, name: str, cleaned: DataFrame, prefix: str = "") -> DataFrame:
+    """Replace one of the typed tables from its cleaned dataset; returns the stored table."""
+    typed = widen_integers(cleaned).to(spark.createDataFrame([], LOAD_SCHEMAS[name]).schema)
+    if LOAD_LAYOUTS[name]:
+        save_table(typed, f"{prefix}{name}_by_range", **LOAD_LAYOUTS[name])
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT {', '.join(typed.columns)} FROM {prefix}{name}_by_range")
+    else:
+        save_table(typed, prefix + name)
+    return spark.table(prefix + name)
+
+
 def _stored_table(spark: SparkSession, name: str) -> DataFrame:
     return read_latest(spark, table_path(spark, "tables", name))
 
@@ -207,13 +212,18 @@ def stored_models(spark: SparkSession, data_dir: str, as_of=None, prefix: str =
     so reports do not recompute the chain from the raw exports."""
     cleaned = loaded_cleaned(spark, prefix)
     models = ModelSet(load_raw(spark, data_dir), resolve_as_of(spark, as_of), cleaned=cleaned)
+    return models.with_models(**stored_marts(spark, prefix))
+
+
+def stored_marts(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
+    """The mart-layer tables in the store by name, without partition bucket columns."""
     stored = {}
     for name, layout in TABLE_LAYOUTS.items():
         if latest_version(spark, table_path(spark, "tables", prefix + name)):
             part = layout.get("partitioning")
             df = _stored_table(spark, prefix + name)
             stored[name] = df.drop(part.bucket_column) if part else df
-    return models.with_models(**stored)
+    return stored
 
 
 # ---- publishing ------------------------------------------------------------------------

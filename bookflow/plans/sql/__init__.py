@@ -84,6 +84,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "update_winners": ("keyed_updates",),
     "invalid_rating_updates": ("keyed_updates",),
     "merge_rating_updates": ("clean_ratings", "update_winners"),
+    "rating_history": ("clean_ratings", "keyed_updates"),
     "staged_merged_ratings": ("merge_rating_updates",),
     "refresh_marts_after_updates": ("mart_final_book_analytics",),
     "stream_apply_rating_updates": ("update_winners",),

@@ -66,11 +66,36 @@ class RangePartitioning:
 
 # Ending of the folder that marks a table as retired.
 RETIRED = "-retired"
+# Version folders that this application wrote; it removes no others.
+_WRITTEN: set[str] = set()
 
 
 def new_version(path: str) -> str:
     """A folder below ``path`` for one complete rewrite of a dataset; later ones sort last."""
-    return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _WRITTEN.add(version)
+    return version
+
+
+def drop_superseded(spark: SparkSession, path: str) -> list[str]:
+    """Remove the older versions below ``path`` that this application wrote.
+
+    Returns the older versions of other applications, which stay for the store's owner to remove.
+    """
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory())
+    newest, left = latest_version(spark, path), []
+    for version in (f"{path.rstrip('/')}/{n}" for n in names if n.startswith("version-") and not n.endswith(RETIRED)):
+        if newest is None or version >= newest:
+            continue
+        if version in _WRITTEN:
+            _fs(spark, version)[0].delete(_fs(spark, version)[1], True)
+            _WRITTEN.discard(version)
+        else:
+            left.append(version)
+    return left
 
 
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
@@ -214,17 +239,37 @@ def land_if_empty(spark: SparkSession, frames: dict[str, DataFrame], landing_dir
     folder holds no files yet; otherwise write nothing. Returns (landed, rows written).
     Values are written unchanged (no trimming); NULL is written as ``CSV_NULL``.
 
-    Writes use ``errorifexists``, so existing landed files are never overwritten even if
-    another run lands concurrently.
+    All tables land or none: they are written to a hidden folder first, which gets another name
+    once all are complete, and are moved from there. A run after a stop in between starts
+    anew or moves the rest, so nothing that has landed is ever overwritten.
     """
-    if folder_has_files(spark, landing_dir):
-        return False, 0
-    total = 0
-    for name, df in frames.items():
-        seen = Observation(f"landed_{name}")
-        (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-         .option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(f"{landing_dir.rstrip('/')}/{name}"))
-        total += int(seen.get["rows"])
-    return True, total
+    root = landing_dir.rstrip("/")
+    fs, folder = _fs(spark, root)
+    entries = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    ready = next((n for n in entries if n.startswith(_LANDED)), None)
+    if ready is None or not fs.listStatus(_fs(spark, f"{root}/{ready}")[1]):
+        if any(folder_has_files(spark, f"{root}/{n}") for n in entries if not n.startswith((_LANDING, _LANDED))):
+            return False, 0
+        staging, total = f"{root}/{_LANDING}{uuid.uuid4().hex}", 0
+        for name, df in frames.items():
+            seen = Observation(f"landed_{name}")
+            (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+             .option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(f"{staging}/{name}"))
+            total += int(seen.get["rows"])
+        ready = f"{_LANDED}{total}"
+        _move(spark, staging, f"{root}/{ready}")
+    for table in [f.getPath().getName() for f in fs.listStatus(_fs(spark, f"{root}/{ready}")[1])]:
+        _move(spark, f"{root}/{ready}/{table}", f"{root}/{table}")
+    return True, int(ready.removeprefix(_LANDED))
+
+
+# Hidden folders of tables being written and of complete ones, the latter followed by their rows.
+_LANDING, _LANDED = "_landing-", "_landed-"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs(spark, source)
+    if fs.exists(_fs(spark, target)[1]) or not fs.rename(path, _fs(spark, target)[1]):
+        raise FileExistsError(f"cannot move {source} to {target}")
