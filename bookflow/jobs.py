@@ -421,6 +421,16 @@ def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("rating_history")
 
 
+def book_rating_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean of every book at each month's end, from the stored rating history."""
+    return updates.book_rating_snapshots(rating_history(spark, data_dir), _models(spark, data_dir).raw.rating_updates)
+
+
+def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of readers still changing ratings in the months after their first change."""
+    return updates.reader_retention(_models(spark, data_dir).raw.rating_updates)
+
+
 # ---- privacy ---------------------------------------------------------------------------
 
 def erase_readers(spark: SparkSession, data_dir: str, readers: Sequence[int] = (1, 2, 3)) -> DataFrame:
@@ -520,3 +530,13 @@ def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_books_by_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book pairs with strongly overlapping reader sets (MinHash estimate)."""
     return analytics.similar_books_by_readers(_inputs(spark, data_dir).fct_ratings)
+
+
+def co_rated_book_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book pairs with at least ten common readers; the number is off by a fifth at most."""
+    return analytics.co_rated_book_pairs_approx(_inputs(spark, data_dir).fct_ratings)
+
+
+def co_rated_book_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book pairs with at least five common readers, counted exactly, and their similarity."""
+    return analytics.co_rated_book_pairs(_inputs(spark, data_dir).fct_ratings)

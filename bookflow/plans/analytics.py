@@ -304,3 +304,63 @@ def similar_books_by_readers(fct: DataFrame, min_readers: int = 20, threshold: f
     scored = estimated_jaccard(pairs, sigs, "isbn", n_hashes)
     return scored.where(F.col("est") >= threshold).select(
         F.col("a").alias("isbn_a"), F.col("b").alias("isbn_b"), F.col("est").alias("est_jaccard"))
+
+
+# ---- books with common readers -----------------------------------------------------------
+
+def _common_readers(readers: DataFrame, least: int, exact_below: int | None = None) -> DataFrame:
+    """``isbn_a, isbn_b, common`` for pairs in distinct ``readers (isbn, user_id)`` sharing ``least`` or more.
+
+    Each book first leaves out its ``least - 1`` most active readers: two books with ``least``
+    common readers still share one of the rest, so the long lists of very active readers
+    need not be paired. Then the readers left out are looked up for the pairs that met. Pairs
+    that share ``exact_below`` or more of the rest are spared that and get the middle of what is
+    possible, at most ``least - 1`` off.
+    """
+    popular = readers.groupBy("isbn").agg(_n().alias("n")).where(F.col("n") >= least).select("isbn")
+    readers = _checkpoint(readers.join(popular, "isbn", "left_semi"))
+    active = readers.groupBy("user_id").agg(_n().alias("books"))
+    # One order of readers for all books, or similar books could leave out different ones.
+    most_active = F.row_number().over(Window.partitionBy("isbn").orderBy(F.col("books").desc(), "user_id"))
+    aside = _checkpoint(readers.join(active, "user_id").withColumn("place", most_active).where(F.col("place") < least)
+                        .select("isbn", "user_id"))
+    rest = _checkpoint(readers.join(aside, ["isbn", "user_id"], "left_anti"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("isbn").alias(f"isbn_{name}"), "user_id")
+
+    pair = ["isbn_a", "isbn_b"]
+    met = _checkpoint(side(rest, "a").join(side(rest, "b"), "user_id").where("isbn_a < isbn_b").groupBy(*pair).agg(_n().alias("common")))
+    few = met if exact_below is None else met.where(F.col("common") < exact_below)
+    left_out = (few.select(*pair).join(side(aside, "a"), "isbn_a").join(side(readers, "b"), ["isbn_b", "user_id"], "left_semi")
+                .unionByName(few.select(*pair).join(side(aside, "b"), "isbn_b").join(side(rest, "a"), ["isbn_a", "user_id"], "left_semi")))
+    exact = (few.unionByName(left_out.select(*pair, F.lit(1).cast("bigint").alias("common")))
+             .groupBy(*pair).agg(F.sum("common").alias("common")).where(F.col("common") >= least))
+    if exact_below is None:
+        return exact
+    return exact.unionByName(met.where(F.col("common") >= exact_below).withColumn("common", F.col("common") + least - 1))
+
+
+def _readers(fct: DataFrame) -> DataFrame:
+    return fct.where("user_id IS NOT NULL AND isbn IS NOT NULL").select("isbn", "user_id").distinct()
+
+
+def co_rated_book_pairs(fct: DataFrame, min_common: int = 5) -> DataFrame:
+    """Pairs of books that at least ``min_common`` of the same readers rated, with the Jaccard similarity
+    of their sets of readers."""
+    readers = _checkpoint(_readers(fct))
+    pairs = _common_readers(readers, min_common)
+    for name in ("a", "b"):
+        pairs = pairs.join(readers.groupBy(F.col("isbn").alias(f"isbn_{name}")).agg(_n().alias(f"n_{name}")), f"isbn_{name}")
+    return pairs.select("isbn_a", "isbn_b", F.col("common").alias("common_readers"),
+                        (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("jaccard"))
+
+
+def co_rated_book_pairs_approx(fct: DataFrame, min_common: int = 10, error: float = 0.2) -> DataFrame:
+    """Pairs of books that at least ``min_common`` of the same readers rated, with their number.
+
+    The number is exact for pairs with few common readers and off by at most the share ``error``
+    for others, which saves looking up the most active readers of often paired books.
+    """
+    pairs = _common_readers(_readers(fct), min_common, exact_below=math.ceil((min_common - 1) / error))
+    return pairs.withColumnRenamed("common", "approx_common_readers").select("isbn_a", "isbn_b", "approx_common_readers")

@@ -85,6 +85,9 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "invalid_rating_updates": ("keyed_updates",),
     "merge_rating_updates": ("clean_ratings", "update_winners"),
     "rating_history": ("clean_ratings", "keyed_updates"),
+    "book_rating_snapshots": ("rating_history", "keyed_updates"),
+    "reader_retention": (),
+    "co_rated_book_pairs": ("fct_ratings",),
     "staged_merged_ratings": ("merge_rating_updates",),
     "refresh_marts_after_updates": ("mart_final_book_analytics",),
     "stream_apply_rating_updates": ("update_winners",),

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bookflow import jobs
 from bookflow.plans import analytics as A
+from bookflow.plans import sql
 from bookflow.plans.build import ModelSet
-from conftest import sf_dir
+from conftest import duck_rows, sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -210,3 +212,22 @@ def test_components_on_a_long_chain(spark):
            for r in A.reader_book_components(fct).collect()}
     assert all(got[u] == (0, 60, 60) for u in range(60))
     assert got[1000] == got[1001] == (1000, 2, 1)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_co_rated_pairs_keep_their_error(spark, duck_factory, sf):
+    exact = {(a, b): c for a, b, c, _ in duck_rows(duck_factory(sf), sql.statement("co_rated_book_pairs")) if c >= 8}
+    got = {(r.isbn_a, r.isbn_b): r.approx_common_readers for r in jobs.co_rated_book_pairs_approx(spark, sf_dir(sf)).collect()}
+    assert {p for p, c in exact.items() if c >= 10} <= set(got) <= set(exact)
+    assert all(abs(n - exact[p]) <= 0.2 * exact[p] for p, n in got.items()) and len(got) > 10
+
+
+def test_co_rated_pairs_of_very_active_readers(spark):
+    # Readers 0 to 11 rated all books, so every pair has 12 common readers or more; the first 40 books have 60 more each.
+    rows = [(u, f"b{i:03}") for u in range(12) for i in range(90)] + [(100 + u, f"b{i:03}") for u in range(60) for i in range(40)]
+    rows += [(1000 + i, f"b{i % 90:03}") for i in range(900)] + [(5, "b001"), (7, "only one reader"), (None, "b002")]
+    got = A.co_rated_book_pairs_approx(spark.createDataFrame(rows, "user_id bigint, isbn string")).collect()
+    assert len(got) == 90 * 89 // 2
+    for r in got:
+        common = 72 if r.isbn_b < "b040" else 12
+        assert abs(r.approx_common_readers - common) <= (0.2 * common if common == 72 else 0)
