@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def safe_cast(col: Column, dtype: str) -> Column:
-    """Cast giving NULL when the value cannot be converted."""
-    return col.try_cast(dtype)
-
-
 def lenient_int(col: Column) -> Column:
     """Text read as a 32-bit float, truncated toward zero: ``34.9`` gives 34.
 

@@ -38,27 +38,3 @@ def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
     best = df.groupBy(*keys).agg(F.min(_order_struct(ranked, nulls_last)).alias("_best"))
     picked = {c: F.col(f"_best._v{i}").alias(c) for i, c in enumerate(ranked)}
     return best.select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
-
-
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` value: the greatest by ``order`` (NULLs least), remaining columns
-    carried from that row."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ranked = list(order) + [c for c in rest if c not in order]
-    best = df.groupBy(*keys).agg(F.max(_order_struct(ranked, nulls_last=False)).alias("_best"))
-    picked = {c: F.col(f"_best._v{i}").alias(c) for i, c in enumerate(ranked)}
-    return best.select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove fully identical rows."""
-    return df.distinct()
-
-
-def duplicate_audit(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows before and after deduplication on ``keys`` and the difference, in one pass."""
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
-    ).withColumn("removed", F.col("rows") - F.col("distinct_keys"))

@@ -70,11 +70,6 @@ def _labelled(check: Check, failures: Column) -> list[Column]:
             failures.cast("bigint").alias("failures")]
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.where(F.col(col).isNull())
-
-
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values that occur more than once, with their counts."""
     return df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
@@ -91,11 +86,6 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str)
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_pk"), "left_anti")
 
 
-def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where the predicate is false; NULL passes."""
-    return df.where(~F.coalesce(predicate, F.lit(True)))
-
-
 def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Results ``(model, check_type, column_name, severity, failures, status)`` of all checks."""
     parts: list[DataFrame] = []

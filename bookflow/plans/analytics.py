@@ -45,16 +45,16 @@ def approx_rating_quantiles_by_author(wide: DataFrame, min_ratings: int = 10, ac
 
 
 def heavy_hitter_books(stg_r: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Books holding at least ``phi`` of all staged rating rows, with their row counts.
+    """Books holding at least ``phi`` of all staged rating rows, with estimated row counts.
 
-    One pass over the ratings: per-book counts combine per task before the shuffle (a book
-    holding a third of all rows costs one partial count per task, and the hash aggregation
-    spills rather than grow without bound). The stored per-book counts give the total and
-    are then filtered by ``phi`` times the total.
+    One pass with a frequent-items sketch: a task tracks a bounded number of books, however
+    many there are, and one row leaves it. Estimates are off by at most a twentieth of ``phi`` of
+    all rows, so every such book is found and none below nine tenths of ``phi``.
     """
-    counts = _checkpoint(stg_r.groupBy("isbn").agg(_n().alias("approx_rows")))
-    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
-    return counts.where(F.col("approx_rows") >= F.lit(phi * total))
+    tracked, wanted = math.ceil(160 / phi), math.ceil(1.2 / phi)
+    top = F.expr(f"approx_top_k(isbn, {wanted}, {tracked}) FILTER (WHERE isbn IS NOT NULL)")
+    return (stg_r.agg(top.alias("top"), _n().alias("total")).select("total", F.inline("top").alias("isbn", "approx_rows"))
+            .where(F.col("approx_rows") >= F.col("total") * (0.95 * phi)).select("isbn", "approx_rows"))
 
 
 def sampled_rating_distribution(fct: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

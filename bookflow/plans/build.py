@@ -1,8 +1,8 @@
 """Compose the cleaning jobs and models of one run from its raw tables.
 
 ``ModelSet`` builds each model lazily and once; reading an attribute returns the model's
-DataFrame. Nothing runs until an action, so a report that needs one mart plans only the
-models it depends on.
+DataFrame. Little runs until an action, so a report that needs one mart plans only the
+models it depends on; ``mart_final_book_analytics`` first stores the wide table it reads twice.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from bookflow.config import resolve_as_of
+from bookflow.config import checkpoint_root, resolve_as_of
 from bookflow.plans import cleaning, models
 from bookflow.sources.raw import RawTables, load_raw
 
@@ -140,12 +139,13 @@ class ModelSet:
 
     def _wide_for_reuse(self) -> DataFrame:
         """The wide table for a consumer that reads it twice: a stored table as it is, a
-        lazily built one persisted (memory, spilling to disk) so it is computed once.
-        Persisted blocks lost with an executor are recomputed from lineage."""
+        lazily built one written to the checkpoint folder and read back, so it is computed once
+        and holds no executor memory."""
         wide = self.mart_book_analytics
         if "mart_book_analytics" in self._overrides:
             return wide
-        return wide.persist(StorageLevel.MEMORY_AND_DISK)
+        checkpoint_root(wide.sparkSession)
+        return wide.checkpoint()
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
