@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookflow.config import resolve_as_of, table_path
-from bookflow.plans import analytics, audits, cleaning, erasure, pipeline, reports, updates
+from bookflow.plans import analytics, anonymous, audits, cleaning, erasure, matching, pipeline, rechecks, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
 from bookflow.sources.sinks import read_latest, save_table, write_table
@@ -431,8 +431,50 @@ def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.reader_retention(_models(spark, data_dir).raw.rating_updates)
 
 
+def recheck_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared checks before and after merging the change feed; only changed ratings are checked twice."""
+    m = _models(spark, data_dir)
+    return rechecks.recheck_after_updates(spark, m, m.raw.rating_updates)
+
+
+# ---- matching beyond exact keys ----------------------------------------------------------
+
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    write_table(df, name)
+    return spark.table(name)
+
+
+def canonical_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name per author, stored as a table that the book models take as their alias list."""
+    m = _inputs(spark, data_dir)
+    return _stored(spark, "canonical_authors", matching.canonical_authors(m.stg_books, m.raw.author_aliases))
+
+
+def relink_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating fact that keeps ratings whose ISBN is written differently from the catalogue's, stored."""
+    m = _inputs(spark, data_dir)
+    return _stored(spark, "fct_relinked_ratings", matching.relink_ratings(m.stg_ratings, m.int_books, m.int_users))
+
+
+def mart_work_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating statistics per work with all its editions together, stored."""
+    m = _inputs(spark, data_dir)
+    return _stored(spark, "mart_work_analytics", matching.work_analytics(m.int_books, m.fct_ratings))
+
+
+def infer_reader_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers' countries, inferred from others in the same region where the location names none."""
+    return matching.infer_reader_countries(_inputs(spark, data_dir).int_users)
+
+
 # ---- privacy ---------------------------------------------------------------------------
 
+def anonymous_ratings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings as files for outside research; every reader shares place and age with nine others."""
+    m = _inputs(spark, data_dir)
+    return spark.read.parquet(anonymous.export_anonymous_ratings(m.fct_ratings, m.int_users, table_path(spark, "exports", "anonymous_ratings")))
+
+
 def erase_readers(spark: SparkSession, data_dir: str, readers: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Build and store the tables, then erase readers from all of them; rows of each before and after.
 

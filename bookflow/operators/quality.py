@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WARN, ERROR = "warn", "error"
-RESULT_COLUMNS = ["model", "check_type", "column_name", "severity", "failures", "status"]
+CHECK_COLUMNS = ["model", "check_type", "column_name", "severity"]
+RESULT_COLUMNS = [*CHECK_COLUMNS, "failures", "status"]
 
 
 @dataclass(frozen=True)
@@ -111,3 +112,32 @@ def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
         out = out.unionByName(p)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return out.withColumn("status", status).select(*RESULT_COLUMNS)
+
+
+def failing_rows(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """What fails each check, in a form that adds up over parts of a model: ``(model, check_type,
+    column_name, severity, value, rows)``.
+
+    Checks of accepted values have a row per failing value with its number of rows, and all
+    checks one without value. ``failures`` turns the sums into numbers of failures. Repeated
+    values are the exception: those of parts do not add up to those of the whole.
+    """
+    single = [c for c in checks if c.check_type != "accepted_values"]
+    listed = [c for c in checks if c.check_type == "accepted_values"]
+    parts = [run_checks(models, single).select(*CHECK_COLUMNS, F.lit(None).cast("string").alias("value"), F.col("failures").alias("rows"))]
+    none = models[checks[0].model].sparkSession.range(1).select(F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("rows"))
+    for c in listed:
+        found = check_accepted_values(models[c.model], c.column, c.values)
+        found = found.select(F.col(c.column).cast("string").alias("value"), F.col("count").alias("rows"))
+        parts.append(found.unionByName(none).select(*_labelled(c, F.lit(0))[:4], "value", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def failures(failing: DataFrame) -> DataFrame:
+    """Number of failures per check, from ``failing_rows`` summed by check and value."""
+    by_value = F.col("check_type") == "accepted_values"
+    return failing.groupBy(*CHECK_COLUMNS).agg(
+        F.sum(F.when(by_value, (F.col("value").isNotNull() & (F.col("rows") > 0)).cast("bigint")).otherwise(F.col("rows"))).alias("failures"))

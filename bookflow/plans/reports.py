@@ -257,11 +257,21 @@ def conflicting_duplicate_ratings(ratings_raw: DataFrame) -> DataFrame:
     return grouped.where(F.col("min_rating") != F.col("max_rating"))
 
 
+def name_key(name: Column) -> Column:
+    """A name's letters in lower case."""
+    return F.regexp_replace(F.lower(name), "[^\\p{L}]", "")
+
+
+def title_key(title: Column) -> Column:
+    """A title in lower case with single spaces."""
+    return F.trim(collapse_ws(F.lower(title)))
+
+
 def author_variant_groups(stg_b: DataFrame) -> DataFrame:
     """Author spellings that differ only in case, spacing or punctuation, grouped by a key of
     their lower-cased letters. Spellings are deduplicated before they are gathered."""
     keyed = stg_b.where(F.col("author").isNotNull()).select(
-        F.regexp_replace(F.lower("author"), "[^\\p{L}]", "").alias("name_key"), "author")
+        name_key(F.col("author")).alias("name_key"), "author")
     spellings = keyed.groupBy("name_key", "author").agg(_n().alias("_rows"))
     grouped = spellings.groupBy("name_key").agg(
         F.sort_array(F.collect_list("author")).alias("variants"), F.sum("_rows").alias("books"))
@@ -271,7 +281,7 @@ def author_variant_groups(stg_b: DataFrame) -> DataFrame:
 def duplicate_works(int_b: DataFrame) -> DataFrame:
     """Works listed under several ISBNs: same normalised title and same author."""
     keyed = int_b.where(F.col("title").isNotNull() & F.col("author").isNotNull()).select(
-        F.trim(collapse_ws(F.lower("title"))).alias("title_key"), "author", "isbn")
+        title_key(F.col("title")).alias("title_key"), "author", "isbn")
     pairs = keyed.distinct()
     grouped = pairs.groupBy("title_key", "author").agg(F.sort_array(F.collect_list("isbn")).alias("isbns"))
     return grouped.withColumn("books", F.size("isbns").cast("bigint")).where(F.col("books") >= 2)

@@ -88,6 +88,10 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "book_rating_snapshots": ("rating_history", "keyed_updates"),
     "reader_retention": (),
     "co_rated_book_pairs": ("fct_ratings",),
+    "infer_reader_countries": ("int_users",),
+    "mart_work_analytics": ("int_books", "fct_ratings"),
+    "relink_ratings": ("stg_ratings", "int_books", "int_users"),
+    "quality_after_updates": ("quality_report",),
     "staged_merged_ratings": ("merge_rating_updates",),
     "refresh_marts_after_updates": ("mart_final_book_analytics",),
     "stream_apply_rating_updates": ("update_winners",),
@@ -104,6 +108,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
 # Statements computed with some of their inputs replaced by other statements.
 SUBSTITUTES: dict[str, dict[str, str]] = {
     "refresh_marts_after_updates": {"stg_ratings": "staged_merged_ratings"},
+    "quality_after_updates": {"stg_ratings": "staged_merged_ratings"},
 }
 
 

@@ -98,6 +98,12 @@ def drop_superseded(spark: SparkSession, path: str) -> list[str]:
     return left
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the completely written dataset folders directly below ``path``, in order."""
     fs, folder = _fs(spark, path)
