@@ -232,10 +232,10 @@ TABLE_LAYOUTS: dict[str, dict] = {
     "dim_books": dict(partitioning=DIM_BOOKS_LAYOUT, cluster_by=["author", "book_age_category"], spread_by=["isbn"]),
     "dim_users": dict(partitioning=DIM_USERS_LAYOUT, cluster_by=["country", "age_group"], spread_by=["user_id"]),
     "fct_ratings": dict(cluster_by=["user_id", "isbn"]),
-    "mart_book_analytics": dict(cluster_by=["author", "country"], spread_by=["isbn", "user_id"]),
+    "mart_book_analytics": dict(cluster_by=["author", "country"], spread_by=["isbn", "user_id"], interleaved=True),
     "mart_book_geography": {},
     "mart_top_authors": {},
-    "mart_final_book_analytics": dict(cluster_by=["author", "country"], spread_by=["isbn", "user_id"]),
+    "mart_final_book_analytics": dict(cluster_by=["author", "country"], spread_by=["isbn", "user_id"], interleaved=True),
 }
 
 

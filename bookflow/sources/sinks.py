@@ -141,25 +141,49 @@ def parquet_sink(df: DataFrame, path: str) -> str:
     return version
 
 
-def clustered(df: DataFrame, cluster_by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+def z_order(a: Column, b: Column) -> Column:
+    """A sort key that keeps rows together which are near in both text columns.
+
+    The bits of the first three bytes of both texts alternate, so any range of keys spans a narrow
+    range of either column. NULL sorts as the empty text.
+    """
+    def spaced(text: Column) -> Column:
+        start = F.rpad(F.hex(F.substring(F.encode(F.coalesce(text, F.lit("")), "utf-8"), 1, 3)), 6, "0")
+        bits = F.conv(start, 16, 10).cast("bigint")
+        # Every step moves the upper half of each group of bits away, until single bits have a gap between them.
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return F.shiftleft(spaced(a), 1).bitwiseOR(spaced(b))
+
+
+def clustered(df: DataFrame, cluster_by: Sequence[str], spread_by: Sequence[str] = (), interleaved: bool = False) -> DataFrame:
     """Range-partition and sort rows on the cluster columns so each file holds a narrow key
     range. ``spread_by`` adds high-cardinality columns to the range key, so one very common
-    cluster value is split across several tasks instead of landing in one."""
+    cluster value is split across several tasks instead of landing in one.
+
+    Filters on the first column alone skip most files. With ``interleaved``, those on either
+    of two text columns do."""
     keys = [*cluster_by, *spread_by]
+    if interleaved:
+        a, b = cluster_by
+        keys = [z_order(F.col(a), F.col(b)), *keys]
     if not keys:
         return df
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def save_table(df: DataFrame, name: str, cluster_by: Sequence[str] = (), spread_by: Sequence[str] = (),
-               partitioning: RangePartitioning | None = None) -> None:
+               partitioning: RangePartitioning | None = None, interleaved: bool = False) -> None:
     """Replace the catalog table ``name`` with ``df``, laid out as requested."""
     out = df
     partition_cols: list[str] = []
     if partitioning is not None:
         out = out.withColumn(partitioning.bucket_column, partitioning.bucket())
         partition_cols = [partitioning.bucket_column]
-    out = clustered(out, [*partition_cols, *cluster_by], spread_by) if (partition_cols or cluster_by) else out
+    out = clustered(out, [*partition_cols, *cluster_by], spread_by, interleaved) if (partition_cols or cluster_by) else out
     write_table(out, name, partition_cols)
 
 
