@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Mined combinations have their verdict in at least this share of all URLs, and in at least
-# this share of the URLs that show the combination, labelled or not. Each URL has at most eight tokens, hence at most 255
-# combinations, so no more than 255 / MIN_SUPPORT of them can be frequent.
+# this share of the URLs that show the combination, labelled or not.
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.6
+# Tokens in a combination, and frequent tokens that a URL brings into mining: of more it brings its
+# rarest. So a URL shows at most 2 ** MINED_TOKENS combinations, however long it is.
+MOST_TOKENS = 4
+MINED_TOKENS = 12
 
 
 class Rule(NamedTuple):
@@ -44,22 +47,42 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """Distinct tokens of a URL, one of each kind it has: ending of the host, registered
-    domain, first host label, first folder, file ending, first query key, and whether the first
-    label has a hyphen and the path a number."""
-    label = F.regexp_extract(host, r"^(?:www\.)?([^.]+)\.", 1)
+    """Distinct tokens of a URL: its host's ending, registered domain and further labels, all folders
+    and query keys, the file ending, and whether a further label has a hyphen and the path a number."""
+    name = F.regexp_replace(host, r":\d*$", "")
+    parts = F.split(name, r"\.")
+    labels = F.filter(parts, lambda label, at: (at < F.size(parts) - 2) & (label != "www"))
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^?#]*\?([^#]*)", 1)
     kinds = {
-        "ending": F.regexp_extract(host, r"([^.:]+)(?::\d*)?$", 1),
-        "domain": F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1),
-        "label": label,
-        "folder": F.regexp_extract(path, r"^/([^/]+)/", 1),
-        "file": F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1),
-        "query": F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^=&#]+)", 1),
-        "hyphen": F.when(label.contains("-"), "yes").otherwise(""),
-        "number": F.when(path.rlike(r"\d"), "yes").otherwise(""),
+        "ending": F.array(F.regexp_extract(name, r"([^.]+)$", 1)),
+        "domain": F.array(F.regexp_extract(name, r"([^.]+\.[^.]+)$", 1)),
+        "label": labels,
+        "folder": F.split(F.regexp_extract(path, r"^(.*)/", 1), "/"),
+        "file": F.array(F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1)),
+        "query": F.transform(F.split(query, "&"), lambda part: F.substring_index(part, "=", 1)),
+        "hyphen": F.array(F.when(F.exists(labels, lambda label: label.contains("-")), "yes").otherwise("")),
+        "number": F.array(F.when(path.rlike(r"\d"), "yes").otherwise("")),
     }
-    return F.filter(F.array(*[F.when(value != "", F.concat(F.lit(f"{kind}:"), value)) for kind, value in kinds.items()]),
-                    lambda token: token.isNotNull())
+
+    def named(kind: str, values: Column) -> Column:
+        return F.transform(F.filter(values, lambda value: value != ""), lambda value: F.concat(F.lit(f"{kind}:"), value))
+
+    return F.array_distinct(F.concat(*[named(kind, values) for kind, values in kinds.items()]))
+
+
+def frequent_tokens(tokens: Column, labelled: DataFrame, min_support: float) -> Column:
+    """The rarest ``MINED_TOKENS`` of a URL's tokens that ``min_support`` of all URLs have.
+
+    There are at most as many frequent tokens as a URL has on average, divided by ``min_support``.
+    """
+    least = min_support * labelled.count()
+    counts = labelled.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count().where(F.col("count") >= least)
+    known = [F.lit(part) for row in counts.orderBy("token").collect() for part in row]
+    if not known:
+        return F.array().cast("array<string>")
+    ranked = F.transform(tokens, lambda token: F.struct(F.element_at(F.create_map(*known), token).alias("count"), token.alias("token")))
+    ranked = F.sort_array(F.filter(ranked, lambda found: found["count"].isNotNull()))
+    return F.slice(ranked, 1, MINED_TOKENS)["token"]
 
 
 def listed_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -76,14 +99,15 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
 
     ``labelled`` has ``(tokens array<string>, verdict string)``; URLs without a label have a null
     verdict and count against every combination they show. A combination is dropped
-    when part of it decides the same verdict with at least the same confidence. An empty
-    input gives no rules.
+    when part of it decides the same verdict with at least the same confidence, or when it has
+    more than ``MOST_TOKENS`` tokens. An empty input gives no rules.
     """
     mark = "verdict="
     label = F.when(F.col("verdict").isNotNull(), F.array(F.concat(F.lit(mark), "verdict")))
-    baskets = labelled.select(F.concat("tokens", F.coalesce(label, F.array().cast("array<string>"))).alias("items"))
+    tokens = frequent_tokens(F.array_distinct("tokens"), labelled, min_support)
+    baskets = labelled.select(F.concat(tokens, F.coalesce(label, F.array().cast("array<string>"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.col("consequent")[0].startswith(mark))
+    rules = (model.associationRules.where(F.col("consequent")[0].startswith(mark) & (F.size("antecedent") <= MOST_TOKENS))
              .select(F.array_sort("antecedent").alias("tokens"), F.expr(f"substring(consequent[0], {len(mark) + 1})").alias("verdict"),
                      "confidence", "support"))
     wider = rules.select("verdict", F.col("tokens")[0].alias("token"), F.col("tokens").alias("part"),
