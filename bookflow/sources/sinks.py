@@ -149,12 +149,8 @@ def z_order(a: Column, b: Column) -> Column:
     """
     def spaced(text: Column) -> Column:
         start = F.rpad(F.hex(F.substring(F.encode(F.coalesce(text, F.lit("")), "utf-8"), 1, 3)), 6, "0")
-        bits = F.conv(start, 16, 10).cast("bigint")
-        # Every step moves the upper half of each group of bits away, until single bits have a gap between them.
-        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
-                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
-            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
-        return bits
+        # Binary digits read as digits of base 4 have a gap of one bit between them.
+        return F.conv(F.conv(start, 16, 2), 4, 10).cast("bigint")
 
     return F.shiftleft(spaced(a), 1).bitwiseOR(spaced(b))
 
