@@ -38,31 +38,27 @@ def canonicalize(df: DataFrame, aliases: DataFrame, col: str, raw: str = "raw_au
     )
 
 
-# Parts that the rows of one key are spread over in ``spread_join``.
-SPREAD = 16
-
-
-def spread_join(fact: DataFrame, parent: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+def spread_join(fact: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``fact.join(parent, key, how)`` for fact rows of which one key may hold a large share.
 
-    Fact rows are spread over ``SPREAD`` parts by a hash of their column ``by``, and every
-    parent row is repeated for each part. Adaptive execution alone cannot split such a key when
-    the parent is an aggregate by the same key, as no shuffle lies between the two.
-    ``how`` is inner, left or left_semi, so repeated parents never add rows.
+    Adaptive execution splits the partition of such a key over several tasks and repeats its parent
+    rows for these alone, but only where a shuffle feeds the join directly. Parents are mostly
+    aggregates by the same key, which need no further shuffle, so the join compares the keys as
+    texts, by which no input is partitioned yet. ``how`` is inner, left or left_semi, and the key
+    is a text or an integer.
     """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")
-    spread = fact.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
-    return spread.join(parent.select("*", parts), [key, "_part"], how).drop("_part")
+    same = F.concat(F.col(key)) == F.concat(F.col("_key"))
+    joined = fact.join(parent.withColumnRenamed(key, "_key"), same, how)
+    return joined.select(key, *[c for c in joined.columns if c not in (key, "_key")])
 
 
-def enforce_references(fact: DataFrame, parents: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Keep fact rows whose key exists in every parent (left semi joins; NULL keys drop).
+def enforce_references(fact: DataFrame, parents: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Keep fact rows whose key exists in every (parent, key) (left semi joins; NULL keys drop).
 
-    ``parents`` holds (parent, key, column that spreads the rows of a frequent key). Semi joins
-    never multiply fact rows, whatever the parent's key multiplicity.
+    Semi joins never multiply fact rows, whatever the parent's key multiplicity.
     """
-    for parent, key, by in parents:
-        fact = spread_join(fact, parent.select(key), key, by, "left_semi")
+    for parent, key in parents:
+        fact = spread_join(fact, parent.select(key), key, "left_semi")
     return fact
 
 

@@ -61,7 +61,7 @@ def export_anonymous_ratings(fct_ratings: DataFrame, int_users: DataFrame, path:
     try:
         shared_traits(readers, k).withColumn("reader", random_id.asNondeterministic()("user_id")).write.parquet(ids)
         known = spark.read.parquet(ids)
-        rows = spread_join(fct_ratings.select("user_id", "isbn", "book_rating"), known, "user_id", "isbn")
+        rows = spread_join(fct_ratings.select("user_id", "isbn", "book_rating"), known, "user_id")
         # Sorted by the random ids, since the order of rows could tell readers apart too.
         return parquet_sink(rows.select("reader", "isbn", "book_rating", *TRAITS).repartitionByRange("reader", "isbn")
                             .sortWithinPartitions("reader", "isbn"), path)

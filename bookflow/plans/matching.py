@@ -84,8 +84,8 @@ def relink_ratings(stg_ratings: DataFrame, int_books: DataFrame, int_users: Data
     links = (rated.select("given_isbn").distinct().withColumn("plain", plain_isbn(F.col("given_isbn")))
              .join(books, F.col("given_isbn") == F.col("isbn"), "left").join(by_form, "plain", "left")
              .select("given_isbn", F.coalesce("isbn", "alike").alias("isbn")).where("isbn IS NOT NULL"))
-    linked = spread_join(rated, links, "given_isbn", "user_id")
-    return (spread_join(linked, int_users.select("user_id"), "user_id", "given_isbn", "left_semi")
+    linked = spread_join(rated, links, "given_isbn")
+    return (spread_join(linked, int_users.select("user_id"), "user_id", "left_semi")
             .select("user_id", "isbn", "given_isbn", "book_rating"))
 
 
@@ -105,7 +105,7 @@ def work_analytics(int_books: DataFrame, fct_ratings: DataFrame) -> DataFrame:
     works = editions.join(per_book, "isbn", "left").groupBy(*work).agg(
         F.count(F.lit(1)).alias("editions"), F.sum(n).alias("ratings"), F.sum("s").alias("total"),
         F.min(F.struct((-n).alias("fewer"), "isbn"))["isbn"].alias("main_isbn"))
-    readers = (spread_join(per_reader.select("isbn", "user_id"), editions, "isbn", "user_id")
+    readers = (spread_join(per_reader.select("isbn", "user_id"), editions, "isbn")
                .select(*work, "user_id").distinct().groupBy(*work).agg(F.count(F.lit(1)).alias("readers")))
     return works.join(readers, work, "left").select(
         *work, "editions", "ratings", F.coalesce("readers", F.lit(0)).alias("readers"),
@@ -126,6 +126,6 @@ def infer_reader_countries(int_users: DataFrame, min_readers: int = 5, min_share
                .where((F.col("readers") >= min_readers) & (F.col("most.n") / F.col("readers") >= min_share))
                .select("region", F.col("most.country").alias("inferred")))
     own = F.col("country") != UNKNOWN
-    return spread_join(int_users.select("user_id", "region", "country"), regions, "region", "user_id", "left").select(
+    return spread_join(int_users.select("user_id", "region", "country"), regions, "region", "left").select(
         "user_id", F.when(own, F.col("country")).otherwise(F.coalesce("inferred", F.lit(UNKNOWN))).alias("country"),
         F.when(own, "location").when(F.col("inferred").isNotNull(), "region").otherwise("none").alias("country_source"))

@@ -111,7 +111,7 @@ def explicit_ratings(df: DataFrame, col: str = "book_rating") -> DataFrame:
 
 def int_ratings(stg: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Explicit ratings whose book and reader exist, with a sentiment band."""
-    kept = enforce_references(explicit_ratings(stg), [(books, "isbn", "user_id"), (users, "user_id", "isbn")])
+    kept = enforce_references(explicit_ratings(stg), [(books, "isbn"), (users, "user_id")])
     return kept.select(
         "user_id", "isbn", "book_rating",
         rating_sentiment(F.col("book_rating")).alias("rating_sentiment"),
@@ -141,7 +141,7 @@ def mart_book_analytics(fct: DataFrame, books: DataFrame, users: DataFrame) -> D
     b = books.select("isbn", "title", "author", "publisher", "release_year", "book_age_category",
                      "book_format", "book_poster")
     u = users.select("user_id", "age_group", "country", "city", "is_full_profile")
-    wide = spread_join(spread_join(fct, b, "isbn", "user_id", "left"), u, "user_id", "isbn", "left")
+    wide = spread_join(spread_join(fct, b, "isbn", "left"), u, "user_id", "left")
     return wide.select(*MART_BOOK_ANALYTICS_COLUMNS)
 
 
@@ -149,8 +149,8 @@ def mart_book_geography(stg_r: DataFrame, stg_b: DataFrame, int_u: DataFrame) ->
     """Every staged rating (zeros and NULLs included) with a known book and reader."""
     b = stg_b.select("isbn", "title", "author")
     u = int_u.select("user_id", "country", "city", "age")
-    rated = spread_join(stg_r.select("user_id", "isbn", "book_rating"), b, "isbn", "user_id")
-    return spread_join(rated, u, "user_id", "isbn").select("title", "author", "country", "city", "book_rating", "age")
+    rated = spread_join(stg_r.select("user_id", "isbn", "book_rating"), b, "isbn")
+    return spread_join(rated, u, "user_id").select("title", "author", "country", "city", "book_rating", "age")
 
 
 def mart_top_authors(stg_r: DataFrame, stg_b: DataFrame, min_ratings: int = 10) -> DataFrame:

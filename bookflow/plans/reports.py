@@ -212,7 +212,7 @@ def orphan_ratings(stg_r: DataFrame, int_b: DataFrame, int_u: DataFrame) -> Data
     """Staged ratings counted by whether their book and reader exist."""
     books = int_b.select("isbn").distinct().withColumn("_bk", F.lit(True))
     users = int_u.select("user_id").distinct().withColumn("_uk", F.lit(True))
-    flagged = spread_join(spread_join(stg_r, books, "isbn", "user_id", "left"), users, "user_id", "isbn", "left")
+    flagged = spread_join(spread_join(stg_r, books, "isbn", "left"), users, "user_id", "left")
     return flagged.groupBy(
         F.coalesce("_bk", F.lit(False)).alias("book_known"), F.coalesce("_uk", F.lit(False)).alias("user_known")
     ).agg(_n().alias("ratings"), F.count_if(F.col("book_rating") > 0).alias("explicit_ratings"))

@@ -8,7 +8,9 @@ from bookflow.operators.joins import spread_join
 
 @pytest.fixture()
 def shuffled_joins(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    # Sizes at which adaptive execution acts, scaled down to the rows of the test.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "300b"}
     before = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -23,7 +25,7 @@ def test_frequent_key_is_spread_and_rows_match_a_plain_join(spark, shuffled_join
     book = F.when(F.col("id") % 10 != 0, 0).when(F.col("id") % 100 == 0, None).otherwise(F.col("id") % 8)
     fact = spark.range(8000).select(F.col("id").alias("reader"), book.alias("book"))
     parent = spark.range(70).groupBy((F.col("id") % 7).alias("book")).agg(F.max("id").alias("top"))
-    joined = spread_join(fact, parent, "book", "reader", how)
+    joined = spread_join(fact, parent, "book", how)
     plain = fact.join(parent, "book", how)
     assert joined.columns == plain.columns
     assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
