@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookflow.config import resolve_as_of, table_path
-from bookflow.plans import analytics, anonymous, audits, cleaning, erasure, matching, pipeline, rechecks, reports, updates
+from bookflow.plans import analytics, anonymous, audits, cleaning, erasure, matching, pipeline, rechecks, refresh, reports, updates
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import read_table
 from bookflow.sources.sinks import read_latest, save_table, write_table
@@ -400,14 +400,15 @@ def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store fct_ratings and mart_final_book_analytics from the ratings with the
-    change feed merged in."""
+    """Build and store the rating fact, its dimensions and the final mart, then bring fact and mart up
+    to date with the change feed from the changed ratings alone.
+
+    To refresh tables that are stored already, call ``plans.refresh.apply_rating_updates``.
+    """
     m = _models(spark, data_dir)
-    merged = updates.merge_rating_updates(updates.ratings_as_merge_target(m.clean_ratings), m.raw.rating_updates)
-    refreshed = m.with_models(stg_ratings=updates.staged_from_merged(merged, m.as_of))
-    fct = pipeline.publish(spark, "fct_ratings", refreshed.fct_ratings)
-    stored = refreshed.with_models(fct_ratings=fct)
-    return pipeline.publish(spark, "mart_final_book_analytics", stored.mart_final_book_analytics)
+    for name in ("dim_books", "dim_users", "fct_ratings", "mart_final_book_analytics"):
+        m = m.with_models(**{name: pipeline.publish(spark, name, m.model(name))})
+    return refresh.apply_rating_updates(spark, m, m.raw.rating_updates)
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
