@@ -3,7 +3,7 @@ before trusting a load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookflow.functions.text import is_exact_digits, trim_ascii_ws
@@ -24,23 +24,33 @@ def shifted_row_audit(books_raw: DataFrame) -> DataFrame:
     )
 
 
-def _key_audit(df: DataFrame, dataset: str, raw_key: list, trimmed_key: list) -> DataFrame:
-    return df.agg(
+def _key_audit(df: DataFrame, dataset: str, other_keys: list[str], key: str, trimmed: Column) -> DataFrame:
+    """Rows, distinct keys and distinct trimmed keys of one dataset; NULL is one value.
+
+    Rows with the same trimmed key are sorted next to each other and changes of value counted, so a
+    task needs the memory of one sort, which spills, and not a hash table of all the keys that it reads.
+    """
+    group = [*other_keys, "_trimmed"]
+    in_order = Window.partitionBy(*group).orderBy("_raw")
+    first = F.row_number().over(in_order) == 1
+    keyed = df.select(*other_keys, F.col(key).alias("_raw"), trimmed.alias("_trimmed")).select(
+        first.alias("_first"), (first | ~F.col("_raw").eqNullSafe(F.lag("_raw").over(in_order))).alias("_new"))
+    return keyed.agg(
         F.lit(dataset).alias("dataset"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*raw_key)).alias("raw_keys"),
-        F.count_distinct(F.struct(*trimmed_key)).alias("trimmed_keys"),
+        F.count_if("_new").alias("raw_keys"),
+        F.count_if("_first").alias("trimmed_keys"),
     ).withColumn("removed", F.col("rows") - F.col("raw_keys"))
 
 
 def duplicate_audit(books_raw: DataFrame, users_raw: DataFrame, ratings_raw: DataFrame) -> DataFrame:
     """Rows, distinct raw keys and distinct trimmed keys per dataset, showing what each
-    deduplication removes. Keys are wrapped in a struct so NULL counts as one value."""
-    isbn, trimmed = F.col("ISBN"), trim_ascii_ws(F.col("ISBN"))
+    deduplication removes."""
+    trimmed = trim_ascii_ws(F.col("ISBN"))
     return (
-        _key_audit(books_raw, "books", [isbn], [trimmed])
-        .unionByName(_key_audit(users_raw, "users", [F.col("user_id")], [F.col("user_id")]))
-        .unionByName(_key_audit(ratings_raw, "ratings", [F.col("user_id"), isbn], [F.col("user_id"), trimmed]))
+        _key_audit(books_raw, "books", [], "ISBN", trimmed)
+        .unionByName(_key_audit(users_raw, "users", [], "user_id", F.col("user_id")))
+        .unionByName(_key_audit(ratings_raw, "ratings", ["user_id"], "ISBN", trimmed))
     )
 
 

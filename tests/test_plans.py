@@ -52,3 +52,16 @@ def test_no_python_in_model_plans(spark, data, name):
 def test_no_python_in_job_plans(spark, data, name):
     text = plan_text(getattr(jobs, name)(spark, data))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_key_audit_needs_no_hash_table_of_keys(spark, data):
+    text = plan_text(jobs.duplicate_audit(spark, data))
+    # Aggregates only count; distinct keys would be copied per counted key and held as grouping keys.
+    assert "Expand" not in text and "Keys [1]" not in text and "Window" in text
+
+
+@pytest.mark.parametrize("name", ["mart_book_analytics", "mart_book_geography"])
+def test_books_join_last(spark, data, name):
+    plan = ModelSet.from_dir(spark, data).model(name)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "isbn" in joins[0] and "user_id" not in joins[0]
