@@ -137,20 +137,25 @@ def fct_ratings(int_r: DataFrame) -> DataFrame:
 # ---- marts -----------------------------------------------------------------------------
 
 def mart_book_analytics(fct: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
-    """Each fact row with its book and reader attributes (left joins keep every fact row)."""
+    """Each fact row with its book and reader attributes (left joins keep every fact row).
+
+    Books, whose texts are long, join last: rows are shuffled for the readers without them, and
+    leave sorted by book, so that later shuffles compress the repeated texts."""
     b = books.select("isbn", "title", "author", "publisher", "release_year", "book_age_category",
                      "book_format", "book_poster")
     u = users.select("user_id", "age_group", "country", "city", "is_full_profile")
-    wide = spread_join(spread_join(fct, b, "isbn", "left"), u, "user_id", "left")
+    wide = spread_join(spread_join(fct, u, "user_id", "left"), b, "isbn", "left")
     return wide.select(*MART_BOOK_ANALYTICS_COLUMNS)
 
 
 def mart_book_geography(stg_r: DataFrame, stg_b: DataFrame, int_u: DataFrame) -> DataFrame:
-    """Every staged rating (zeros and NULLs included) with a known book and reader."""
+    """Every staged rating (zeros and NULLs included) with a known book and reader.
+
+    Books join last, as in ``mart_book_analytics``."""
     b = stg_b.select("isbn", "title", "author")
     u = int_u.select("user_id", "country", "city", "age")
-    rated = spread_join(stg_r.select("user_id", "isbn", "book_rating"), b, "isbn")
-    return spread_join(rated, u, "user_id").select("title", "author", "country", "city", "book_rating", "age")
+    rated = spread_join(stg_r.select("user_id", "isbn", "book_rating"), u, "user_id")
+    return spread_join(rated, b, "isbn").select("title", "author", "country", "city", "book_rating", "age")
 
 
 def mart_top_authors(stg_r: DataFrame, stg_b: DataFrame, min_ratings: int = 10) -> DataFrame:
