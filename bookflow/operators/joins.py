@@ -43,9 +43,13 @@ def canonicalize(df: DataFrame, aliases: DataFrame, col: str, raw: str = "raw_au
     )
 
 
-def spread_join(fact: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def spread_join(fact: DataFrame, parent: DataFrame, key: str, how: str = "inner", ordered: bool = False) -> DataFrame:
     """``fact.join(parent, key, how)`` for fact rows of which one key may hold a large share.
 
+    Tasks keep their parents in a hash table and let the fact rows pass, so a frequent key takes no
+    memory. With ``ordered`` they sort both instead: rows leave sorted by key, and a later shuffle
+    compresses the texts that they repeat.
+
     Adaptive execution splits the partition of such a key over several tasks and repeats its parent
     rows for these alone, but only where a shuffle feeds the join directly. Parents are mostly
     aggregates by the same key, which need no further shuffle, so the join compares the keys as
@@ -53,7 +57,8 @@ def spread_join(fact: DataFrame, parent: DataFrame, key: str, how: str = "inner"
     is a text or an integer.
     """
     same = F.concat(F.col(key)) == F.concat(F.col("_key"))
-    joined = fact.join(parent.withColumnRenamed(key, "_key"), same, how)
+    parent = parent.withColumnRenamed(key, "_key")
+    joined = fact.join(parent if ordered else parent.hint("shuffle_hash"), same, how)
     return joined.select(key, *[c for c in joined.columns if c not in (key, "_key")])
 
 

@@ -31,3 +31,10 @@ def test_frequent_key_is_spread_and_rows_match_a_plain_join(spark, shuffled_join
     assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
     largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 4000
+
+
+def test_rows_of_a_frequent_key_are_not_sorted(spark, shuffled_joins):
+    fact = spark.range(100).select((F.col("id") % 3).alias("book"), F.col("id").alias("reader"))
+    parent = spark.range(3).select(F.col("id").alias("book"), F.lit("title").alias("title"))
+    plan = spread_join(fact, parent, "book")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
