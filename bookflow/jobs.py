@@ -118,7 +118,7 @@ def fct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_book_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``mart_book_analytics`` and store it as a table with its layout; returns the stored rows."""
-    return pipeline.publish(spark, "mart_book_analytics", _models(spark, data_dir).mart_book_analytics)
+    return pipeline.publish(spark, "mart_book_analytics", _models(spark, data_dir).wide_to_store())
 
 
 def mart_book_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,9 @@ class ModelSet:
 
     @cached_property
     def int_ratings(self) -> DataFrame:
-        return self._pick("int_ratings", lambda: models.int_ratings(self.stg_ratings, self.int_books, self.int_users))
+        # Both book models hold the same ISBNs; the staged one needs no texts to tell them.
+        books = self.int_books if "int_books" in self._overrides else self.stg_books
+        return self._pick("int_ratings", lambda: models.int_ratings(self.stg_ratings, books, self.int_users))
 
     # marts
     @cached_property
@@ -120,8 +122,7 @@ class ModelSet:
 
     @cached_property
     def mart_book_analytics(self) -> DataFrame:
-        return self._pick("mart_book_analytics",
-                          lambda: models.mart_book_analytics(self.fct_ratings, self.dim_books, self.dim_users))
+        return self._pick("mart_book_analytics", self._wide)
 
     @cached_property
     def mart_book_geography(self) -> DataFrame:
@@ -137,11 +138,20 @@ class ModelSet:
         return self._pick("mart_final_book_analytics",
                           lambda: models.mart_final_book_analytics(self._wide_for_reuse()))
 
+    def wide_to_store(self) -> DataFrame:
+        """``mart_book_analytics`` with the rows of a book together, which makes storing them cheaper."""
+        return self._pick("mart_book_analytics", lambda: self._wide(ordered=True))
+
+    def _wide(self, ordered: bool = False) -> DataFrame:
+        if self._overrides.keys() & {"int_books", "int_users", "int_ratings", "dim_books", "dim_users", "fct_ratings"}:
+            return models.mart_book_analytics(self.fct_ratings, self.dim_books, self.dim_users)
+        return models.mart_from_staged_ratings(self.stg_ratings, self.dim_books, self.dim_users, ordered)
+
     def _wide_for_reuse(self) -> DataFrame:
         """The wide table for a consumer that reads it twice: a stored table as it is, a
         lazily built one written to the checkpoint folder and read back, so it is computed once
         and holds no executor memory."""
-        wide = self.mart_book_analytics
+        wide = self.wide_to_store()
         if "mart_book_analytics" in self._overrides:
             return wide
         checkpoint_root(wide.sparkSession)

@@ -136,16 +136,27 @@ def fct_ratings(int_r: DataFrame) -> DataFrame:
 
 # ---- marts -----------------------------------------------------------------------------
 
-def mart_book_analytics(fct: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
-    """Each fact row with its book and reader attributes (left joins keep every fact row).
-
-    Books, whose texts are long, join last: rows are shuffled for the readers without them, and
-    leave sorted by book, so that later shuffles compress the repeated texts."""
+def _with_attributes(ratings: DataFrame, books: DataFrame, users: DataFrame, how: str, ordered: bool) -> DataFrame:
+    """Books, whose texts are long, join last: rows are shuffled for the readers without them."""
     b = books.select("isbn", "title", "author", "publisher", "release_year", "book_age_category",
                      "book_format", "book_poster")
     u = users.select("user_id", "age_group", "country", "city", "is_full_profile")
-    wide = spread_join(spread_join(fct, u, "user_id", "left"), b, "isbn", "left")
-    return wide.select(*MART_BOOK_ANALYTICS_COLUMNS)
+    return spread_join(spread_join(ratings, u, "user_id", how), b, "isbn", how, ordered)
+
+
+def mart_book_analytics(fct: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
+    """Each fact row with its book and reader attributes (left joins keep every fact row)."""
+    return _with_attributes(fct, books, users, "left", ordered=True).select(*MART_BOOK_ANALYTICS_COLUMNS)
+
+
+def mart_from_staged_ratings(stg_r: DataFrame, books: DataFrame, users: DataFrame, ordered: bool = False) -> DataFrame:
+    """``mart_book_analytics`` of the fact that ``stg_r`` and the same books and readers give.
+
+    A join that looks up a rating's book also shows whether it exists, so the ratings are
+    shuffled once per parent, not once to check it and again to read it. ``ordered`` suits rows that
+    are stored, see ``spread_join``."""
+    wide = _with_attributes(explicit_ratings(stg_r), books, users, "inner", ordered)
+    return wide.withColumn("rating_sentiment", rating_sentiment(F.col("book_rating"))).select(*MART_BOOK_ANALYTICS_COLUMNS)
 
 
 def mart_book_geography(stg_r: DataFrame, stg_b: DataFrame, int_u: DataFrame) -> DataFrame:
