@@ -9,6 +9,7 @@ recomputes the current round.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -151,44 +152,65 @@ def author_alias_closure(aliases: DataFrame) -> DataFrame:
 
 # ---- regularised biases, prediction and recommendation -----------------------------------
 
-def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-5, max_rounds: int = 200,
-               reg_user: float | None = -1.0, checkpoint_every: int = 5):
-    """Global mean ``mu`` and offsets ``b_u``, ``b_i`` minimising
-    ``sum (r - mu - b_u - b_i)^2 + reg_user * sum b_u^2 + reg * sum b_i^2``.
+def _fit(ratings: DataFrame, reg: float, reg_users: Sequence[float | None], tol: float = 1e-5, max_rounds: int = 200,
+         checkpoint_every: int = 5) -> tuple[float, DataFrame, DataFrame]:
+    """The fit of ``fit_biases`` for several reader regularisations at once, with columns ``b_u0, b_u1, ...``
+    and ``b_i0, b_i1, ...`` in their order.
 
-    ``reg_user`` defaults to ``reg``; ``None`` fits no reader offsets (all zero). Exact
-    block coordinate descent: each round solves every reader offset given the book
-    offsets, then every book offset given the reader offsets, as grouped sums. Returns
-    ``(mu, user_bias, book_bias)`` with columns (user_id, b_u) and (isbn, b_i).
-    """
-    reg_u = reg if reg_user is not None and reg_user < 0 else reg_user
+    The ratings are kept twice, dealt out by reader and by book, so a round shuffles sums alone."""
     rated = _checkpoint(ratings.select("user_id", "isbn", "book_rating"))
     mu = rated.agg(F.avg("book_rating")).first()[0]
-    res = rated.select("user_id", "isbn", (F.col("book_rating") - F.lit(mu)).alias("res"))
-
-    def users_given(book_b: DataFrame) -> DataFrame:
-        if reg_u is None:
-            return res.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
-        return res.join(book_b, "isbn").groupBy("user_id").agg(
-            (F.sum(F.col("res") - F.col("b_i")) / (F.lit(reg_u) + _n())).alias("b_u"))
-
-    book_b = res.select("isbn").distinct().withColumn("b_i", F.lit(0.0))
+    fits, res = range(len(reg_users)), F.col("book_rating") - F.lit(mu)
+
+    def offsets(rows: DataFrame, key: str, name: str, other: str, regs: Sequence[float | None]) -> DataFrame:
+        return rows.groupBy(key).agg(*[
+            (F.lit(0.0) if regs[j] is None else F.sum(res - F.col(f"{other}{j}")) / (F.lit(regs[j]) + _n())).alias(f"{name}{j}")
+            for j in fits])
+
+    def zeros(key: str, name: str) -> DataFrame:
+        return rated.select(key).distinct().select(key, *[F.lit(0.0).alias(f"{name}{j}") for j in fits])
+
+    if all(r is None for r in reg_users):
+        known = rated.where("user_id IS NOT NULL").select("*", *[F.lit(0.0).alias(f"b_u{j}") for j in fits])
+        return mu, _checkpoint(zeros("user_id", "b_u")), _checkpoint(offsets(known, "isbn", "b_i", "b_u", [reg] * len(fits)))
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_user, by_book = (rated.repartition(parts, key).persist() for key in ("user_id", "isbn"))
+    book_b = zeros("isbn", "b_i")
     for round_no in range(1, max_rounds + 1):
-        user_b = users_given(book_b)
-        new_b = res.join(user_b, "user_id").groupBy("isbn").agg(
-            (F.sum(F.col("res") - F.col("b_u")) / (F.lit(reg) + _n())).alias("b_i"))
+        user_b = offsets(by_book.join(book_b, "isbn"), "user_id", "b_u", "b_i", reg_users)
+        new_b = offsets(by_user.join(user_b, "user_id"), "isbn", "b_i", "b_u", [reg] * len(fits))
         # Cached rounds are cheap to reuse; every few rounds the state is written to the
         # reliable checkpoint folder so lineage (and recomputation after a loss) stays short.
         new_b = _checkpoint(new_b) if round_no % checkpoint_every == 0 else new_b.persist()
-        delta = new_b.join(book_b.withColumnRenamed("b_i", "old"), "isbn").agg(
-            F.max(F.abs(F.col("b_i") - F.col("old")))).first()[0]
+        old = book_b.select("isbn", *[F.col(f"b_i{j}").alias(f"old{j}") for j in fits])
+        moved = [F.abs(F.col(f"b_i{j}") - F.col(f"old{j}")) for j in fits]
+        delta = new_b.join(old, "isbn").agg(F.max(F.greatest(*moved, F.lit(0.0)))).first()[0]
         book_b.unpersist()
         book_b = new_b
-        if reg_u is None or delta is None or delta < tol:
+        if delta is None or delta < tol:
             break
     else:
         raise RuntimeError(f"offsets still move by {delta} after {max_rounds} rounds")
-    return mu, _checkpoint(users_given(book_b)), _checkpoint(book_b)
+    user_b = _checkpoint(offsets(by_book.join(book_b, "isbn"), "user_id", "b_u", "b_i", reg_users))
+    fitted = mu, user_b, _checkpoint(book_b)
+    for kept in (by_user, by_book, book_b):
+        kept.unpersist()
+    return fitted
+
+
+def fit_biases(ratings: DataFrame, reg: float = 10.0, tol: float = 1e-5, max_rounds: int = 200,
+               reg_user: float | None = -1.0, checkpoint_every: int = 5):
+    """Global mean ``mu`` and offsets ``b_u``, ``b_i`` minimising
+    ``sum (r - mu - b_u - b_i)^2 + reg_user * sum b_u^2 + reg * sum b_i^2``.
+
+    ``reg_user`` defaults to ``reg``; ``None`` fits no reader offsets (all zero). Exact
+    block coordinate descent: each round solves every reader offset given the book
+    offsets, then every book offset given the reader offsets, as grouped sums. Returns
+    ``(mu, user_bias, book_bias)`` with columns (user_id, b_u) and (isbn, b_i).
+    """
+    reg_u = reg if reg_user is not None and reg_user < 0 else reg_user
+    mu, user_b, book_b = _fit(ratings, reg, [reg_u], tol, max_rounds, checkpoint_every)
+    return mu, user_b.withColumnRenamed("b_u0", "b_u"), book_b.withColumnRenamed("b_i0", "b_i")
 
 
 def rating_baseline_biases(fct: DataFrame, reg: float = 10.0) -> DataFrame:
@@ -211,10 +233,13 @@ def _clamp(c: Column, lo: float = 1.0, hi: float = 10.0) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
+def _predicted(mu: float, user_offset: str, book_offset: str) -> Column:
+    return _clamp(F.lit(mu) + F.coalesce(user_offset, F.lit(0.0)) + F.coalesce(book_offset, F.lit(0.0)))
+
+
 def _score(test: DataFrame, mu: float, user_b: DataFrame, book_b: DataFrame) -> DataFrame:
     scored = test.join(user_b, "user_id", "left").join(book_b, "isbn", "left")
-    pred = F.lit(mu) + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_i", F.lit(0.0))
-    return scored.select("user_id", "isbn", "book_rating", _clamp(pred).alias("prediction"))
+    return scored.select("user_id", "isbn", "book_rating", _predicted(mu, "b_u", "b_i").alias("prediction"))
 
 
 def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100.0, None)):
@@ -223,11 +248,12 @@ def choose_reader_reg(train: DataFrame, reg: float = 10.0, candidates=(10.0, 100
     evaluated on books the model has not seen. ``None`` (no reader offsets) wins ties.
     Every candidate is fitted to the tolerance of the final model."""
     inner_val = F.substring(F.col("isbn"), -1, 1).isin("1", "6")
-    fit_part, val_part = train.where(~inner_val), train.where(inner_val)
+    mu, user_b, book_b = _fit(train.where(~inner_val), reg, candidates)
+    scored = train.where(inner_val).join(user_b, "user_id", "left").join(book_b, "isbn", "left")
+    errors = scored.agg(*[F.sqrt(F.avg((_predicted(mu, f"b_u{j}", f"b_i{j}") - F.col("book_rating")) ** 2))
+                          for j in range(len(candidates))]).first()
     best, best_err = None, None
-    for cand in candidates:
-        mu, user_b, book_b = fit_biases(fit_part, reg, reg_user=cand)
-        err = rmse(_score(val_part, mu, user_b, book_b))
+    for cand, err in zip(candidates, errors):
         if err is not None and (best_err is None or err < best_err - 1e-12):
             best, best_err = cand, err
     return best

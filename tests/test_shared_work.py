@@ -30,3 +30,16 @@ def test_mart_reads_each_parent_once(model_set):
     assert wide.columns == plain.columns
     assert sorted(map(str, wide.collect())) == sorted(map(str, plain.collect())) and wide.count() > 0
     assert "LeftSemi" not in wide._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_offsets_of_several_regularisations_equal_single_fits(spark):
+    ratings = spark.createDataFrame([(u, f"b{(u * 7 + j * 3) % 11}", 1 + (u * j) % 10) for u in range(20) for j in range(5)],
+                                    "user_id bigint, isbn string, book_rating bigint")
+    regs = (10.0, 100.0, None)
+    mu, users, books = A._fit(ratings, 10.0, regs)
+    for j, reg in enumerate(regs):
+        alone = A.fit_biases(ratings, 10.0, reg_user=reg)
+        assert alone[0] == mu
+        for together, single, key, name in ((users, alone[1], "user_id", "b_u"), (books, alone[2], "isbn", "b_i")):
+            got, want = ({r[key]: r[c] for r in df.collect()} for df, c in ((together, f"{name}{j}"), (single, name)))
+            assert got == pytest.approx(want, abs=1e-4)
