@@ -56,12 +56,14 @@ def export_anonymous_ratings(fct_ratings: DataFrame, int_users: DataFrame, path:
     the export is written, so that tasks that run again use the same ids, and removed afterwards.
     """
     spark = fct_ratings.sparkSession
-    readers = int_users.select("user_id", *TRAITS).join(fct_ratings.select("user_id").distinct(), "user_id", "left_semi")
     ids = f"{checkpoint_root(spark)}/reader-ids-{uuid.uuid4()}"
+    # Both are read more than once, and building the fact costs more than all that follows.
+    ratings = fct_ratings.select("user_id", "isbn", "book_rating").checkpoint()
+    readers = int_users.select("user_id", *TRAITS).join(ratings.select("user_id").distinct(), "user_id", "left_semi").checkpoint()
     try:
         shared_traits(readers, k).withColumn("reader", random_id.asNondeterministic()("user_id")).write.parquet(ids)
         known = spark.read.parquet(ids)
-        rows = spread_join(fct_ratings.select("user_id", "isbn", "book_rating"), known, "user_id")
+        rows = spread_join(ratings, known, "user_id")
         # Sorted by the random ids, since the order of rows could tell readers apart too.
         return parquet_sink(rows.select("reader", "isbn", "book_rating", *TRAITS).repartitionByRange("reader", "isbn")
                             .sortWithinPartitions("reader", "isbn"), path)

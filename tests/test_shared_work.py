@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookflow.plans import analytics as A
 from bookflow.plans import models
+from bookflow.plans.anonymous import export_anonymous_ratings
 from bookflow.plans.build import ModelSet
 from bookflow.sources.raw import RAW_SCHEMAS, RawTables
 
@@ -43,3 +45,18 @@ def test_offsets_of_several_regularisations_equal_single_fits(spark):
         for together, single, key, name in ((users, alone[1], "user_id", "b_u"), (books, alone[2], "isbn", "b_i")):
             got, want = ({r[key]: r[c] for r in df.collect()} for df, c in ((together, f"{name}{j}"), (single, name)))
             assert got == pytest.approx(want, abs=1e-4)
+
+
+def test_export_builds_the_fact_once(spark, tmp_path):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(isbn):
+        built.add(1)
+        return isbn
+
+    fct = spark.range(60).select((F.col("id") % 20).alias("user_id"), counted.asNondeterministic()(F.col("id").cast("string")).alias("isbn"),
+                                 F.lit(5).cast("bigint").alias("book_rating"))
+    users = spark.range(20).select(F.col("id").alias("user_id"), *[F.lit("x").alias(c) for c in ("country", "region", "city", "age_group")])
+    path = export_anonymous_ratings(fct, users, str(tmp_path / "export"))
+    assert spark.read.parquet(path).count() == 60 and built.value == 60
