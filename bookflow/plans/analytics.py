@@ -342,29 +342,37 @@ def _common_readers(readers: DataFrame, least: int, exact_below: int | None = No
     need not be paired. Then the readers left out are looked up for the pairs that met. Pairs
     that share ``exact_below`` or more of the rest are spared that and get the middle of what is
     possible, at most ``least - 1`` off.
+
+    Books go by numbers until the end, as pairs are many and ISBNs several times as wide.
     """
-    popular = readers.groupBy("isbn").agg(_n().alias("n")).where(F.col("n") >= least).select("isbn")
-    readers = _checkpoint(readers.join(popular, "isbn", "left_semi"))
+    popular = readers.groupBy("isbn").agg(_n().alias("n")).where(F.col("n") >= least)
+    popular = _checkpoint(popular.select("isbn", F.monotonically_increasing_id().alias("book")))
+    readers = _checkpoint(readers.join(popular, "isbn").select("book", "user_id"))
     active = readers.groupBy("user_id").agg(_n().alias("books"))
     # One order of readers for all books, or similar books could leave out different ones.
-    most_active = F.row_number().over(Window.partitionBy("isbn").orderBy(F.col("books").desc(), "user_id"))
+    most_active = F.row_number().over(Window.partitionBy("book").orderBy(F.col("books").desc(), "user_id"))
     aside = _checkpoint(readers.join(active, "user_id").withColumn("place", most_active).where(F.col("place") < least)
-                        .select("isbn", "user_id"))
-    rest = _checkpoint(readers.join(aside, ["isbn", "user_id"], "left_anti"))
+                        .select("book", "user_id"))
+    rest = _checkpoint(readers.join(aside, ["book", "user_id"], "left_anti"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("isbn").alias(f"isbn_{name}"), "user_id")
+        return rows.select(F.col("book").alias(f"book_{name}"), "user_id")
+
+    def named(pairs: DataFrame) -> DataFrame:
+        for name in ("a", "b"):
+            pairs = pairs.join(popular.select(F.col("isbn").alias(f"_{name}"), F.col("book").alias(f"book_{name}")), f"book_{name}")
+        return pairs.select(F.least("_a", "_b").alias("isbn_a"), F.greatest("_a", "_b").alias("isbn_b"), "common")
 
-    pair = ["isbn_a", "isbn_b"]
-    met = _checkpoint(side(rest, "a").join(side(rest, "b"), "user_id").where("isbn_a < isbn_b").groupBy(*pair).agg(_n().alias("common")))
+    pair = ["book_a", "book_b"]
+    met = _checkpoint(side(rest, "a").join(side(rest, "b"), "user_id").where("book_a < book_b").groupBy(*pair).agg(_n().alias("common")))
     few = met if exact_below is None else met.where(F.col("common") < exact_below)
-    left_out = (few.select(*pair).join(side(aside, "a"), "isbn_a").join(side(readers, "b"), ["isbn_b", "user_id"], "left_semi")
-                .unionByName(few.select(*pair).join(side(aside, "b"), "isbn_b").join(side(rest, "a"), ["isbn_a", "user_id"], "left_semi")))
+    left_out = (few.select(*pair).join(side(aside, "a"), "book_a").join(side(readers, "b"), ["book_b", "user_id"], "left_semi")
+                .unionByName(few.select(*pair).join(side(aside, "b"), "book_b").join(side(rest, "a"), ["book_a", "user_id"], "left_semi")))
     exact = (few.unionByName(left_out.select(*pair, F.lit(1).cast("bigint").alias("common")))
              .groupBy(*pair).agg(F.sum("common").alias("common")).where(F.col("common") >= least))
     if exact_below is None:
-        return exact
-    return exact.unionByName(met.where(F.col("common") >= exact_below).withColumn("common", F.col("common") + least - 1))
+        return named(exact)
+    return named(exact.unionByName(met.where(F.col("common") >= exact_below).withColumn("common", F.col("common") + least - 1)))
 
 
 def _readers(fct: DataFrame) -> DataFrame:

@@ -60,3 +60,11 @@ def test_export_builds_the_fact_once(spark, tmp_path):
     users = spark.range(20).select(F.col("id").alias("user_id"), *[F.lit("x").alias(c) for c in ("country", "region", "city", "age_group")])
     path = export_anonymous_ratings(fct, users, str(tmp_path / "export"))
     assert spark.read.parquet(path).count() == 60 and built.value == 60
+
+
+def test_pairs_of_books_are_kept_without_their_isbns(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(A, "_checkpoint", lambda df: kept.append(df.columns) or df.checkpoint())
+    fct = spark.createDataFrame([(u, isbn) for u in range(6) for isbn in ("b", "a", f"own{u}")], "user_id bigint, isbn string")
+    assert [tuple(r) for r in A.co_rated_book_pairs(fct).collect()] == [("a", "b", 6, 1.0)]
+    assert any("common" in columns for columns in kept) and not any("isbn_a" in columns for columns in kept)
