@@ -99,9 +99,12 @@ def clean_users(raw: DataFrame, lookup: DataFrame, as_of: dt.datetime) -> DataFr
 
 def clean_ratings(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per exact raw (user_id, ISBN) pair, NULL equal to NULL, with the least
-    rating of the pair (NULL only if all are NULL). Zeros and orphans stay."""
+    rating of the pair (NULL only if all are NULL). Zeros and orphans stay.
+
+    Pairs hardly ever repeat, so rows are dealt out before they are grouped: a task that reads a
+    large file would otherwise hold nearly all of its pairs to combine very few."""
     return (
-        raw.groupBy("user_id", "ISBN")
+        raw.repartition("user_id", "ISBN").groupBy("user_id", "ISBN")
         .agg(F.min("book_rating").alias("book_rating"))
         .select("user_id", F.col("ISBN").alias("isbn"), "book_rating", F.lit(as_of).alias("ingested_at"))
     )

@@ -68,3 +68,8 @@ def test_pairs_of_books_are_kept_without_their_isbns(spark, monkeypatch):
     fct = spark.createDataFrame([(u, isbn) for u in range(6) for isbn in ("b", "a", f"own{u}")], "user_id bigint, isbn string")
     assert [tuple(r) for r in A.co_rated_book_pairs(fct).collect()] == [("a", "b", 6, 1.0)]
     assert any("common" in columns for columns in kept) and not any("isbn_a" in columns for columns in kept)
+
+
+def test_rating_pairs_are_dealt_out_before_they_are_grouped(model_set):
+    plan = model_set.clean_ratings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
