@@ -22,6 +22,8 @@ def depends_on(model: str, source: str) -> bool:
 
 
 def _counts(models: ModelSet, checks: list[q.Check]) -> DataFrame:
+    # Ratings are matched with their books and readers once, not once per check of what follows from them.
+    models = models.with_models(int_ratings=models.int_ratings.checkpoint())
     needed = {c.model for c in checks} | {c.parent for c in checks if c.parent}
     return q.failing_rows({name: models.model(name) for name in needed}, checks)
 
@@ -45,7 +47,8 @@ def recheck_after_updates(spark: SparkSession, models: ModelSet, updates: DataFr
     checkpoint_root(spark)
     checks = catalogue_checks(models.as_of)
     # Read by the checks of both states.
-    models = models.with_models(stg_books=models.stg_books.checkpoint(), stg_users=models.stg_users.checkpoint())
+    models = models.with_models(stg_books=models.stg_books.checkpoint(), stg_users=models.stg_users.checkpoint(),
+                                stg_ratings=models.stg_ratings.checkpoint())
     models = models.with_models(int_books=models.int_books.checkpoint())
     again = [c for c in checks if depends_on(c.model, "stg_ratings")]
     for c in again:
@@ -54,7 +57,7 @@ def recheck_after_updates(spark: SparkSession, models: ModelSet, updates: DataFr
 
     write_table(_counts(models, checks), BEFORE_TABLE)
     before = spark.table(BEFORE_TABLE)
-    removed, added = (_counts(models.with_models(stg_ratings=part), again) for part in changed_ratings(models, updates))
+    removed, added = (_counts(models.with_models(stg_ratings=part.checkpoint()), again) for part in changed_ratings(models, updates))
     after = before.unionByName(added).unionByName(removed.withColumn("rows", -F.col("rows")))
     write_table(after.groupBy(*q.CHECK_COLUMNS, "value").agg(F.sum("rows").alias("rows")), AFTER_TABLE)
 

@@ -9,6 +9,7 @@ from bookflow.plans import analytics as A
 from bookflow.plans import models
 from bookflow.plans.anonymous import export_anonymous_ratings
 from bookflow.plans.build import ModelSet
+from bookflow.plans.rechecks import recheck_after_updates
 from bookflow.sources.raw import RAW_SCHEMAS, RawTables
 
 AS_OF = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
@@ -73,3 +74,17 @@ def test_pairs_of_books_are_kept_without_their_isbns(spark, monkeypatch):
 def test_rating_pairs_are_dealt_out_before_they_are_grouped(model_set):
     plan = model_set.clean_ratings._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_checks_before_and_after_updates_build_the_ratings_once(spark, model_set):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(isbn):
+        built.add(1)
+        return isbn
+
+    rows = model_set.stg_ratings.count()
+    ratings = model_set.stg_ratings.withColumn("isbn", counted.asNondeterministic()("isbn"))
+    report = recheck_after_updates(spark, model_set.with_models(stg_ratings=ratings), model_set.raw.rating_updates)
+    assert report.count() == 31 and built.value == rows
