@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bookflow.config import checkpoint_root
+from bookflow.operators.joins import spread_join
 from bookflow.operators.ranking import global_rank
 from bookflow.operators.sketches import estimated_jaccard, lsh_candidates, minhash_signatures
 
@@ -167,6 +168,10 @@ def _fit(ratings: DataFrame, reg: float, reg_users: Sequence[float | None], tol:
             (F.lit(0.0) if regs[j] is None else F.sum(res - F.col(f"{other}{j}")) / (F.lit(regs[j]) + _n())).alias(f"{name}{j}")
             for j in fits])
 
+    def with_offsets(rows: DataFrame, offset: DataFrame, key: str) -> DataFrame:
+        # Tasks look offsets up in a hash table, as a merge join would sort all ratings again in every round.
+        return rows.join(offset.hint("shuffle_hash"), key)
+
     def zeros(key: str, name: str) -> DataFrame:
         return rated.select(key).distinct().select(key, *[F.lit(0.0).alias(f"{name}{j}") for j in fits])
 
@@ -177,8 +182,8 @@ def _fit(ratings: DataFrame, reg: float, reg_users: Sequence[float | None], tol:
     by_user, by_book = (rated.repartition(parts, key).persist() for key in ("user_id", "isbn"))
     book_b = zeros("isbn", "b_i")
     for round_no in range(1, max_rounds + 1):
-        user_b = offsets(by_book.join(book_b, "isbn"), "user_id", "b_u", "b_i", reg_users)
-        new_b = offsets(by_user.join(user_b, "user_id"), "isbn", "b_i", "b_u", [reg] * len(fits))
+        user_b = offsets(with_offsets(by_book, book_b, "isbn"), "user_id", "b_u", "b_i", reg_users)
+        new_b = offsets(with_offsets(by_user, user_b, "user_id"), "isbn", "b_i", "b_u", [reg] * len(fits))
         # Cached rounds are cheap to reuse; every few rounds the state is written to the
         # reliable checkpoint folder so lineage (and recomputation after a loss) stays short.
         new_b = _checkpoint(new_b) if round_no % checkpoint_every == 0 else new_b.persist()
@@ -191,7 +196,7 @@ def _fit(ratings: DataFrame, reg: float, reg_users: Sequence[float | None], tol:
             break
     else:
         raise RuntimeError(f"offsets still move by {delta} after {max_rounds} rounds")
-    user_b = _checkpoint(offsets(by_book.join(book_b, "isbn"), "user_id", "b_u", "b_i", reg_users))
+    user_b = _checkpoint(offsets(with_offsets(by_book, book_b, "isbn"), "user_id", "b_u", "b_i", reg_users))
     fitted = mu, user_b, _checkpoint(book_b)
     for kept in (by_user, by_book, book_b):
         kept.unpersist()
@@ -288,25 +293,42 @@ def recommend_books(fct: DataFrame, books: DataFrame, k: int = 10, reg: float =
     """Top ``k`` unread catalogue books per reader by predicted rating under the bias model.
 
     The predicted rating ``mu + b_u + b_i`` orders a reader's candidates by ``b_i`` alone,
-    so every reader shares one global book ranking. A reader's top ``k`` unread books lie
-    within the first ``k + n_u`` ranks (``n_u`` = books the reader rated), so each reader
-    emits ``k + n_u`` candidate ranks: work linear in the ratings, with no pairing of all
-    readers with all books.
+    so every reader shares one global book ranking. A reader's top ``k`` unread books are the
+    first ``k`` ranks missing among the ranks of the books read, see ``_first_unread``: no
+    reader is paired with more than ``k`` books.
     """
     fct = _checkpoint(fct.select("user_id", "isbn", "book_rating"))
     mu, user_b, book_b = fit_biases(fct, reg, reg_user=choose_reader_reg(fct, reg))
     catalogue = books.select("isbn").distinct().join(book_b, "isbn", "left").select(
         "isbn", F.coalesce("b_i", F.lit(0.0)).alias("b_i"))
     ranked = _checkpoint(global_rank(_checkpoint(catalogue), [F.col("b_i").desc(), F.col("isbn").asc()]))
-    read = fct.select("user_id", "isbn").distinct()
-    read_counts = read.groupBy("user_id").agg(_n().alias("n_u"))
-    wanted = read_counts.select("user_id", F.explode(F.sequence(F.lit(1), F.col("n_u") + k)).alias("grank"))
-    candidates = wanted.join(ranked, "grank").join(read, ["user_id", "isbn"], "left_anti")
-    scored = candidates.join(user_b, "user_id", "left").withColumn(
-        "score", _clamp(F.lit(mu) + F.coalesce("b_u", F.lit(0.0)) + F.col("b_i")))
-    w = Window.partitionBy("user_id").orderBy(F.col("grank").asc())
-    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "isbn", "score")
+    read = spread_join(fct.select("user_id", "isbn"), ranked.select("isbn", "grank"), "isbn", "left").select("user_id", "grank")
+    unread = _first_unread(read, k).join(user_b, "user_id", "left")
+    top = spread_join(unread, ranked, "grank")
+    score = _clamp(F.lit(mu) + F.coalesce("b_u", F.lit(0.0)) + F.col("b_i"))
+    return top.select("user_id", "rank", "isbn", score.alias("score"))
+
+
+def _first_unread(read: DataFrame, k: int) -> DataFrame:
+    """``user_id, grank, rank``: the ``k`` least ranks from 1 on that a reader's rows ``(user_id, grank)`` lack.
+
+    Below the i-th of a reader's ranks r, ``r - i`` are missing, so each gap between two neighbours
+    tells which of the first ``k`` it holds. Ranks may repeat; rows without rank have only their reader.
+    """
+    of_reader = Window.partitionBy("user_id").orderBy(F.col("grank").asc_nulls_last())
+    # Ranks up to here, none for readers of unranked books alone.
+    placed = read.select("user_id", "grank", F.lead("grank").over(of_reader).alias("_next"), F.row_number().over(of_reader).alias("_row"),
+                         F.when(F.col("grank").isNotNull(), F.dense_rank().over(of_reader)).otherwise(0).alias("_below"))
+
+    def gap(after: Column, before: Column, below: Column) -> Column:
+        last = F.least(before - 1, below + k)
+        return F.when(last > after, F.transform(F.sequence(after + 1, last), lambda g: F.struct(g.alias("grank"), (g - below).cast("int").alias("rank"))))
+
+    none = F.lit(0).cast("bigint")
+    first = F.when(F.col("_row") == 1, gap(none, F.coalesce("grank", F.lit(k + 1)), none))
+    later = F.when(F.col("grank").isNotNull(), gap(F.col("grank"), F.coalesce("_next", F.col("grank") + k + 1), F.col("_below").cast("bigint")))
+    empty = F.array().cast("array<struct<grank:bigint,rank:int>>")
+    return placed.select("user_id", F.inline(F.concat(F.coalesce(first, empty), F.coalesce(later, empty))))
 
 
 # ---- books with overlapping readers ------------------------------------------------------

@@ -88,3 +88,11 @@ def test_checks_before_and_after_updates_build_the_ratings_once(spark, model_set
     ratings = model_set.stg_ratings.withColumn("isbn", counted.asNondeterministic()("isbn"))
     report = recheck_after_updates(spark, model_set.with_models(stg_ratings=ratings), model_set.raw.rating_updates)
     assert report.count() == 31 and built.value == rows
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_first_unread_ranks_are_those_missing(spark, k):
+    read = {1: [1, 2, 5], 2: [4, 4, 9], 3: [None], 4: [2, None, 3], 5: [1, 2, 3, 3]}
+    rows = spark.createDataFrame([(u, g) for u, ranks in read.items() for g in ranks], "user_id bigint, grank bigint")
+    want = [(u, g, i + 1) for u, ranks in read.items() for i, g in enumerate([g for g in range(1, 20) if g not in ranks][:k])]
+    assert sorted(map(tuple, A._first_unread(rows, k).select("user_id", "grank", "rank").collect())) == want
