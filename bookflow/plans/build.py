@@ -2,7 +2,7 @@
 
 ``ModelSet`` builds each model lazily and once; reading an attribute returns the model's
 DataFrame. Little runs until an action, so a report that needs one mart plans only the
-models it depends on; ``mart_final_book_analytics`` first stores the wide table it reads twice.
+models it depends on; ``mart_final_book_analytics`` first stores the ratings and books that it reads more than once.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ MODEL_INPUTS: dict[str, tuple[str, ...]] = {
     "mart_top_authors": ("stg_ratings", "stg_books"),
     "mart_final_book_analytics": ("fct_ratings", "dim_books", "dim_users"),
 }
+# Models from which the wide table is joined when one of them is given.
+WIDE_INPUTS = {"int_books", "int_users", "int_ratings", "dim_books", "dim_users", "fct_ratings"}
 
 
 class ModelSet:
@@ -135,27 +137,29 @@ class ModelSet:
 
     @cached_property
     def mart_final_book_analytics(self) -> DataFrame:
-        return self._pick("mart_final_book_analytics",
-                          lambda: models.mart_final_book_analytics(self._wide_for_reuse()))
+        return self._pick("mart_final_book_analytics", self._final)
 
     def wide_to_store(self) -> DataFrame:
         """``mart_book_analytics`` with the rows of a book together, which makes storing them cheaper."""
         return self._pick("mart_book_analytics", lambda: self._wide(ordered=True))
 
     def _wide(self, ordered: bool = False) -> DataFrame:
-        if self._overrides.keys() & {"int_books", "int_users", "int_ratings", "dim_books", "dim_users", "fct_ratings"}:
+        if self._overrides.keys() & WIDE_INPUTS:
             return models.mart_book_analytics(self.fct_ratings, self.dim_books, self.dim_users)
         return models.mart_from_staged_ratings(self.stg_ratings, self.dim_books, self.dim_users, ordered)
 
-    def _wide_for_reuse(self) -> DataFrame:
-        """The wide table for a consumer that reads it twice: a stored table as it is, a
-        lazily built one written to the checkpoint folder and read back, so it is computed once
-        and holds no executor memory."""
-        wide = self.wide_to_store()
+    def _final(self) -> DataFrame:
+        """The final mart from a given wide table or, if all is built here, from the ratings themselves.
+
+        What is read more than once is written to the checkpoint folder, so it is computed once and
+        holds no executor memory."""
+        checkpoint_root(self.raw.ratings.sparkSession)
         if "mart_book_analytics" in self._overrides:
-            return wide
-        checkpoint_root(wide.sparkSession)
-        return wide.checkpoint()
+            return models.mart_final_book_analytics(self.mart_book_analytics)
+        if self._overrides.keys() & WIDE_INPUTS:
+            return models.mart_final_book_analytics(self._wide().checkpoint())
+        rated = models.with_readers(models.explicit_ratings(self.stg_ratings), self.dim_users, ordered=True).checkpoint()
+        return models.mart_final_from_rated(rated, models.rated_books(rated, self.dim_books).checkpoint())
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookflow.config import as_of_year
@@ -24,7 +24,7 @@ from bookflow.functions.bands import (
 from bookflow.functions.casts import null_invalid, round_half_up_mean, years_since
 from bookflow.functions.text import compact_initials, trim_ascii_ws
 from bookflow.operators.dedupe import least_per_key
-from bookflow.operators.joins import canonicalize, enforce_references, join_null_safe, spread_join
+from bookflow.operators.joins import canonicalize, enforce_references, join_null_safe, measured, spread_join
 
 MIN_RELEASE_YEAR = 1300
 MIN_AGE, MAX_AGE = 5, 100
@@ -136,12 +136,17 @@ def fct_ratings(int_r: DataFrame) -> DataFrame:
 
 # ---- marts -----------------------------------------------------------------------------
 
+BOOK_ATTRIBUTES = ["title", "author", "publisher", "release_year", "book_age_category", "book_format", "book_poster"]
+
+
+def with_readers(ratings: DataFrame, users: DataFrame, how: str = "inner", ordered: bool = False) -> DataFrame:
+    """Ratings with the attributes of their readers that the wide marts show."""
+    return spread_join(ratings, users.select("user_id", "age_group", "country", "city", "is_full_profile"), "user_id", how, ordered)
+
+
 def _with_attributes(ratings: DataFrame, books: DataFrame, users: DataFrame, how: str, ordered: bool) -> DataFrame:
     """Books, whose texts are long, join last: rows are shuffled for the readers without them."""
-    b = books.select("isbn", "title", "author", "publisher", "release_year", "book_age_category",
-                     "book_format", "book_poster")
-    u = users.select("user_id", "age_group", "country", "city", "is_full_profile")
-    return spread_join(spread_join(ratings, u, "user_id", how), b, "isbn", how, ordered)
+    return spread_join(with_readers(ratings, users, how, ordered), books.select("isbn", *BOOK_ATTRIBUTES), "isbn", how, ordered)
 
 
 def mart_book_analytics(fct: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
@@ -226,11 +231,49 @@ def mart_final_book_analytics(wide: DataFrame) -> DataFrame:
     per_key = join_null_safe(per_key, by_author, ["author"])
     per_key = join_null_safe(per_key, by_country, ["country"])
 
-    out = join_null_safe(base, per_key, keys)
-    return out.select(
-        *base.columns,
+    return _final_columns(join_null_safe(base, per_key, keys))
+
+
+def _final_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "user_id", "isbn", "book_rating", "rating_sentiment", "ingested_at", "title", "author",
+        "publisher", "release_year", "book_age_category", "book_format", "book_poster", "age_group",
+        "country", "city", "is_full_profile",
         "ratings_count_country", "avg_rating_country", "ratings_count_global", "avg_rating_global",
         popularity_category(F.col("ratings_count_global")).alias("popularity_category"),
         avg_rating_category(F.col("avg_rating_global")).alias("avg_rating_category"),
         "author_avg_rating", "author_total_ratings", "country_avg_rating", "country_total_ratings",
     )
+
+
+def rated_books(rated: DataFrame, books: DataFrame) -> DataFrame:
+    """Books with ratings: their attributes, count ``_n`` and sum ``_s`` of their ratings, ``_cells`` with the
+    same per reader country, and ``_copies``, the rows that the book has. ``rated`` holds ratings with their readers."""
+    cells = rated.groupBy("isbn", "country").agg(F.count(F.lit(1)).alias("n"), F.sum("book_rating").alias("s"))
+    sums = cells.groupBy("isbn").agg(F.sum("n").alias("_n"), F.sum("s").alias("_s"),
+                                     F.collect_list(F.struct("country", "n", "s")).alias("_cells"))
+    rows = books.select("isbn", *BOOK_ATTRIBUTES).join(sums, "isbn")
+    return rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("isbn")))
+
+
+def mart_final_from_rated(rated: DataFrame, books: DataFrame) -> DataFrame:
+    """``mart_final_book_analytics`` of ratings with their readers and of their books, see ``rated_books``.
+
+    The statistics of a book, of its author and of its readers' countries, which are few, come to a
+    rating with the book's texts. So ratings are shuffled for their books once, without these texts.
+    ``books`` is read three times."""
+    # A book with several canonical authors has a row for each, and so have its ratings.
+    by_author = books.groupBy("author").agg(F.sum("_n").alias("author_total_ratings"), F.sum("_s").alias("_author_sum"))
+    by_country = (books.select(F.inline("_cells")).groupBy("country")
+                  .agg(F.sum("n").alias("country_total_ratings"), (F.sum("s") / F.sum("n")).alias("country_avg_rating")))
+    placed = F.filter("_cells", lambda c: c["country"].isNotNull())
+    parents = join_null_safe(books, by_author, ["author"]).select(
+        "isbn", *BOOK_ATTRIBUTES, "author_total_ratings", (F.col("_author_sum") / F.col("author_total_ratings")).alias("author_avg_rating"),
+        (F.col("_n") * F.col("_copies")).alias("ratings_count_global"), (F.col("_s") / F.col("_n")).alias("avg_rating_global"),
+        F.map_from_entries(F.transform(placed, lambda c: F.struct(c["country"], F.struct(
+            (c["n"] * F.col("_copies")).alias("n"), (c["s"] / c["n"]).alias("mean"))))).alias("_countries"))
+    here = F.col("_countries")[F.col("country")]
+    rows = spread_join(rated, parents, "isbn", ordered=True).withColumns({
+        "rating_sentiment": rating_sentiment(F.col("book_rating")),
+        "ratings_count_country": here["n"], "avg_rating_country": here["mean"]}).drop("_countries")
+    return _final_columns(join_null_safe(rows, measured(by_country), ["country"]))

@@ -35,6 +35,23 @@ def test_mart_reads_each_parent_once(model_set):
     assert "LeftSemi" not in wide._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_final_mart_keeps_ratings_without_the_texts_of_their_books(model_set):
+    plan = model_set.mart_final_book_analytics._jdf.queryExecution().optimizedPlan().toString()
+    kept = [line for line in plan.splitlines() if "LogicalRDD" in line and "user_id" in line]
+    assert kept and not any("title" in line for line in kept)
+
+
+def test_final_mart_from_ratings_equals_the_one_from_the_wide_table(model_set):
+    users = model_set.dim_users.withColumn("country", F.when(F.col("user_id") != 1, F.col("country")))
+    books = model_set.dim_books.withColumn("author", F.when(F.col("isbn") != "0000000002", F.col("author")))
+    wide = models.mart_final_book_analytics(models.mart_from_staged_ratings(model_set.stg_ratings, books, users))
+    rated = models.with_readers(models.explicit_ratings(model_set.stg_ratings), users)
+    got = models.mart_final_from_rated(rated, models.rated_books(rated, books))
+    assert got.schema.simpleString() == wide.schema.simpleString()
+    rows = sorted(map(str, got.collect()))
+    assert rows == sorted(map(str, wide.collect())) and any("country=None" in r for r in rows) and any("author=None" in r for r in rows)
+
+
 def test_offsets_of_several_regularisations_equal_single_fits(spark):
     ratings = spark.createDataFrame([(u, f"b{(u * 7 + j * 3) % 11}", 1 + (u * j) % 10) for u in range(20) for j in range(5)],
                                     "user_id bigint, isbn string, book_rating bigint")
