@@ -102,12 +102,10 @@ def clean_ratings(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     rating of the pair (NULL only if all are NULL). Zeros and orphans stay.
 
     Pairs hardly ever repeat, so rows are dealt out before they are grouped: a task that reads a
-    large file would otherwise hold nearly all of its pairs to combine very few."""
-    return (
-        raw.repartition("user_id", "ISBN").groupBy("user_id", "ISBN")
-        .agg(F.min("book_rating").alias("book_rating"))
-        .select("user_id", F.col("ISBN").alias("isbn"), "book_rating", F.lit(as_of).alias("ingested_at"))
-    )
+    large file would otherwise hold nearly all of its pairs to combine very few. For the same reason
+    pairs are sorted, which takes less than half the memory of a hash table of them all."""
+    one = least_per_key(raw.repartition("user_id", "ISBN"), ["user_id", "ISBN"], ["book_rating"])
+    return one.select("user_id", F.col("ISBN").alias("isbn"), "book_rating", F.lit(as_of).alias("ingested_at"))
 
 
 def unmatched_locations(clean_users_df: DataFrame) -> DataFrame:

@@ -93,6 +93,11 @@ def test_rating_pairs_are_dealt_out_before_they_are_grouped(model_set):
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
 
 
+def test_rating_pairs_are_sorted_not_held_in_a_hash_table(model_set):
+    plan = model_set.clean_ratings._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+
+
 def test_checks_before_and_after_updates_build_the_ratings_once(spark, model_set):
     built = spark.sparkContext.accumulator(0)
 
