@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from bookflow.config import as_of_year, resolve_as_of, table_path
+from bookflow.config import as_of_year, checkpoint_root, resolve_as_of, table_path
 from bookflow.functions.bands import AGE_GROUP_LABELS, BOOK_AGE_LABELS, SENTIMENT_LABELS
 from bookflow.operators import quality as q
 from bookflow.plans import cleaning
@@ -46,6 +46,8 @@ DIM_BOOKS_LAYOUT = RangePartitioning("release_year", 1300, 2030, 10)
 DIM_USERS_LAYOUT = RangePartitioning("age", 5, 100, 1)
 
 VIEW_MODELS = ("stg_books", "stg_users", "stg_ratings", "int_books", "int_users", "int_ratings")
+# Views that group or join their inputs; a build computes them once for its checks and later models.
+KEPT_VIEWS = ("stg_books", "int_books", "int_ratings")
 
 
 def catalogue_checks(as_of: dt.datetime) -> list[q.Check]:
@@ -283,6 +285,7 @@ def model_build(spark: SparkSession, models: ModelSet, prefix: str = "",
     failing error check is skipped, and its table from an earlier run is retired. Returns (one row per model, all check results); check
     results are stored in ``results_table``.
     """
+    checkpoint_root(spark)
     checks = catalogue_checks(models.as_of)
     built: dict[str, DataFrame] = {}
     failed: set[str] = set()
@@ -297,7 +300,7 @@ def model_build(spark: SparkSession, models: ModelSet, prefix: str = "",
             continue
         df = current.model(name)
         if name in VIEW_MODELS:
-            df = materialize(df, prefix + name, "view")
+            df = materialize(df.checkpoint() if name in KEPT_VIEWS else df, prefix + name, "view")
         else:
             df = publish(spark, name, df, prefix)
         built[name] = df

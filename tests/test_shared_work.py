@@ -9,6 +9,7 @@ from bookflow.plans import analytics as A
 from bookflow.plans import models
 from bookflow.plans.anonymous import export_anonymous_ratings
 from bookflow.plans.build import ModelSet
+from bookflow.plans.pipeline import model_build
 from bookflow.plans.rechecks import recheck_after_updates
 from bookflow.sources.raw import RAW_SCHEMAS, RawTables
 
@@ -112,6 +113,20 @@ def test_checks_before_and_after_updates_build_the_ratings_once(spark, model_set
     assert report.count() == 31 and built.value == rows
 
 
+def test_model_build_computes_staged_books_once(spark, model_set):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(isbn):
+        built.add(1)
+        return isbn
+
+    rows = model_set.stg_books.count()
+    books = model_set.stg_books.withColumn("isbn", counted.asNondeterministic()("isbn"))
+    report, _ = model_build(spark, model_set.with_models(stg_books=books), "once_")
+    assert report.count() == 13 and built.value == rows
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_first_unread_ranks_are_those_missing(spark, k):
     read = {1: [1, 2, 5], 2: [4, 4, 9], 3: [None], 4: [2, None, 3], 5: [1, 2, 3, 3]}
